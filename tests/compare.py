@@ -47,10 +47,23 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
     return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 2e-6 * max(1.0, abs(a), abs(b))
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    # Floats are left out of the key so values differing in the last digit line up.
+    return tuple((x is None, "" if isinstance(x, float) else str(x)) for x in row)
+
+
 def assert_same_rows(got: list[tuple], want: list[tuple]) -> None:
-    key = lambda r: tuple((x is None, str(x)) for x in r)
-    got_sorted, want_sorted = sorted(got, key=key), sorted(want, key=key)
-    if got_sorted != want_sorted:
+    got_sorted = sorted(got, key=lambda r: (_sort_key(r), str(r)))
+    want_sorted = sorted(want, key=lambda r: (_sort_key(r), str(r)))
+    if len(got) != len(want) or not all(_close(g, w) for g, w in zip(got_sorted, want_sorted)):
         missing = [r for r in want_sorted if r not in set(got_sorted)][:5]
         extra = [r for r in got_sorted if r not in set(want_sorted)][:5]
         raise AssertionError(f"{len(got)} rows vs {len(want)} expected; "

@@ -2,7 +2,7 @@
 
 import pytest
 
-from repopulse.plans import metrics
+from repopulse.plans import activity, distributions, metrics, replay, words
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -21,6 +21,35 @@ CASES = [
     (metrics.repo_mean_stars, metrics.REPO_MEAN_STARS_SQL),
     (metrics.average_stars, metrics.AVERAGE_STARS_SQL),
     (metrics.truncated_average_stars, metrics.TRUNCATED_AVERAGE_STARS_SQL),
+    (words.word_counts, words.WORD_COUNTS_SQL),
+    (words.word_counts_by_batch, words.WORD_COUNTS_BY_BATCH_SQL),
+    (words.word_counts_latest, words.WORD_COUNTS_LATEST_SQL),
+    (words.top_words, words.TOP_WORDS_SQL),
+    (words.sorted_word_counts, words.SORTED_WORD_COUNTS_SQL),
+    (words.preview_word_counts, words.PREVIEW_WORD_COUNTS_SQL),
+    (words.word_repo_frequency, words.WORD_REPO_FREQUENCY_SQL),
+    (words.bigram_counts, words.BIGRAM_COUNTS_SQL),
+    (activity.repo_first_last_seen, activity.REPO_FIRST_LAST_SEEN_SQL),
+    (activity.new_repos_per_batch, activity.NEW_REPOS_PER_BATCH_SQL),
+    (activity.repo_language_overlap, activity.REPO_LANGUAGE_OVERLAP_SQL),
+    (activity.star_growth, activity.STAR_GROWTH_SQL),
+    (activity.description_changes, activity.DESCRIPTION_CHANGES_SQL),
+    (activity.language_share_by_batch, activity.LANGUAGE_SHARE_BY_BATCH_SQL),
+    (activity.hot_repos, activity.HOT_REPOS_SQL),
+    (activity.owner_repo_counts, activity.OWNER_REPO_COUNTS_SQL),
+    (activity.language_variants, activity.LANGUAGE_VARIANTS_SQL),
+    (activity.repository_case_variants, activity.REPOSITORY_CASE_VARIANTS_SQL),
+    (activity.recent_repos, activity.RECENT_REPOS_SQL),
+    (activity.hourly_active_repos, activity.HOURLY_ACTIVE_REPOS_SQL),
+    (activity.sliding_active_repos, activity.SLIDING_ACTIVE_REPOS_SQL),
+    (activity.session_repo_activity, activity.SESSION_REPO_ACTIVITY_SQL),
+    (activity.event_time_push_counts, activity.EVENT_TIME_PUSH_COUNTS_SQL),
+    (distributions.star_quantiles, distributions.STAR_QUANTILES_SQL),
+    (distributions.ingest_lag, distributions.INGEST_LAG_SQL),
+    (replay.results_by_batch, replay.RESULTS_BY_BATCH_SQL),
+    (replay.average_stars_by_batch, replay.AVERAGE_STARS_BY_BATCH_SQL),
+    (replay.zero_filled_push_counts, replay.ZERO_FILLED_PUSH_COUNTS_SQL),
+    (replay.publish_entries, replay.PUBLISH_ENTRIES_SQL),
 ]
 
 
