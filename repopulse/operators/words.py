@@ -36,7 +36,12 @@ def word_counts_by_batch(sightings: DataFrame) -> DataFrame:
     The running sum is partitioned by (language, word): a partition holds one row per
     batch the word occurred in, so its size is bounded by the number of batches.
     """
-    per_batch = (words_of_picks(batch_descriptions(sightings))
+    return cumulative_word_counts(batch_descriptions(sightings))
+
+
+def cumulative_word_counts(picks: DataFrame, text_col: str = "description") -> DataFrame:
+    """Running word totals per batch from (batch_id, language, text) picks."""
+    per_batch = (words_of_picks(picks, text_col)
                  .groupBy("batch_id", *WORD_KEY).agg(F.count(F.lit(1)).alias("pieces")))
     running = (Window.partitionBy(*WORD_KEY).orderBy("batch_id")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
