@@ -15,9 +15,11 @@ _MAX_INLINE_LANGUAGES = 1000
 def dedup_sightings(sightings: DataFrame) -> DataFrame:
     """One row per ``seq``: re-delivered copies share their ``seq`` and every value.
 
-    The shuffle is keyed by ``seq``, which is unique per sighting, so it cannot skew.
+    Because copies are exact, a DISTINCT over the selected columns (which include ``seq``)
+    removes them. Unlike keeping the first row per ``seq``, it aggregates by hashing, with
+    no sort, and its shuffle cannot skew since ``seq`` is unique per sighting.
     """
-    return sightings.dropDuplicates(["seq"])
+    return sightings.distinct()
 
 
 def duplicate_sightings(sightings: DataFrame) -> DataFrame:

@@ -52,6 +52,17 @@ SELECT line_seq, CAST(record_no AS INTEGER) AS record_no, reason, record FROM k
 """
 
 
+def feed_reject_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feed.feed_reject_stats(feed_lines(spark, data_dir))
+
+
+FEED_REJECT_STATS_SQL = FEED_RECORDS_CTE + """
+SELECT date_trunc('hour', timezone('UTC', received_at)) AS hour, reason, count(*) AS records,
+       count(DISTINCT line_seq) AS lines
+FROM k WHERE reason IS NOT NULL GROUP BY ALL
+"""
+
+
 def encode_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the sightings as feed lines and write them as a text folder; returns (seq, line)."""
     from repopulse.sinks.export import export_feed

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.functions.text import field_text, usable_description
-from repopulse.functions.time import batch_of, format_utc, parse_utc
+from repopulse.functions.time import batch_of, floor_time, format_utc, parse_utc
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_STARS = "bad_stars"
@@ -86,3 +86,11 @@ def encode_feed(sightings: DataFrame) -> DataFrame:
                        field_text("description"),
                        field_text(format_utc("pushed_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")))
     return rows.select("seq", line.alias("line"))
+
+
+def feed_reject_stats(lines: DataFrame) -> DataFrame:
+    """Feed health: per arrival hour (UTC) and reason, rejected records and lines holding them."""
+    parsed = parse_records(feed_records(lines)).where(F.col("reason").isNotNull())
+    return (parsed.withColumn("hour", floor_time("received_at", 3600))
+            .groupBy("hour", "reason").agg(F.count(F.lit(1)).alias("records"),
+                                           F.count_distinct("line_seq").alias("lines")))

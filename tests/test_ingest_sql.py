@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 CASES = [
     (ingest.decode_feed, ingest.DECODE_FEED_SQL),
     (ingest.feed_rejects, ingest.FEED_REJECTS_SQL),
+    (ingest.feed_reject_stats, ingest.FEED_REJECT_STATS_SQL),
     (ingest.encode_feed, ingest.ENCODE_FEED_SQL),
     (ingest.scan_search_pages, ingest.SCAN_SEARCH_PAGES_SQL),
     (ingest.valid_pages, ingest.VALID_PAGES_SQL),

@@ -89,7 +89,7 @@ def test_fill_modes(spark, case):
     tracked = spark.createDataFrame(
         [("Python", "Python", 1, True), ("Ruby", "Ruby", 2, True), ("C", "C", 3, True),
          ("Go", "Go", 4, False)], TRACKED_LANGUAGES)
-    numbers = dashboard.dashboard_numbers(case)
+    numbers = dashboard.dashboard_numbers(dashboard.final_results(case))
     per_language = {r["language"]: r for r in dashboard.fill_languages(numbers, tracked).collect()}
     assert {k: v["push_count"] for k, v in per_language.items()} == {"Python": 1, "Ruby": 2, "C": 0}
     strict = {r["language"]: r for r in
