@@ -4,16 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from repopulse.functions.time import batch_end, format_utc
-from repopulse.operators.dashboard import final_results, payloads_of, result_rows
+from repopulse.operators.dashboard import payloads_of, result_rows
 from repopulse.sinks.delivery import Send, deliver
 from repopulse.sources import feed
-from repopulse.streaming.changelog import read_appended, write_epoch
-from repopulse.streaming.feed import DECODED_SCHEMA
+from repopulse.streaming import incremental
+from repopulse.streaming.changelog import write_epoch
 
 RESULTS_SCHEMA = "result string, language string, word string, value double"
+_EXACT = "decimal(38,18)"
+LANGUAGE_STATE = f"language string, repos bigint, rated bigint, mean_sum {_EXACT}"
+WORD_STATE = "language string, word string, word_count bigint"
+PUSH_STATE = "batch_id bigint, language string, push_count bigint"
 
 
 def as_sightings(decoded: DataFrame) -> DataFrame:
@@ -21,28 +26,92 @@ def as_sightings(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("seq", F.struct("line_seq", "record_no"))
 
 
+def repository_changes(lines: DataFrame) -> DataFrame:
+    """Streaming changes per repository: decode, combine map-side, fold into keyed state."""
+    decoded = feed.decode_feed(lines).select(
+        "line_seq", "record_no", "batch_id", "language", "repository", "stars", "description")
+    combined = decoded.mapInPandas(incremental.combine_records, incremental.COMBINED_SCHEMA)
+    return combined.groupBy("language", "repository").applyInPandasWithState(
+        incremental.fold_repository, incremental.CHANGES_SCHEMA, incremental.STATE_SCHEMA,
+        "update", GroupStateTimeout.NoTimeout)
+
+
+def _previous(spark: SparkSession, path: str, epoch_id: int, schema: str) -> DataFrame:
+    """The table written by the previous epoch (empty before the first)."""
+    try:
+        return spark.read.schema(schema).parquet(f"{path}/epoch={epoch_id - 1}")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def fold_changes(changes: DataFrame, epoch_id: int, root: str) -> tuple[DataFrame, DataFrame,
+                                                                        DataFrame]:
+    """Add one epoch's changes to the language, word and current-batch tables.
+
+    Each table is written under its epoch and built from the previous epoch's, so a
+    retried epoch rebuilds the same tables. Returns the three new tables.
+    """
+    spark = changes.sparkSession
+    state = f"{root}/state"
+    repo = changes.where(F.col("kind") == "repo").select(
+        "language", F.col("delta").alias("repos"), "rated",
+        (F.coalesce(F.col("new_mean").cast(_EXACT), F.lit(0).cast(_EXACT))
+         - F.coalesce(F.col("old_mean").cast(_EXACT), F.lit(0).cast(_EXACT))).alias("mean_sum"))
+    languages = (_previous(spark, f"{state}/languages", epoch_id, LANGUAGE_STATE).unionByName(repo)
+                 .groupBy("language").agg(F.sum("repos").alias("repos"),
+                                          F.sum("rated").alias("rated"),
+                                          F.sum("mean_sum").cast(_EXACT).alias("mean_sum")))
+    word_changes = changes.where(F.col("kind") == "word").select(
+        "language", "word", F.col("delta").alias("word_count"))
+    words = (_previous(spark, f"{state}/words", epoch_id, WORD_STATE).unionByName(word_changes)
+             .groupBy("language", "word").agg(F.sum("word_count").alias("word_count"))
+             .where(F.col("word_count") > 0))
+    present = changes.where(F.col("kind") == "batch").select(
+        "batch_id", "language", F.col("delta").alias("push_count"))
+    push = (_previous(spark, f"{state}/push", epoch_id, PUSH_STATE).unionByName(present)
+            .groupBy("batch_id", "language").agg(F.sum("push_count").alias("push_count")))
+    # Only the newest batch can still change; earlier ones are closed.
+    newest = push.agg(F.max("batch_id").alias("batch_id"))
+    push = push.join(newest, "batch_id", "left_semi")
+    for name, table in (("languages", languages), ("words", words), ("push", push)):
+        write_epoch(table, epoch_id, f"{state}/{name}")
+    return (spark.read.parquet(f"{state}/languages/epoch={epoch_id}"),
+            spark.read.parquet(f"{state}/words/epoch={epoch_id}"),
+            spark.read.parquet(f"{state}/push/epoch={epoch_id}"))
+
+
 def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
                    trigger: str | None = "60 seconds") -> None:
     """Run the dashboard job over a stream of feed lines.
 
-    Each micro-batch: decode, quarantine unreadable records with their reason, land the
-    accepted ones, then compute the four results as of the latest batch, stamp them with
-    that batch's closing time, write them under ``root/results`` and publish each as a
-    columnar payload (through ``send``, or to ``root/payloads`` when none is given).
-    ``trigger`` None processes what is available and stops (replays and tests).
+    Unreadable records are quarantined with their reason under ``root/rejects``. Each
+    micro-batch folds the changed repositories into the totals, then writes the four
+    results as of the newest batch, stamped with that batch's closing time, under
+    ``root/results`` and publishes each as a columnar payload (through ``send``, or to
+    ``root/payloads`` when none is given). ``trigger`` None processes what is available and
+    stops (replays and tests); the default runs one micro-batch per minute.
     """
-    def sink(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.persist()
-        write_epoch(feed.decode_feed(batch), epoch_id, f"{root}/sightings")
-        write_epoch(feed.feed_rejects(batch), epoch_id, f"{root}/rejects")
-        batch.unpersist()
-        landed = as_sightings(read_appended(spark, f"{root}/sightings", DECODED_SCHEMA))
-        last = landed.agg(F.max("batch_id")).first()[0]
+    rejects = (feed.feed_rejects(lines).writeStream
+               .foreachBatch(lambda df, epoch: write_epoch(df, epoch, f"{root}/rejects"))
+               .option("checkpointLocation", f"{root}/checkpoint-rejects"))
+
+    def sink(changes: DataFrame, epoch_id: int) -> None:
+        changes.persist()
+        languages, words, push = fold_changes(changes, epoch_id, root)
+        changes.unpersist()
+        last = push.agg(F.max("batch_id")).first()[0]
         if last is None:
             return
+        results = {
+            "languageCount": languages.where(F.col("repos") > 0).select(
+                "language", F.col("repos").alias("total_count")),
+            "pushCount": push.select("language", "push_count"),
+            "starCount": languages.where(F.col("rated") > 0).select(
+                "language", (F.col("mean_sum") / F.col("rated")).cast("double")
+                .alias("average_star")),
+            "wordCount": words,
+        }
         stamp = format_utc(batch_end(F.lit(last)))
-        results = final_results(landed)
         write_epoch(result_rows(results).withColumn("batch_id", F.lit(last))
                     .withColumn("time", stamp), epoch_id, f"{root}/results")
         payloads = payloads_of(results, stamp).withColumn("batch_id", F.lit(last))
@@ -51,12 +120,17 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
         else:
             deliver(payloads, send)
 
-    writer = (lines.writeStream.foreachBatch(sink)
+    writer = (repository_changes(lines).writeStream.outputMode("update").foreachBatch(sink)
               .option("checkpointLocation", f"{root}/checkpoint"))
-    writer = writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)
-    query = writer.start()
+    if trigger:
+        writer, rejects = writer.trigger(processingTime=trigger), rejects.trigger(
+            processingTime=trigger)
+    else:
+        writer, rejects = writer.trigger(availableNow=True), rejects.trigger(availableNow=True)
+    queries = [rejects.start(), writer.start()]
     if trigger is None:
-        query.awaitTermination()
+        for query in queries:
+            query.awaitTermination()
 
 
 def latest_results(spark: SparkSession, root: str) -> DataFrame:

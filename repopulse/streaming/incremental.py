@@ -1,0 +1,105 @@
+"""Incremental state for the live dashboard: work per micro-batch grows with what changed.
+
+1. ``combine_records`` (map side, per partition) collapses decoded records to one row per
+   (batch, language, repository): counts, star sum and the latest description so far.
+2. ``fold_repository`` (``applyInPandasWithState``, keyed by language and repository)
+   keeps each repository's running totals and the description pick of its current batch in
+   the state store. It emits only changes: the repository is new, its mean moved, it is
+   present in a batch, word pieces entered or left its current pick.
+3. The caller folds those changes into small per-language and per-word totals.
+
+Records must arrive in batch order (the feed is read in arrival order), so once a
+repository shows up in a later batch, the pick of its earlier batch is final.
+"""
+
+from __future__ import annotations
+
+import re
+from collections import Counter
+
+import pandas as pd
+
+from repopulse.config import MISSING_TEXT
+
+COMBINED_SCHEMA = ("batch_id long, language string, repository string, n long, star_n long, "
+                   "star_sum long, n_desc long, best_line long, best_rec long, best_desc string")
+STATE_SCHEMA = ("n long, star_n long, star_sum long, last_batch long, n_desc long, "
+                "best_line long, best_rec long, best_desc string")
+CHANGES_SCHEMA = ("kind string, language string, word string, batch_id long, delta long, "
+                  "rated long, old_mean double, new_mean double")
+_NOT_LETTER = re.compile(r"[^a-zA-Z ]")
+_COLUMNS = ["kind", "language", "word", "batch_id", "delta", "rated", "old_mean", "new_mean"]
+
+
+def pick_words(n_desc: int, text: str | None) -> list[str]:
+    """Word pieces of a batch's description pick (cleaned only when there were several)."""
+    if not n_desc or text is None:
+        return []
+    if n_desc >= 2:
+        text = _NOT_LETTER.sub("", text)
+    return text.split(" ")
+
+
+def combine_records(batches):
+    """Per partition: one row per (batch, language, repository) with its partial aggregate."""
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        pdf = pdf.assign(
+            usable=pdf["description"].notna() & (pdf["description"] != MISSING_TEXT),
+            has_stars=pdf["stars"].notna())
+        keys = ["batch_id", "language", "repository"]
+        grouped = pdf.groupby(keys, sort=False, dropna=False)
+        sums = grouped.agg(n=("line_seq", "size"), star_n=("has_stars", "sum"),
+                           star_sum=("stars", "sum"), n_desc=("usable", "sum")).reset_index()
+        described = pdf[pdf["usable"]].sort_values(["line_seq", "record_no"])
+        best = (described.groupby(keys, sort=False, dropna=False).tail(1)
+                [keys + ["line_seq", "record_no", "description"]]
+                .rename(columns={"line_seq": "best_line", "record_no": "best_rec",
+                                 "description": "best_desc"}))
+        out = sums.merge(best, on=keys, how="left")
+        yield out[["batch_id", "language", "repository", "n", "star_n", "star_sum", "n_desc",
+                   "best_line", "best_rec", "best_desc"]].astype(
+            {"n": "int64", "star_n": "int64", "star_sum": "int64", "n_desc": "int64",
+             "best_line": "Int64", "best_rec": "Int64"})
+
+
+def fold_repository(key, parts, state):
+    """Update one repository's state with its new partial aggregates; emit the changes."""
+    language, _ = key
+    if state.exists:
+        n, star_n, star_sum, last_batch, n_desc, best_line, best_rec, best_desc = state.get
+    else:
+        n = star_n = star_sum = n_desc = 0
+        last_batch = best_line = best_rec = best_desc = None
+    old_n = n
+    old_mean = star_sum / star_n if star_n else None
+    rows = pd.concat(list(parts), ignore_index=True).sort_values("batch_id")
+    changes = []
+    for batch_id, group in rows.groupby("batch_id", sort=True):
+        batch_id = int(batch_id)
+        n += int(group["n"].sum())
+        star_n += int(group["star_n"].sum())
+        star_sum += int(group["star_sum"].sum())
+        if batch_id != last_batch:
+            changes.append(("batch", language, None, batch_id, 1, 0, None, None))
+            before = []
+            last_batch, n_desc, best_line, best_rec, best_desc = batch_id, 0, None, None, None
+        else:
+            before = pick_words(n_desc, best_desc)
+        n_desc += int(group["n_desc"].sum())
+        for _, part in group[group["best_line"].notna()].iterrows():
+            order = (int(part["best_line"]), int(part["best_rec"]))
+            if best_line is None or order > (best_line, best_rec):
+                best_line, best_rec, best_desc = order[0], order[1], part["best_desc"]
+        moved = Counter(pick_words(n_desc, best_desc))
+        moved.subtract(Counter(before))
+        changes.extend(("word", language, word, None, int(d), 0, None, None)
+                       for word, d in moved.items() if d)
+    new_mean = star_sum / star_n if star_n else None
+    changes.append(("repo", language, None, None, 1 if old_n == 0 else 0,
+                    1 if old_mean is None and new_mean is not None else 0, old_mean, new_mean))
+    state.update((n, star_n, star_sum, last_batch, n_desc, best_line, best_rec, best_desc))
+    yield pd.DataFrame(changes, columns=_COLUMNS).astype(
+        {"batch_id": "Int64", "delta": "int64", "rated": "int64",
+         "old_mean": "float64", "new_mean": "float64"})
