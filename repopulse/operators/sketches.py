@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from repopulse.config import TOP_WORDS
 from repopulse.functions.text import split_words
 from repopulse.operators.ranking import top_per_group
+from repopulse.session import ship_code
 
 _SUMMARY_SCHEMA = "language string, word string, c long"
 
@@ -47,6 +48,7 @@ def approx_top_words(picks: DataFrame, k: int = TOP_WORDS,
     by less than ``relative_error`` times the language's total pieces; only the sketches,
     not the vocabulary, cross the shuffle.
     """
+    ship_code(picks.sparkSession)
     counters = int(1 / relative_error)
     pieces = picks.select("language", F.explode(split_words("description")).alias("word"))
     summaries = pieces.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)

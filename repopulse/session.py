@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +46,22 @@ def build_session(app_name: str = "repopulse", master: str | None = None,
     return builder.getOrCreate()
 
 
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+_DEFAULT_STATE_STORE = (
+    "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (off-heap, spills to disk) unless a provider was chosen.
+
+    The choice is recorded in a query's checkpoint when it first starts, so it only
+    affects new queries.
+    """
+    current = spark.conf.get(_STATE_STORE_KEY, None)
+    if current in (None, "", _DEFAULT_STATE_STORE):
+        spark.conf.set(_STATE_STORE_KEY, SESSION_DEFAULTS[_STATE_STORE_KEY])
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -76,3 +94,28 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    Functions run by ``mapInPandas`` or ``applyInPandasWithState`` are sent by reference
+    to their module, so the package travels with the job like ``--py-files`` would; done
+    once per Spark application.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="repopulse-code-"), "repopulse.zip")
+    with zipfile.ZipFile(archive, "w") as bundle:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    bundle.write(path, os.path.relpath(path, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

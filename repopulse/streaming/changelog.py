@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
+from repopulse.session import prefer_rocksdb_state
+
 
 def write_epoch(df: DataFrame, epoch_id: int, path: str) -> None:
     """Write one micro-batch's rows to ``path/epoch=N``; a retry of N replaces them."""
@@ -48,6 +50,7 @@ def run_until_caught_up(df: DataFrame, sink: Callable[[DataFrame, int], None],
     The checkpoint records offsets and state, so calling this again later resumes after
     the last committed micro-batch.
     """
+    prefer_rocksdb_state(df.sparkSession)
     query = (df.writeStream.outputMode(output_mode).foreachBatch(sink)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

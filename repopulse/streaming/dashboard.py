@@ -9,6 +9,7 @@ from pyspark.sql.utils import AnalysisException
 
 from repopulse.functions.time import batch_end, format_utc
 from repopulse.operators.dashboard import payloads_of, result_rows
+from repopulse.session import prefer_rocksdb_state, ship_code
 from repopulse.sinks.delivery import Send, deliver
 from repopulse.sources import feed
 from repopulse.streaming import incremental
@@ -28,6 +29,7 @@ def as_sightings(decoded: DataFrame) -> DataFrame:
 
 def repository_changes(lines: DataFrame) -> DataFrame:
     """Streaming changes per repository: decode, combine map-side, fold into keyed state."""
+    ship_code(lines.sparkSession)
     decoded = feed.decode_feed(lines).select(
         "line_seq", "record_no", "batch_id", "language", "repository", "stars", "description")
     combined = decoded.mapInPandas(incremental.combine_records, incremental.COMBINED_SCHEMA)
@@ -91,6 +93,7 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
     ``root/payloads`` when none is given). ``trigger`` None processes what is available and
     stops (replays and tests); the default runs one micro-batch per minute.
     """
+    prefer_rocksdb_state(lines.sparkSession)
     rejects = (feed.feed_rejects(lines).writeStream
                .foreachBatch(lambda df, epoch: write_epoch(df, epoch, f"{root}/rejects"))
                .option("checkpointLocation", f"{root}/checkpoint-rejects"))
