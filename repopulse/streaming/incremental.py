@@ -65,7 +65,11 @@ def combine_records(batches):
 
 
 def fold_repository(key, parts, state):
-    """Update one repository's state with its new partial aggregates; emit the changes."""
+    """Update one repository's state with its new partial aggregates; emit the changes.
+
+    A repository receives one row per batch and partition, so plain Python over the rows
+    is cheaper than pandas operations per key.
+    """
     language, _ = key
     if state.exists:
         n, star_n, star_sum, last_batch, n_desc, best_line, best_rec, best_desc = state.get
@@ -74,32 +78,34 @@ def fold_repository(key, parts, state):
         last_batch = best_line = best_rec = best_desc = None
     old_n = n
     old_mean = star_sum / star_n if star_n else None
-    rows = pd.concat(list(parts), ignore_index=True).sort_values("batch_id")
+    rows = []
+    for pdf in parts:
+        rows.extend(zip(pdf["batch_id"].tolist(), pdf["n"].tolist(), pdf["star_n"].tolist(),
+                        pdf["star_sum"].tolist(), pdf["n_desc"].tolist(),
+                        pdf["best_line"].tolist(), pdf["best_rec"].tolist(),
+                        pdf["best_desc"].tolist()))
+    rows.sort(key=lambda r: r[0])
     changes = []
-    for batch_id, group in rows.groupby("batch_id", sort=True):
-        batch_id = int(batch_id)
-        n += int(group["n"].sum())
-        star_n += int(group["star_n"].sum())
-        star_sum += int(group["star_sum"].sum())
+    before = None
+    for i, (batch_id, rn, rstar_n, rstar_sum, rn_desc, line, rec, desc) in enumerate(rows):
         if batch_id != last_batch:
             changes.append(("batch", language, None, batch_id, 1, 0, None, None))
-            before = []
             last_batch, n_desc, best_line, best_rec, best_desc = batch_id, 0, None, None, None
-        else:
+            before = []
+        elif before is None:
             before = pick_words(n_desc, best_desc)
-        n_desc += int(group["n_desc"].sum())
-        for _, part in group[group["best_line"].notna()].iterrows():
-            order = (int(part["best_line"]), int(part["best_rec"]))
-            if best_line is None or order > (best_line, best_rec):
-                best_line, best_rec, best_desc = order[0], order[1], part["best_desc"]
-        moved = Counter(pick_words(n_desc, best_desc))
-        moved.subtract(Counter(before))
-        changes.extend(("word", language, word, None, int(d), 0, None, None)
-                       for word, d in moved.items() if d)
+        n, star_n, star_sum = n + rn, star_n + rstar_n, star_sum + rstar_sum
+        n_desc += rn_desc
+        if not pd.isna(line) and (best_line is None or (line, rec) > (best_line, best_rec)):
+            best_line, best_rec, best_desc = int(line), int(rec), desc
+        if i + 1 == len(rows) or rows[i + 1][0] != batch_id:
+            moved = Counter(pick_words(n_desc, best_desc))
+            moved.subtract(Counter(before))
+            changes.extend(("word", language, word, None, d, 0, None, None)
+                           for word, d in moved.items() if d)
+            before = None
     new_mean = star_sum / star_n if star_n else None
     changes.append(("repo", language, None, None, 1 if old_n == 0 else 0,
                     1 if old_mean is None and new_mean is not None else 0, old_mean, new_mean))
     state.update((n, star_n, star_sum, last_batch, n_desc, best_line, best_rec, best_desc))
-    yield pd.DataFrame(changes, columns=_COLUMNS).astype(
-        {"batch_id": "Int64", "delta": "int64", "rated": "int64",
-         "old_mean": "float64", "new_mean": "float64"})
+    yield pd.DataFrame(changes, columns=_COLUMNS)
