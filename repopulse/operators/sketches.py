@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.config import TOP_WORDS
-from repopulse.functions.text import split_words
 from repopulse.operators.ranking import top_per_group
 from repopulse.session import ship_code
 
@@ -27,7 +26,9 @@ def _misra_gries(counters: int):
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        pieces = pd.concat(frames, ignore_index=True)
+        texts = pd.concat(frames, ignore_index=True)
+        # Split at single spaces keeping empty pieces, as the dashboard counts words.
+        pieces = texts.assign(word=texts["description"].str.split(" ")).explode("word")
         counts = (pieces.groupby(["language", "word"], sort=False).size()
                   .rename("c").reset_index())
         for _, group in counts.groupby("language", sort=False):
@@ -46,12 +47,13 @@ def approx_top_words(picks: DataFrame, k: int = TOP_WORDS,
 
     ``picks`` has (language, description) rows. Each word's estimate is below its true count
     by less than ``relative_error`` times the language's total pieces; only the sketches,
-    not the vocabulary, cross the shuffle.
+    not the vocabulary, cross the shuffle. Descriptions, not word pieces, are handed to
+    Python, which keeps the transfer to the picks.
     """
     ship_code(picks.sparkSession)
     counters = int(1 / relative_error)
-    pieces = picks.select("language", F.explode(split_words("description")).alias("word"))
-    summaries = pieces.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
+    texts = picks.where(F.col("description").isNotNull()).select("language", "description")
+    summaries = texts.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("language", "word").agg(F.sum("c").cast("double")
                                                        .alias("est_count"))
     return top_per_group(merged, ["language"], [F.desc("est_count"), F.asc("word")], k).select(
