@@ -17,6 +17,12 @@ def usable_description(col: Column | str) -> Column:
     return F.when(c != F.lit(MISSING_TEXT), c)
 
 
+def has_description(col: Column | str = "description") -> Column:
+    """Predicate for a usable description, written so Parquet can evaluate it in the scan."""
+    c = F.col(col) if isinstance(col, str) else col
+    return c.isNotNull() & (c != F.lit(MISSING_TEXT))
+
+
 def letters_only(col: Column | str) -> Column:
     """Delete every character except ASCII letters and the space: ``café C++ v2`` -> ``caf C v``."""
     c = F.col(col) if isinstance(col, str) else col

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.text import usable_description
+from repopulse.functions.text import has_description
 from repopulse.functions.time import floor_time
 from repopulse.operators.ranking import top_per_group
 from repopulse.operators.sightings import dedup_sightings
@@ -67,8 +67,7 @@ def star_growth(sightings: DataFrame) -> DataFrame:
 
 def description_changes(sightings: DataFrame) -> DataFrame:
     """Repositories observed with two or more distinct description texts."""
-    desc = usable_description("description")
-    grouped = sightings.where(desc.isNotNull()).groupBy(*REPO_KEY).agg(
+    grouped = sightings.where(has_description()).groupBy(*REPO_KEY).agg(
         F.count_distinct("description").alias("versions"),
         F.max_by("description", "seq").alias("last_description"))
     return grouped.where(F.col("versions") >= 2)

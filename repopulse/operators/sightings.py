@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.config import BATCH_SECONDS
-from repopulse.functions.text import usable_description
+from repopulse.functions.text import has_description
 
 # Above this many tracked languages the filter becomes a join instead of an IN list.
 _MAX_INLINE_LANGUAGES = 1000
@@ -33,7 +33,7 @@ def with_description(sightings: DataFrame) -> DataFrame:
 
     The filter runs before de-duplication, so it reaches the Parquet scan.
     """
-    usable = sightings.where(usable_description("description").isNotNull())
+    usable = sightings.where(has_description())
     return dedup_sightings(usable)
 
 

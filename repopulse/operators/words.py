@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.config import TOP_WORDS, WORD_PREVIEW_ROWS
-from repopulse.functions.text import letters_only, split_words, usable_description
+from repopulse.functions.text import has_description, letters_only, split_words
 from repopulse.operators.ranking import top_per_group, with_global_position
 from repopulse.operators.repo_batch import batch_descriptions
 
@@ -54,8 +54,7 @@ def latest_descriptions(sightings: DataFrame) -> DataFrame:
 
     Picking a maximum is unaffected by re-delivered copies, so no de-duplication is needed.
     """
-    desc = usable_description("description")
-    return (sightings.where(desc.isNotNull())
+    return (sightings.where(has_description())
             .groupBy("language", "repository")
             .agg(F.max_by("description", "seq").alias("description")))
 
@@ -98,8 +97,7 @@ def word_repo_frequency(sightings: DataFrame) -> DataFrame:
 
     Repeated descriptions collapse before the words are exploded.
     """
-    desc = usable_description("description")
-    texts = (sightings.where(desc.isNotNull())
+    texts = (sightings.where(has_description())
              .select("language", "repository", "description").distinct())
     words = texts.select("language", "repository",
                          F.explode(split_words(letters_only("description"), keep_empty=False))

@@ -83,8 +83,8 @@ def feed_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "feed_export")
     lines = feed.encode_feed(read_sightings(spark, data_dir))
     for _ in range(2):
-        export_feed(lines, f"{root}/feed")
-    check_round_trip(spark, f"{root}/feed", read_sightings(spark, data_dir))
+        folder = export_feed(lines, root)
+    check_round_trip(spark, folder, read_sightings(spark, data_dir))
     return lines
 
 

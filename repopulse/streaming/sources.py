@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.schemas import FEED_LINES, SIGHTINGS
+from repopulse.schemas import FEED_LINES, SEARCH_PAGES, SIGHTINGS
 
 
 def sightings_stream(spark: SparkSession, folder: str, glob: str = "repo_sightings*.parquet",
@@ -19,3 +19,10 @@ def feed_stream(spark: SparkSession, folder: str, glob: str = "feed_lines*.parqu
     """Received feed lines landed as Parquet files in ``folder``."""
     return (spark.readStream.schema(FEED_LINES).option("pathGlobFilter", glob)
             .option("maxFilesPerTrigger", max_files).parquet(folder))
+
+
+def pages_stream(spark: SparkSession, folder: str, glob: str = "search_pages*.parquet",
+                 max_files: int = 1) -> DataFrame:
+    """Landed search responses arriving in ``folder``."""
+    return (spark.readStream.schema(SEARCH_PAGES).option("pathGlobFilter", glob)
+            .option("maxFilesPerTrigger", max_files).parquet(folder))

@@ -15,7 +15,10 @@ from repopulse.streaming import dashboard as live
 from repopulse.streaming import feed as feed_stream_ops
 from repopulse.streaming import running
 from repopulse.streaming import watermark as stream_watermark
-from repopulse.streaming.sources import feed_stream, sightings_stream
+from repopulse.streaming.pages import land_pages_stream
+from repopulse.streaming.sources import feed_stream, pages_stream, sightings_stream
+from repopulse.sources import pages as page_ops
+from repopulse.sources.tables import search_pages
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -138,3 +141,19 @@ def test_live_dashboard_posts_each_result(spark, sf001, workdir):
              if r["result"] == "languageCount"}
     assert final == {k: float(v) for k, v in totals.items()}
     assert repo_batch.repo_batch(decoded).count() > 0
+
+
+def test_page_stream_lands_each_page_once(spark, sf001, workdir):
+    src = os.path.join(sf001, "search_pages.parquet")
+    landing = os.path.join(workdir, "in")
+    table = pq.read_table(src)
+    cut = sorted(table["page_seq"].to_pylist())[len(table) // 2]
+    split_table(src, landing, "search_pages", [lambda t: pc.less(t["page_seq"], cut)])
+    root = os.path.join(workdir, "pages")
+    land_pages_stream(pages_stream(spark, landing), root)
+    # The second file repeats every page of the first one and adds the rest.
+    split_table(src, landing, "search_pages-all", [lambda t: pc.greater_equal(t["page_seq"], 0)])
+    land_pages_stream(pages_stream(spark, landing), root)
+    landed = spark.read.parquet(os.path.join(root, "sightings")).drop("batch_id")
+    want = page_ops.flatten_pages(search_pages(spark, sf001))
+    assert_same_rows(rows_of_spark(landed.select(want.columns)), rows_of_spark(want))
