@@ -72,3 +72,25 @@ def test_operators_match_brute_force(spark, generated, partitions):
     assert all(abs(got_avg[k] - average[k]) < 1e-9 for k in average)
     fused = repo_batch.repo_batch(df)
     assert sum(r["n"] for r in fused.collect()) == len(rows)
+
+
+def test_nearest_rank_percentiles_match_brute_force(spark):
+    import math
+    import random
+
+    from repopulse.operators.quantiles import nearest_rank_percentiles
+
+    rng = random.Random(7)
+    rows = []
+    for group, size in (("a", 1), ("b", 57), ("c", 5000)):
+        for _ in range(size):
+            # Heavy ties and a long tail, like star counts.
+            rows.append((group, int(rng.paretovariate(1.2)) if rng.random() < 0.7 else 3))
+    df = spark.createDataFrame(rows, "g string, v long")
+    qs = {"p01": 0.01, "p50": 0.5, "p90": 0.9, "p99": 0.99, "p100": 1.0}
+    got = {r["g"]: r for r in nearest_rank_percentiles(df, "g", "v", qs, accuracy=100).collect()}
+    for group in ("a", "b", "c"):
+        values = sorted(v for g, v in rows if g == group)
+        assert got[group]["_n"] == len(values)
+        for name, q in qs.items():
+            assert got[group][name] == values[math.ceil(q * len(values)) - 1]
