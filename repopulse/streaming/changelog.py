@@ -31,18 +31,50 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def _compacted_path(path: str) -> str:
+    return f"{path}-compacted"
+
+
 def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest row per key over all epoch folders: the state after the last epoch."""
+    """The newest row per key: the state after the last epoch.
+
+    Reads the latest compaction (if any) plus the epoch folders written after it.
+    """
     try:
         changes = spark.read.parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+    try:
+        compacted = spark.read.parquet(_compacted_path(path))
+        upto = compacted.agg(F.max("upto")).first()[0]
+        base = compacted.where(F.col("upto") == upto).drop("upto").withColumn(
+            "epoch", F.lit(upto).cast(changes.schema["epoch"].dataType))
+        changes = base.unionByName(changes.where(F.col("epoch") > upto))
+    except AnalysisException:
+        pass
     values = [c for c in changes.columns if c not in keys and c != "epoch"]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "epoch").alias("_s"))
     return latest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, path: str, keys: list[str], schema: str) -> int | None:
+    """Fold all epoch folders so far into one snapshot; later reads skip the older epochs.
+
+    The snapshot is written under a new ``upto=<epoch>`` folder, so a failed compaction
+    leaves the previous one in use. Returns the epoch folded up to, or None.
+    """
+    try:
+        upto = spark.read.parquet(path).agg(F.max("epoch")).first()[0]
+    except AnalysisException:
+        return None
+    if upto is None:
+        return None
+    state = read_latest(spark, path, keys, schema)
+    state.write.mode("overwrite").parquet(f"{_compacted_path(path)}/upto={upto}")
+    return int(upto)
+
+
 def run_until_caught_up(df: DataFrame, sink: Callable[[DataFrame, int], None],
                         checkpoint: str, output_mode: str = "update") -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source allows.

@@ -10,6 +10,7 @@ from pyspark.sql.utils import AnalysisException
 from repopulse.functions.time import batch_end, format_utc
 from repopulse.operators.dashboard import payloads_of, result_rows
 from repopulse.session import prefer_rocksdb_state, ship_code
+from repopulse.sinks.console import PREVIEW_ROWS, preview
 from repopulse.sinks.delivery import Send, deliver
 from repopulse.sources import feed
 from repopulse.streaming import incremental
@@ -83,7 +84,7 @@ def fold_changes(changes: DataFrame, epoch_id: int, root: str) -> tuple[DataFram
 
 
 def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
-                   trigger: str | None = "60 seconds") -> None:
+                   trigger: str | None = "60 seconds", show: bool = False) -> None:
     """Run the dashboard job over a stream of feed lines.
 
     Unreadable records are quarantined with their reason under ``root/rejects``. Each
@@ -91,7 +92,8 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
     results as of the newest batch, stamped with that batch's closing time, under
     ``root/results`` and publishes each as a columnar payload (through ``send``, or to
     ``root/payloads`` when none is given). ``trigger`` None processes what is available and
-    stops (replays and tests); the default runs one micro-batch per minute.
+    stops (replays and tests); the default runs one micro-batch per minute. ``show`` prints
+    a preview of each result per micro-batch, the word counts by descending count.
     """
     prefer_rocksdb_state(lines.sparkSession)
     rejects = (feed.feed_rejects(lines).writeStream
@@ -114,6 +116,10 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
                 .alias("average_star")),
             "wordCount": words,
         }
+        if show:
+            for name, table in results.items():
+                ordered = table.orderBy(F.desc("word_count")) if name == "wordCount" else table
+                preview(ordered, PREVIEW_ROWS[name])
         stamp = format_utc(batch_end(F.lit(last)))
         write_epoch(result_rows(results).withColumn("batch_id", F.lit(last))
                     .withColumn("time", stamp), epoch_id, f"{root}/results")

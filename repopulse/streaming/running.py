@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.text import split_words, usable_description
 from repopulse.operators.repo_batch import pick_description
-from repopulse.streaming.changelog import changes_sink, read_latest, run_until_caught_up
+from repopulse.streaming.changelog import (
+    changes_sink, compact, read_latest, run_until_caught_up,
+)
 
 REPO_KEY = ["language", "repository"]
 PICK_KEY = ["batch_id", "language", "repository"]
@@ -56,3 +58,8 @@ def run_state(aggregate: DataFrame, root: str) -> None:
 
 def read_state(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
     return read_latest(spark, f"{root}/changes", keys, schema)
+
+
+def compact_state(spark: SparkSession, root: str, keys: list[str], schema: str) -> int | None:
+    """Fold the change folders written so far into one snapshot (run between triggers)."""
+    return compact(spark, f"{root}/changes", keys, schema)

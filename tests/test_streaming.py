@@ -49,6 +49,8 @@ def test_running_counts_across_files_and_restart(spark, sf001, workdir):
     first = split_table(src, landing, "repo_sightings", [by_batch(0, 1500), by_batch(1500, 3000)])
     state = os.path.join(workdir, "state")
     running.run_state(running.running_repo_counts(sightings_stream(spark, landing)), state)
+    schema = "language string, repository string, sightings bigint, star_sum bigint"
+    assert running.compact_state(spark, state, running.REPO_KEY, schema) is not None
     split_table(src, landing, "repo_sightings-late", [by_batch(3000, 10**6)])
     running.run_state(running.running_repo_counts(sightings_stream(spark, landing)), state)
     got = running.read_state(spark, state, running.REPO_KEY,
