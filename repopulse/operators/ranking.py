@@ -29,9 +29,10 @@ def with_global_position(df: DataFrame, order: list[Column], name: str = "positi
     (no ties) for the numbering to be deterministic. A window without a partition would
     instead move every row into a single task.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit count AQE sizes the range partitions to the data; coalescing
+    # merges neighbouring ranges, so the global order is kept.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = (ranged.sortWithinPartitions(*order)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_local", F.monotonically_increasing_id()))
     # Materialise once so partition ids, local indexes and the offsets agree.

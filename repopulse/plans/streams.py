@@ -24,10 +24,15 @@ FEED_FILE = "feed_lines.parquet"
 REPO_STATE = "language string, repository string, sightings bigint, star_sum bigint"
 
 
+def _cores(spark: SparkSession) -> int:
+    """State partitions for a new stream: one per core the application has."""
+    return spark.sparkContext.defaultParallelism
+
+
 def _repo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "running_repo_counts")
     running.run_state(running.running_repo_counts(
-        sightings_stream(spark, data_dir, SIGHTINGS_FILE)), root)
+        sightings_stream(spark, data_dir, SIGHTINGS_FILE)), root, _cores(spark))
     return running.read_state(spark, root, running.REPO_KEY, REPO_STATE)
 
 
@@ -53,7 +58,7 @@ FROM (SELECT DISTINCT * FROM repo_sightings) GROUP BY ALL
 def running_words(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "running_words")
     running.run_state(running.running_picks(sightings_stream(spark, data_dir, SIGHTINGS_FILE)),
-                      root)
+                      root, _cores(spark))
     picks = running.read_state(spark, root, running.PICK_KEY,
                                "batch_id bigint, language string, repository string, "
                                "n_desc bigint, latest_desc string")
@@ -66,7 +71,7 @@ RUNNING_WORDS_SQL = WORD_COUNTS_SQL
 def stream_active_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream_active_repos")
     running.run_state(running.batch_repo_counts(sightings_stream(spark, data_dir, SIGHTINGS_FILE)),
-                      root)
+                      root, _cores(spark))
     return running.read_state(spark, root, ["batch_id", "language"],
                               "batch_id bigint, language string, push_count bigint")
 
@@ -88,7 +93,7 @@ def resume_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "resume_after_restart")
     for _ in range(2):
         running.run_state(feed_stream_ops.decoded_repo_counts(
-            feed_stream(spark, data_dir, FEED_FILE)), root)
+            feed_stream(spark, data_dir, FEED_FILE)), root, _cores(spark))
     return running.read_state(spark, root, running.REPO_KEY, REPO_STATE)
 
 
@@ -120,7 +125,8 @@ FROM p JOIN w USING (batch_id) WHERE wm IS NULL OR pushed_at >= wm GROUP BY ALL
 def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "live_dashboard")
     for _ in range(2):
-        live.live_dashboard(feed_stream(spark, data_dir, FEED_FILE), root, trigger=None)
+        live.live_dashboard(feed_stream(spark, data_dir, FEED_FILE), root, trigger=None,
+                            partitions=_cores(spark))
     return live.latest_results(spark, root)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from contextlib import contextmanager
 import uuid
 import zipfile
 
@@ -62,6 +63,24 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_STATE_STORE_KEY, SESSION_DEFAULTS[_STATE_STORE_KEY])
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start streams inside this block with ``partitions`` state partitions.
+
+    A stateful stream fixes its number of state partitions (``spark.sql.shuffle.partitions``
+    at its first start) for its whole life, and AQE does not resize them. A stream takes a
+    copy of the session settings when it starts, so the setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if partitions:
+        spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from repopulse.session import prefer_rocksdb_state
+from repopulse.session import prefer_rocksdb_state, state_partitions
 
 
 def write_epoch(df: DataFrame, epoch_id: int, path: str) -> None:
@@ -76,14 +76,17 @@ def compact(spark: SparkSession, path: str, keys: list[str], schema: str) -> int
 
 
 def run_until_caught_up(df: DataFrame, sink: Callable[[DataFrame, int], None],
-                        checkpoint: str, output_mode: str = "update") -> StreamingQuery:
+                        checkpoint: str, output_mode: str = "update",
+                        partitions: int | None = None) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source allows.
 
     The checkpoint records offsets and state, so calling this again later resumes after
-    the last committed micro-batch.
+    the last committed micro-batch. ``partitions`` sets the state partitions of a new
+    stream (default: the session's shuffle partitions; the checkpoint keeps its own).
     """
     prefer_rocksdb_state(df.sparkSession)
-    query = (df.writeStream.outputMode(output_mode).foreachBatch(sink)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    with state_partitions(df.sparkSession, partitions):
+        query = (df.writeStream.outputMode(output_mode).foreachBatch(sink)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return query

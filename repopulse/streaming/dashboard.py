@@ -9,7 +9,7 @@ from pyspark.sql.utils import AnalysisException
 
 from repopulse.functions.time import batch_end, format_utc
 from repopulse.operators.dashboard import payloads_of, result_rows
-from repopulse.session import prefer_rocksdb_state, ship_code
+from repopulse.session import prefer_rocksdb_state, ship_code, state_partitions
 from repopulse.sinks.console import PREVIEW_ROWS, preview
 from repopulse.sinks.delivery import Send, deliver
 from repopulse.sources import feed
@@ -84,7 +84,8 @@ def fold_changes(changes: DataFrame, epoch_id: int, root: str) -> tuple[DataFram
 
 
 def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
-                   trigger: str | None = "60 seconds", show: bool = False) -> None:
+                   trigger: str | None = "60 seconds", show: bool = False,
+                   partitions: int | None = None) -> None:
     """Run the dashboard job over a stream of feed lines.
 
     Unreadable records are quarantined with their reason under ``root/rejects``. Each
@@ -136,7 +137,8 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
             processingTime=trigger)
     else:
         writer, rejects = writer.trigger(availableNow=True), rejects.trigger(availableNow=True)
-    queries = [rejects.start(), writer.start()]
+    with state_partitions(lines.sparkSession, partitions):
+        queries = [rejects.start(), writer.start()]
     if trigger is None:
         for query in queries:
             query.awaitTermination()

@@ -51,9 +51,10 @@ def batch_repo_counts(stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("push_count")))
 
 
-def run_state(aggregate: DataFrame, root: str) -> None:
+def run_state(aggregate: DataFrame, root: str, partitions: int | None = None) -> None:
     """Run a streaming aggregate until caught up, writing changed rows per epoch under ``root``."""
-    run_until_caught_up(aggregate, changes_sink(f"{root}/changes"), f"{root}/checkpoint")
+    run_until_caught_up(aggregate, changes_sink(f"{root}/changes"), f"{root}/checkpoint",
+                        partitions=partitions)
 
 
 def read_state(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
