@@ -192,3 +192,18 @@ def event_time_push_counts(sightings: DataFrame) -> DataFrame:
             .select("language", "repository",
                     floor_time("pushed_at", 60).alias("minute_start")).distinct()
             .groupBy("language", "minute_start").agg(F.count(F.lit(1)).alias("repos")))
+
+
+def returning_repos_per_batch(sightings: DataFrame) -> DataFrame:
+    """Per batch and language: repositories seen for the first time and ones seen before.
+
+    The churn of the recently-updated list: each (batch, repository) presence is compared
+    with the repository's first batch.
+    """
+    present = sightings.select("batch_id", *REPO_KEY).distinct()
+    first = present.groupBy(*REPO_KEY).agg(F.min("batch_id").alias("first_batch"))
+    marked = present.join(first, list(REPO_KEY))
+    is_new = F.col("batch_id") == F.col("first_batch")
+    return marked.groupBy("batch_id", "language").agg(
+        F.count(F.when(is_new, 1)).alias("new_repos"),
+        F.count(F.when(~is_new, 1)).alias("returning_repos"))

@@ -197,3 +197,16 @@ SELECT language, date_trunc('minute', timezone('UTC', pushed_at)) AS minute_star
        count(DISTINCT repository) AS repos
 FROM repo_sightings WHERE pushed_at IS NOT NULL GROUP BY ALL
 """
+
+
+def returning_repos_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.returning_repos_per_batch(read_sightings(spark, data_dir))
+
+
+RETURNING_REPOS_PER_BATCH_SQL = """
+WITH p AS (SELECT DISTINCT batch_id, language, repository FROM repo_sightings),
+f AS (SELECT language, repository, min(batch_id) AS first_batch FROM p GROUP BY ALL)
+SELECT batch_id, language, count(*) FILTER (WHERE batch_id = first_batch) AS new_repos,
+       count(*) FILTER (WHERE batch_id <> first_batch) AS returning_repos
+FROM p JOIN f USING (language, repository) GROUP BY batch_id, language
+"""

@@ -44,6 +44,8 @@ CASES = [
     (activity.sliding_active_repos, activity.SLIDING_ACTIVE_REPOS_SQL),
     (activity.session_repo_activity, activity.SESSION_REPO_ACTIVITY_SQL),
     (activity.event_time_push_counts, activity.EVENT_TIME_PUSH_COUNTS_SQL),
+    (activity.returning_repos_per_batch, activity.RETURNING_REPOS_PER_BATCH_SQL),
+    (distributions.star_histogram, distributions.STAR_HISTOGRAM_SQL),
     (distributions.star_quantiles, distributions.STAR_QUANTILES_SQL),
     (distributions.ingest_lag, distributions.INGEST_LAG_SQL),
     (replay.results_by_batch, replay.RESULTS_BY_BATCH_SQL),
