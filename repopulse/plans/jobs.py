@@ -157,7 +157,8 @@ PAGE_LANDING_JOB_SQL = """
 SELECT page_seq, item_pos,
        CAST(floor((epoch_us(fetched_at) - epoch_us(TIMESTAMPTZ '2026-03-02 00:00:00+00')) / 60000000)
             AS BIGINT) AS batch_id,
-       fetched_at, language, repository, stars, description, pushed_at
+       timezone('UTC', fetched_at) AS fetched_at, language, repository, stars, description,
+       pushed_at
 FROM ({flatten}) AS flat
 """.format(flatten=FLATTEN_PAGES_SQL.replace("timezone('UTC', fetched_at) AS fetched_at",
                                             "fetched_at AS fetched_at"))

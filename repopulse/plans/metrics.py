@@ -11,12 +11,16 @@ from repopulse.sources.tables import tracked_languages
 # Copies share their seq and every value, so DISTINCT * removes exactly the re-deliveries.
 SIGHTINGS_CTE = "WITH s AS (SELECT DISTINCT * FROM repo_sightings)\n"
 
+# All sighting columns, times as UTC wall time.
+SIGHTING_COLUMNS = ("seq, batch_id, timezone('UTC', ingest_ts) AS ingest_ts, language, repository, "
+                    "stars, description, timezone('UTC', pushed_at) AS pushed_at")
+
 
 def dedup_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.dedup_sightings(read_sightings(spark, data_dir))
 
 
-DEDUP_SIGHTINGS_SQL = SIGHTINGS_CTE + "SELECT * FROM s"
+DEDUP_SIGHTINGS_SQL = SIGHTINGS_CTE + f"SELECT {SIGHTING_COLUMNS} FROM s"
 
 
 def duplicate_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +36,8 @@ def with_description(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.with_description(read_sightings(spark, data_dir))
 
 
-WITH_DESCRIPTION_SQL = SIGHTINGS_CTE + """
-SELECT * FROM s WHERE description IS NOT NULL AND description <> 'None'
+WITH_DESCRIPTION_SQL = SIGHTINGS_CTE + f"""
+SELECT {SIGHTING_COLUMNS} FROM s WHERE description IS NOT NULL AND description <> 'None'
 """
 
 
@@ -42,8 +46,9 @@ def select_languages(spark: SparkSession, data_dir: str) -> DataFrame:
                                 tracked_languages(spark, data_dir))
 
 
-SELECT_LANGUAGES_SQL = SIGHTINGS_CTE + """
-SELECT * FROM s WHERE language IN (SELECT language FROM tracked_languages WHERE tracked)
+SELECT_LANGUAGES_SQL = SIGHTINGS_CTE + f"""
+SELECT {SIGHTING_COLUMNS} FROM s
+WHERE language IN (SELECT language FROM tracked_languages WHERE tracked)
 """
 
 
