@@ -111,7 +111,10 @@ def cut_lineage(df):
 
     Reliable checkpoints survive the loss of executors, unlike cached blocks.
     """
-    checkpoint_root(df.sparkSession)
+    root = checkpoint_root(df.sparkSession)
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root)
     return df.checkpoint(eager=True)
 
 
