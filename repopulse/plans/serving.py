@@ -111,3 +111,20 @@ SELECT endpoint, min(post_id) AS post_id, timezone('UTC', arg_min(received_at, p
        max(n_lang) AS entries
 FROM ok GROUP BY endpoint, body
 """
+
+
+def dashboard_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return posts.dashboard_staleness(dashboard_posts(spark, data_dir))
+
+
+DASHBOARD_STALENESS_SQL = POSTS_CTE + """,
+d AS (SELECT endpoint, post_id, body,
+             CAST(floor(epoch(received_at)
+                        - epoch(CAST(list_max(json_extract_string(b, '$.time[*]')) || '+00'
+                                     AS TIMESTAMPTZ))) AS BIGINT) AS delay,
+             post_id <> min(post_id) OVER (PARTITION BY endpoint, body) AS resent
+      FROM ok)
+SELECT endpoint, count(*) AS posts, count(*) FILTER (WHERE delay > 120) AS stale_posts,
+       count(*) FILTER (WHERE resent) AS resent_posts, max(delay) AS max_delay_seconds
+FROM d GROUP BY endpoint
+"""

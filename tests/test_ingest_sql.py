@@ -19,6 +19,7 @@ CASES = [
     (serving.latest_snapshot, serving.LATEST_SNAPSHOT_SQL),
     (serving.ready_snapshot, serving.READY_SNAPSHOT_SQL),
     (serving.snapshot_history, serving.SNAPSHOT_HISTORY_SQL),
+    (serving.dashboard_staleness, serving.DASHBOARD_STALENESS_SQL),
 ]
 
 
