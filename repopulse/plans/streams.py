@@ -57,12 +57,9 @@ FROM (SELECT DISTINCT * FROM repo_sightings) GROUP BY ALL
 
 def running_words(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "running_words")
-    running.run_state(running.running_picks(sightings_stream(spark, data_dir, SIGHTINGS_FILE)),
-                      root, _cores(spark))
-    picks = running.read_state(spark, root, running.PICK_KEY,
-                               "batch_id bigint, language string, repository string, "
-                               "n_desc bigint, latest_desc string")
-    return running.words_from_picks(picks)
+    running.run_word_totals(sightings_stream(spark, data_dir, SIGHTINGS_FILE), root,
+                            _cores(spark))
+    return running.read_word_totals(spark, root)
 
 
 RUNNING_WORDS_SQL = WORD_COUNTS_SQL

@@ -109,3 +109,46 @@ def fold_repository(key, parts, state):
                     1 if old_mean is None and new_mean is not None else 0, old_mean, new_mean))
     state.update((n, star_n, star_sum, last_batch, n_desc, best_line, best_rec, best_desc))
     yield pd.DataFrame(changes, columns=_COLUMNS)
+
+
+PICK_COMBINED_SCHEMA = ("batch_id long, language string, repository string, n_desc long, "
+                        "best_seq long, best_desc string")
+PICK_STATE_SCHEMA = "n_desc long, best_seq long, best_desc string"
+WORD_CHANGES_SCHEMA = "language string, word string, word_count long"
+
+
+def combine_descriptions(batches):
+    """Per partition: per (batch, language, repository), usable descriptions and the latest."""
+    keys = ["batch_id", "language", "repository"]
+    for pdf in batches:
+        usable = pdf[pdf["description"].notna() & (pdf["description"] != MISSING_TEXT)]
+        if usable.empty:
+            continue
+        counts = usable.groupby(keys, sort=False).size().rename("n_desc").reset_index()
+        latest = (usable.sort_values("seq").groupby(keys, sort=False).tail(1)
+                  [keys + ["seq", "description"]]
+                  .rename(columns={"seq": "best_seq", "description": "best_desc"}))
+        yield counts.merge(latest, on=keys)[["batch_id", "language", "repository", "n_desc",
+                                             "best_seq", "best_desc"]]
+
+
+def fold_pick(key, parts, state):
+    """Update one (batch, repository) description pick; emit the word pieces it gained or lost.
+
+    The pick's state lives as long as the stream, so sightings of a batch may arrive in any
+    order and over any number of micro-batches.
+    """
+    _, language, _ = key
+    n_desc, best_seq, best_desc = state.get if state.exists else (0, None, None)
+    before = Counter(pick_words(n_desc, best_desc))
+    for pdf in parts:
+        for n, seq, text in zip(pdf["n_desc"].tolist(), pdf["best_seq"].tolist(),
+                                pdf["best_desc"].tolist()):
+            n_desc += int(n)
+            if best_seq is None or int(seq) > best_seq:
+                best_seq, best_desc = int(seq), text
+    state.update((n_desc, best_seq, best_desc))
+    moved = Counter(pick_words(n_desc, best_desc))
+    moved.subtract(before)
+    yield pd.DataFrame([(language, word, d) for word, d in moved.items() if d],
+                       columns=["language", "word", "word_count"])

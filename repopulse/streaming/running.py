@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.utils import AnalysisException
 
-from repopulse.functions.text import split_words, usable_description
+from repopulse.functions.text import has_description, split_words, usable_description
 from repopulse.operators.repo_batch import pick_description
+from repopulse.session import ship_code
+from repopulse.streaming import incremental
 from repopulse.streaming.changelog import (
-    changes_sink, compact, read_latest, run_until_caught_up,
+    changes_sink, compact, read_latest, run_until_caught_up, write_epoch,
 )
 
 REPO_KEY = ["language", "repository"]
@@ -64,3 +68,52 @@ def read_state(spark: SparkSession, root: str, keys: list[str], schema: str) ->
 def compact_state(spark: SparkSession, root: str, keys: list[str], schema: str) -> int | None:
     """Fold the change folders written so far into one snapshot (run between triggers)."""
     return compact(spark, f"{root}/changes", keys, schema)
+
+
+def word_total_changes(stream: DataFrame) -> DataFrame:
+    """Streaming changes to the dashboard word totals.
+
+    Copies of a sighting are dropped on ``seq``; each partition is combined per
+    (batch, repository) before the shuffle; a keyed state per (batch, repository) keeps its
+    description pick and emits the word pieces that enter or leave it.
+    """
+    ship_code(stream.sparkSession)
+    usable = stream.where(has_description()).dropDuplicates(["seq"]).select(
+        "seq", *PICK_KEY, "description")
+    combined = usable.mapInPandas(incremental.combine_descriptions,
+                                  incremental.PICK_COMBINED_SCHEMA)
+    return combined.groupBy(*PICK_KEY).applyInPandasWithState(
+        incremental.fold_pick, incremental.WORD_CHANGES_SCHEMA, incremental.PICK_STATE_SCHEMA,
+        "update", GroupStateTimeout.NoTimeout)
+
+
+def _previous_totals(spark: SparkSession, path: str, epoch_id: int) -> DataFrame:
+    try:
+        return spark.read.schema(incremental.WORD_CHANGES_SCHEMA).parquet(
+            f"{path}/epoch={epoch_id - 1}")
+    except AnalysisException:
+        return spark.createDataFrame([], incremental.WORD_CHANGES_SCHEMA)
+
+
+def run_word_totals(stream: DataFrame, root: str, partitions: int | None = None) -> None:
+    """Keep running word totals: each epoch adds its changes to the previous epoch's totals."""
+    path = f"{root}/totals"
+
+    def sink(changes: DataFrame, epoch_id: int) -> None:
+        totals = (_previous_totals(changes.sparkSession, path, epoch_id).unionByName(changes)
+                  .groupBy("language", "word").agg(F.sum("word_count").alias("word_count"))
+                  .where(F.col("word_count") > 0))
+        write_epoch(totals, epoch_id, path)
+
+    run_until_caught_up(word_total_changes(stream), sink, f"{root}/checkpoint",
+                        partitions=partitions)
+
+
+def read_word_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The word totals after the last epoch."""
+    try:
+        history = spark.read.parquet(f"{root}/totals")
+    except AnalysisException:
+        return spark.createDataFrame([], incremental.WORD_CHANGES_SCHEMA)
+    newest = history.agg(F.max("epoch").alias("epoch"))
+    return history.join(newest, "epoch", "left_semi").select("language", "word", "word_count")

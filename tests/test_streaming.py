@@ -75,6 +75,10 @@ def test_split_batches_keep_one_pick(spark, sf001, workdir):
                                "n_desc bigint, latest_desc string")
     want = words.word_counts(sightings(spark, sf001))
     assert_same_rows(rows_of_spark(running.words_from_picks(picks)), rows_of_spark(want))
+    totals_root = os.path.join(workdir, "totals")
+    running.run_word_totals(sightings_stream(spark, landing), totals_root)
+    assert_same_rows(rows_of_spark(running.read_word_totals(spark, totals_root)),
+                     rows_of_spark(want))
     counts_root = os.path.join(workdir, "counts")
     running.run_state(running.batch_repo_counts(sightings_stream(spark, landing)), counts_root)
     got = running.read_state(spark, counts_root, ["batch_id", "language"],
