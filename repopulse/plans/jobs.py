@@ -73,9 +73,7 @@ def replay_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
     picks = batches.where(F.col("n_desc") > 0).select("batch_id", "language", "last_desc")
     cumulative_word_counts(picks, "last_desc").write.mode("overwrite").parquet(
         f"{root}/word_counts_by_batch")
-    # The history is returned from the written aggregate; reading the results folder back
-    # would first list one sub-folder per batch.
-    return history
+    return spark.read.parquet(f"{root}/results").select("batch_id", "result", "language", "value")
 
 
 def feed_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
