@@ -71,12 +71,12 @@ FROM g LEFT JOIN c ON c.batch_id = g.batch_id AND c.language = g.language
 """
 
 
-def publish_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes of the four payloads published after every batch of a replay."""
     return cumulative.publish_entries(repo_batch_op(read_sightings(spark, data_dir)))
 
 
-PUBLISH_ENTRIES_SQL = """
+PUBLISH_BATCHES_SQL = """
 WITH s AS (SELECT DISTINCT * FROM repo_sightings),
 picked AS (
   SELECT batch_id, language,

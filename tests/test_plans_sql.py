@@ -51,7 +51,7 @@ CASES = [
     (replay.results_by_batch, replay.RESULTS_BY_BATCH_SQL),
     (replay.average_stars_by_batch, replay.AVERAGE_STARS_BY_BATCH_SQL),
     (replay.zero_filled_push_counts, replay.ZERO_FILLED_PUSH_COUNTS_SQL),
-    (replay.publish_entries, replay.PUBLISH_ENTRIES_SQL),
+    (replay.publish_batches, replay.PUBLISH_BATCHES_SQL),
 ]
 
 
