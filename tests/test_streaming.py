@@ -163,3 +163,33 @@ def test_page_stream_lands_each_page_once(spark, sf001, workdir):
     landed = spark.read.parquet(os.path.join(root, "sightings")).drop("batch_id")
     want = page_ops.flatten_pages(search_pages(spark, sf001))
     assert_same_rows(rows_of_spark(landed.select(want.columns)), rows_of_spark(want))
+
+
+def test_failure_after_write_counts_nothing_twice(spark, sf001, workdir):
+    from pyspark.errors import StreamingQueryException
+
+    from repopulse.streaming.changelog import read_latest, run_until_caught_up, write_epoch
+
+    src = os.path.join(sf001, "repo_sightings.parquet")
+    landing = os.path.join(workdir, "in")
+    split_table(src, landing, "repo_sightings", [by_batch(0, 2000), by_batch(2000, 10**6)])
+    root = os.path.join(workdir, "state")
+    marker = os.path.join(workdir, "failed-once")
+
+    def flaky_sink(df, epoch_id):
+        write_epoch(df, epoch_id, f"{root}/changes")
+        if epoch_id == 1 and not os.path.exists(marker):
+            open(marker, "w").close()
+            raise RuntimeError("simulated crash after the write, before the commit")
+
+    def counts():
+        return running.running_repo_counts(sightings_stream(spark, landing))
+
+    with pytest.raises(StreamingQueryException):
+        run_until_caught_up(counts(), flaky_sink, f"{root}/checkpoint")
+    run_until_caught_up(counts(), flaky_sink, f"{root}/checkpoint")
+    got = read_latest(spark, f"{root}/changes", running.REPO_KEY,
+                      "language string, repository string, sightings bigint, star_sum bigint")
+    want = metrics.repo_mean_stars(sightings(spark, sf001)).select(
+        "language", "repository", "sightings", "star_sum")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
