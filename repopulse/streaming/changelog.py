@@ -17,9 +17,17 @@ def write_epoch(df: DataFrame, epoch_id: int, path: str) -> None:
     df.write.mode("overwrite").parquet(f"{path}/epoch={epoch_id}")
 
 
-def changes_sink(path: str) -> Callable[[DataFrame, int], None]:
+def changes_sink(path: str, keys: list[str] | None = None, schema: str | None = None,
+                 compact_every: int | None = None) -> Callable[[DataFrame, int], None]:
+    """Write each epoch's changed rows; every ``compact_every`` epochs fold them into a snapshot.
+
+    Compaction runs inside the micro-batch, after its write, so it never races a write; it
+    keeps reads of the state from growing with the number of epochs.
+    """
     def sink(df: DataFrame, epoch_id: int) -> None:
         write_epoch(df, epoch_id, path)
+        if compact_every and keys and (epoch_id + 1) % compact_every == 0:
+            compact(df.sparkSession, path, keys, schema or "")
     return sink
 
 

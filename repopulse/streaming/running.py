@@ -55,10 +55,16 @@ def batch_repo_counts(stream: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("push_count")))
 
 
-def run_state(aggregate: DataFrame, root: str, partitions: int | None = None) -> None:
-    """Run a streaming aggregate until caught up, writing changed rows per epoch under ``root``."""
-    run_until_caught_up(aggregate, changes_sink(f"{root}/changes"), f"{root}/checkpoint",
-                        partitions=partitions)
+def run_state(aggregate: DataFrame, root: str, partitions: int | None = None,
+              keys: list[str] | None = None, compact_every: int | None = None) -> None:
+    """Run a streaming aggregate until caught up, writing changed rows per epoch under ``root``.
+
+    With ``keys`` and ``compact_every`` the change folders are folded into a snapshot every
+    that many epochs.
+    """
+    schema = aggregate.schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    sink = changes_sink(f"{root}/changes", keys, schema, compact_every)
+    run_until_caught_up(aggregate, sink, f"{root}/checkpoint", partitions=partitions)
 
 
 def read_state(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:

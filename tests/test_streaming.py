@@ -61,6 +61,23 @@ def test_running_counts_across_files_and_restart(spark, sf001, workdir):
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
 
 
+def test_running_counts_compact_while_running(spark, sf001, workdir):
+    src = os.path.join(sf001, "repo_sightings.parquet")
+    landing = os.path.join(workdir, "in")
+    bounds = [0, 1000, 2000, 3000, 10**6]
+    split_table(src, landing, "repo_sightings",
+                [by_batch(lo, hi) for lo, hi in zip(bounds, bounds[1:])])
+    state = os.path.join(workdir, "state")
+    running.run_state(running.running_repo_counts(sightings_stream(spark, landing)), state,
+                      keys=running.REPO_KEY, compact_every=2)
+    assert os.path.isdir(os.path.join(state, "changes-compacted"))
+    got = running.read_state(spark, state, running.REPO_KEY,
+                             "language string, repository string, sightings bigint, star_sum bigint")
+    want = metrics.repo_mean_stars(sightings(spark, sf001)).select(
+        "language", "repository", "sightings", "star_sum")
+    assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
 def test_split_batches_keep_one_pick(spark, sf001, workdir):
     src = os.path.join(sf001, "repo_sightings.parquet")
     landing = os.path.join(workdir, "in")
