@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from repopulse.config import TOP_WORDS, WORD_PREVIEW_ROWS
 from repopulse.functions.text import has_description, letters_only, split_words
+from repopulse.functions.time import batch_start, floor_time
 from repopulse.operators.ranking import top_per_group, with_global_position
 from repopulse.operators.repo_batch import batch_descriptions
 
@@ -117,3 +118,25 @@ def bigram_counts(sightings: DataFrame) -> DataFrame:
                          F.col("p")["1"].alias("second"))
             .groupBy("language", "first", "second")
             .agg(F.count(F.lit(1)).alias("pairs")))
+
+
+def word_trends(sightings: DataFrame, k: int = 5) -> DataFrame:
+    """Per language and arrival hour, the ``k`` words whose dashboard count rose most.
+
+    A batch's picked words count in the hour its batch starts; ``rise`` is the count in the
+    hour minus the count in the hour before (0 when absent there). Ties go to the word
+    first in code point order. The previous hour is matched by a join on the shifted hour,
+    so gaps between hours need no ordered scan.
+    """
+    picks = batch_descriptions(sightings).withColumn(
+        "hour", floor_time(batch_start(F.col("batch_id")), 3600))
+    counts = (picks.select("hour", "language", F.explode(split_words("description")).alias("word"))
+              .groupBy("hour", "language", "word").agg(F.count(F.lit(1)).alias("word_count")))
+    previous = counts.select(
+        (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), "language", "word",
+        F.col("word_count").alias("previous_count"))
+    rises = (counts.join(previous, ["hour", "language", "word"], "left")
+             .fillna(0, ["previous_count"])
+             .withColumn("rise", F.col("word_count") - F.col("previous_count")))
+    return top_per_group(rises, ["hour", "language"], [F.desc("rise"), F.asc("word")], k).select(
+        "hour", "language", "rank", "word", "word_count", "previous_count", "rise")

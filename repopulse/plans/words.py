@@ -118,3 +118,30 @@ w AS (SELECT language,
 p AS (SELECT language, w, unnest(range(1, len(w))) AS i FROM w WHERE len(w) >= 2)
 SELECT language, w[i] AS first, w[i + 1] AS second, count(*) AS pairs FROM p GROUP BY ALL
 """
+
+
+def word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return words.word_trends(read_sightings(spark, data_dir))
+
+
+WORD_TRENDS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM repo_sightings),
+picked AS (
+  SELECT batch_id, language,
+         CASE WHEN count(*) > 1 THEN regexp_replace(arg_max(description, seq), '[^a-zA-Z ]', '', 'g')
+              ELSE arg_max(description, seq) END AS d
+  FROM s WHERE description IS NOT NULL AND description <> 'None'
+  GROUP BY batch_id, language, repository),
+pieces AS (SELECT date_trunc('hour', TIMESTAMP '2026-03-02 00:00:00' + to_minutes(batch_id)) AS hour,
+                  language, unnest(string_split(d, ' ')) AS word FROM picked),
+hourly AS (SELECT hour, language, word, count(*) AS word_count FROM pieces GROUP BY ALL),
+rises AS (SELECT c.hour, c.language, c.word, c.word_count,
+                 coalesce(p.word_count, 0) AS previous_count,
+                 c.word_count - coalesce(p.word_count, 0) AS rise
+          FROM hourly c LEFT JOIN hourly p
+            ON p.language = c.language AND p.word = c.word AND p.hour + INTERVAL 1 HOUR = c.hour)
+SELECT hour, language, CAST(rank AS INTEGER) AS rank, word, word_count, previous_count, rise
+FROM (SELECT *, row_number() OVER (PARTITION BY hour, language ORDER BY rise DESC, word) AS rank
+      FROM rises)
+WHERE rank <= 5
+"""

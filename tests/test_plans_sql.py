@@ -29,6 +29,7 @@ CASES = [
     (words.preview_word_counts, words.PREVIEW_WORD_COUNTS_SQL),
     (words.word_repo_frequency, words.WORD_REPO_FREQUENCY_SQL),
     (words.bigram_counts, words.BIGRAM_COUNTS_SQL),
+    (words.word_trends, words.WORD_TRENDS_SQL),
     (activity.repo_first_last_seen, activity.REPO_FIRST_LAST_SEEN_SQL),
     (activity.new_repos_per_batch, activity.NEW_REPOS_PER_BATCH_SQL),
     (activity.repo_language_overlap, activity.REPO_LANGUAGE_OVERLAP_SQL),
