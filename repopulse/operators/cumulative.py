@@ -32,8 +32,9 @@ def batch_bounds(batches: DataFrame) -> tuple[int, int] | None:
 
 def _language_grid(first: DataFrame, last_batch: int) -> DataFrame:
     """(language, batch_id) for each batch from the language's first one to ``last_batch``."""
-    return first.select("language", F.explode(F.sequence(F.col("first_batch"),
-                                                         F.lit(last_batch))).alias("batch_id"))
+    last = F.lit(last_batch).cast("long")
+    return first.select("language", F.explode(F.sequence(F.col("first_batch").cast("long"),
+                                                         last)).alias("batch_id"))
 
 
 def results_by_batch(pairs: DataFrame) -> DataFrame:
@@ -102,8 +103,8 @@ def zero_filled_push_counts(pairs: DataFrame, languages: list[str]) -> DataFrame
               .select("batch_id", *REPO_KEY).distinct()
               .groupBy("batch_id", "language").agg(F.count(F.lit(1)).alias("push_count")))
     langs = spark.createDataFrame([(name,) for name in languages], "language string")
-    grid = langs.select("language", F.explode(F.sequence(F.lit(bounds[0]), F.lit(bounds[1])))
-                        .alias("batch_id"))
+    batch_range = F.sequence(F.lit(bounds[0]).cast("long"), F.lit(bounds[1]).cast("long"))
+    grid = langs.select("language", F.explode(batch_range).alias("batch_id"))
     return (grid.join(counts, ["batch_id", "language"], "left")
             .select("batch_id", "language",
                     F.coalesce("push_count", F.lit(0)).cast("long").alias("push_count")))

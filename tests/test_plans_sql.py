@@ -63,3 +63,9 @@ def test_query_matches_sql(spark, data_root, folder, query, sql):
     got = rows_of_spark(query(spark, data_dir))
     want = rows_of_sql(duck(data_dir), sql)
     assert_same_rows(got, want)
+
+
+def test_batch_ids_stay_bigint(spark, sf001):
+    for query in (replay.zero_filled_push_counts, replay.results_by_batch,
+                  replay.average_stars_by_batch):
+        assert query(spark, sf001).schema["batch_id"].dataType.simpleString() == "bigint"
