@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
@@ -85,7 +86,7 @@ def fold_changes(changes: DataFrame, epoch_id: int, root: str) -> tuple[DataFram
 
 def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
                    trigger: str | None = "60 seconds", show: bool = False,
-                   partitions: int | None = None) -> None:
+                   partitions: int | None = None) -> list[StreamingQuery]:
     """Run the dashboard job over a stream of feed lines.
 
     Unreadable records are quarantined with their reason under ``root/rejects``. Each
@@ -95,6 +96,7 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
     ``root/payloads`` when none is given). ``trigger`` None processes what is available and
     stops (replays and tests); the default runs one micro-batch per minute. ``show`` prints
     a preview of each result per micro-batch, the word counts by descending count.
+    Returns the two running queries (rejects, results), to await or stop.
     """
     prefer_rocksdb_state(lines.sparkSession)
     rejects = (feed.feed_rejects(lines).writeStream
@@ -142,6 +144,7 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
     if trigger is None:
         for query in queries:
             query.awaitTermination()
+    return queries
 
 
 def latest_results(spark: SparkSession, root: str) -> DataFrame:
