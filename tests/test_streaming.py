@@ -210,3 +210,24 @@ def test_failure_after_write_counts_nothing_twice(spark, sf001, workdir):
     want = metrics.repo_mean_stars(sightings(spark, sf001)).select(
         "language", "repository", "sightings", "star_sum")
     assert_same_rows(rows_of_spark(got), rows_of_spark(want))
+
+
+def test_live_mode_runs_until_stopped(spark, sf001, workdir):
+    src = os.path.join(sf001, "feed_lines.parquet")
+    landing = os.path.join(workdir, "in")
+    split_table(src, landing, "feed_lines", [lambda t: pc.greater_equal(t["line_seq"], 0)])
+    root = os.path.join(workdir, "live")
+    queries = live.live_dashboard(feed_stream(spark, landing), root, trigger="1 second")
+    try:
+        for query in queries:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    decoded = live.as_sightings(feed.decode_feed(feed_lines(spark, sf001)))
+    totals = {r["language"]: float(r["total_count"])
+              for r in metrics.total_repos(decoded).collect()}
+    final = {r["language"]: r["value"] for r in live.latest_results(spark, root).collect()
+             if r["result"] == "languageCount"}
+    assert final == totals
+    assert spark.read.parquet(os.path.join(root, "payloads")).count() == 4
