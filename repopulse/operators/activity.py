@@ -207,3 +207,30 @@ def returning_repos_per_batch(sightings: DataFrame) -> DataFrame:
     return marked.groupBy("batch_id", "language").agg(
         F.count(F.when(is_new, 1)).alias("new_repos"),
         F.count(F.when(~is_new, 1)).alias("returning_repos"))
+
+
+def repo_rank_changes(sightings: DataFrame, k: int = 10) -> DataFrame:
+    """Per language and arrival hour: repositories entering or leaving the ``k`` most seen.
+
+    Each hour's top ``k`` (by sightings, ties by name) is compared with the previous hour's:
+    ``entered`` rows carry the new rank, ``left`` rows the rank they held. Hours are matched
+    by a join on the shifted hour, and each side holds at most ``k`` rows per language.
+    """
+    rows = dedup_sightings(sightings.select("seq", *REPO_KEY, "ingest_ts"))
+    counts = (rows.withColumn("hour", floor_time("ingest_ts", 3600))
+              .groupBy("hour", *REPO_KEY).agg(F.count(F.lit(1)).alias("sightings")))
+    top = top_per_group(counts, ["hour", "language"],
+                        [F.desc("sightings"), F.asc("repository")], k).select(
+        "hour", *REPO_KEY, "rank")
+    hours = counts.select("hour", "language").distinct()
+    shifted = top.select((F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"),
+                         *REPO_KEY, F.col("rank").alias("previous_rank"))
+    # Only hours with sightings are compared; a repository counts as leaving an hour that had
+    # sightings of its language but did not rank it.
+    previous = shifted.join(hours, ["hour", "language"], "left_semi")
+    both = top.join(previous, ["hour", *REPO_KEY], "full")
+    entered = both.where(F.col("previous_rank").isNull()).select(
+        "hour", *REPO_KEY, F.lit("entered").alias("change"), "rank")
+    left = both.where(F.col("rank").isNull()).select(
+        "hour", *REPO_KEY, F.lit("left").alias("change"), F.col("previous_rank").alias("rank"))
+    return entered.unionByName(left)

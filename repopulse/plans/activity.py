@@ -210,3 +210,30 @@ SELECT batch_id, language, count(*) FILTER (WHERE batch_id = first_batch) AS new
        count(*) FILTER (WHERE batch_id <> first_batch) AS returning_repos
 FROM p JOIN f USING (language, repository) GROUP BY batch_id, language
 """
+
+
+def repo_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.repo_rank_changes(read_sightings(spark, data_dir))
+
+
+REPO_RANK_CHANGES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM repo_sightings),
+c AS (SELECT date_trunc('hour', timezone('UTC', ingest_ts)) AS hour, language, repository,
+             count(*) AS sightings FROM s GROUP BY ALL),
+hours AS (SELECT DISTINCT hour, language FROM c),
+top AS (SELECT hour, language, repository, rank FROM (
+          SELECT *, row_number() OVER (PARTITION BY hour, language
+                                       ORDER BY sightings DESC, repository) AS rank FROM c)
+        WHERE rank <= 10),
+prev AS (SELECT t.hour + INTERVAL 1 HOUR AS hour, t.language, t.repository, t.rank
+         FROM top t JOIN hours h ON h.hour = t.hour + INTERVAL 1 HOUR AND h.language = t.language)
+SELECT cur.hour, cur.language, cur.repository, 'entered' AS change, CAST(cur.rank AS INTEGER) AS rank
+FROM top cur LEFT JOIN prev p
+  ON p.hour = cur.hour AND p.language = cur.language AND p.repository = cur.repository
+WHERE p.repository IS NULL
+UNION ALL
+SELECT p.hour, p.language, p.repository, 'left', CAST(p.rank AS INTEGER)
+FROM prev p LEFT JOIN top cur
+  ON p.hour = cur.hour AND p.language = cur.language AND p.repository = cur.repository
+WHERE cur.repository IS NULL
+"""

@@ -46,6 +46,7 @@ CASES = [
     (activity.session_repo_activity, activity.SESSION_REPO_ACTIVITY_SQL),
     (activity.event_time_push_counts, activity.EVENT_TIME_PUSH_COUNTS_SQL),
     (activity.returning_repos_per_batch, activity.RETURNING_REPOS_PER_BATCH_SQL),
+    (activity.repo_rank_changes, activity.REPO_RANK_CHANGES_SQL),
     (distributions.star_histogram, distributions.STAR_HISTOGRAM_SQL),
     (distributions.star_quantiles, distributions.STAR_QUANTILES_SQL),
     (distributions.ingest_lag, distributions.INGEST_LAG_SQL),
