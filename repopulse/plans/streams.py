@@ -56,10 +56,19 @@ FROM (SELECT DISTINCT * FROM repo_sightings) GROUP BY ALL
 
 
 def running_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word totals over the stream: the per (batch, repository) picks are Spark state (JVM,
+    one entry per group), and the totals are summed from them when read.
+
+    ``running.run_word_totals`` keeps the totals themselves up to date every micro-batch
+    instead, at the price of a Python call per changed group.
+    """
     root = run_folder(spark, "running_words")
-    running.run_word_totals(sightings_stream(spark, data_dir, SIGHTINGS_FILE), root,
-                            _cores(spark))
-    return running.read_word_totals(spark, root)
+    running.run_state(running.running_picks(sightings_stream(spark, data_dir, SIGHTINGS_FILE)),
+                      root, _cores(spark))
+    picks = running.read_state(spark, root, running.PICK_KEY,
+                               "batch_id bigint, language string, repository string, "
+                               "n_desc bigint, latest_desc string")
+    return running.words_from_picks(picks)
 
 
 RUNNING_WORDS_SQL = WORD_COUNTS_SQL
