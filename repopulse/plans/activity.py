@@ -12,6 +12,7 @@ SIGHTINGS_CTE = "WITH s AS (SELECT DISTINCT * FROM repo_sightings)\n"
 
 
 def repo_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (language, repository): first and last arrival, sightings, batches, distinct pushes."""
     return activity.repo_first_last_seen(read_sightings(spark, data_dir))
 
 
@@ -24,6 +25,7 @@ FROM repo_sightings GROUP BY ALL
 
 
 def new_repos_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories seen for the first time in each batch, per language."""
     return activity.new_repos_per_batch(read_sightings(spark, data_dir))
 
 
@@ -35,6 +37,7 @@ GROUP BY ALL
 
 
 def repo_language_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repository names seen under two or more language texts."""
     return activity.repo_language_overlap(read_sightings(spark, data_dir))
 
 
@@ -46,6 +49,7 @@ FROM s GROUP BY repository HAVING count(DISTINCT language) >= 2
 
 
 def star_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stars at the first and the latest sighting with a star count, their change and maximum."""
     return activity.star_growth(read_sightings(spark, data_dir))
 
 
@@ -57,6 +61,7 @@ FROM repo_sightings WHERE stars IS NOT NULL GROUP BY ALL
 
 
 def description_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repositories observed with two or more distinct description texts."""
     return activity.description_changes(read_sightings(spark, data_dir))
 
 
@@ -69,6 +74,7 @@ GROUP BY ALL HAVING count(DISTINCT description) >= 2
 
 
 def language_share_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's share of a batch's sightings (a batch holds only a few languages)."""
     return activity.language_share_by_batch(read_sightings(spark, data_dir))
 
 
@@ -80,6 +86,7 @@ FROM c
 
 
 def hot_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` most often seen repositories per language, ties by name."""
     return activity.hot_repos(read_sightings(spark, data_dir))
 
 
@@ -93,6 +100,7 @@ WHERE rank <= 10
 
 
 def owner_repo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per owner (text before the first '/'): distinct repositories and sightings."""
     return activity.owner_repo_counts(read_sightings(spark, data_dir))
 
 
@@ -104,6 +112,7 @@ FROM s GROUP BY 1
 
 
 def language_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored language texts equal to a tracked one only after trimming and ASCII case folding."""
     return activity.language_variants(read_sightings(spark, data_dir),
                                       tracked_languages(spark, data_dir))
 
@@ -119,6 +128,7 @@ WHERE c.variant NOT IN (SELECT language FROM t)
 
 
 def repository_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repository names stored in more than one letter case (ASCII folding)."""
     return activity.repository_case_variants(read_sightings(spark, data_dir))
 
 
@@ -130,6 +140,7 @@ FROM s GROUP BY 1 HAVING count(DISTINCT repository) >= 2
 
 
 def recent_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``k`` most recently pushed repositories per language, from their latest sighting."""
     return activity.recent_repos(read_sightings(spark, data_dir))
 
 
@@ -148,6 +159,7 @@ WHERE rank <= 50
 
 
 def hourly_active_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct repositories and sightings per language in each arrival hour (UTC)."""
     return activity.hourly_active_repos(read_sightings(spark, data_dir))
 
 
@@ -159,6 +171,7 @@ FROM s GROUP BY ALL
 
 
 def sliding_active_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct repositories per language in sliding arrival windows."""
     return activity.sliding_active_repos(read_sightings(spark, data_dir))
 
 
@@ -171,6 +184,7 @@ SELECT window_start, language, count(DISTINCT repository) AS repos FROM w GROUP
 
 
 def session_repo_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity sessions per repository: a gap over ``gap_minutes`` starts a new session."""
     return activity.session_repo_activity(read_sightings(spark, data_dir))
 
 
@@ -189,6 +203,7 @@ FROM f GROUP BY language, repository, sid
 
 
 def event_time_push_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct repositories per language in each minute of push time (late rows included)."""
     return activity.event_time_push_counts(read_sightings(spark, data_dir))
 
 
@@ -200,6 +215,7 @@ FROM repo_sightings WHERE pushed_at IS NOT NULL GROUP BY ALL
 
 
 def returning_repos_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and language: repositories seen for the first time and ones seen before."""
     return activity.returning_repos_per_batch(read_sightings(spark, data_dir))
 
 
@@ -213,6 +229,7 @@ FROM p JOIN f USING (language, repository) GROUP BY batch_id, language
 
 
 def repo_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and arrival hour: repositories entering or leaving the ``k`` most seen."""
     return activity.repo_rank_changes(read_sightings(spark, data_dir))
 
 

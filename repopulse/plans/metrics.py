@@ -17,6 +17,7 @@ SIGHTING_COLUMNS = ("seq, batch_id, timezone('UTC', ingest_ts) AS ingest_ts, lan
 
 
 def dedup_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per ``seq``: re-delivered copies share their ``seq`` and every value."""
     return ops.dedup_sightings(read_sightings(spark, data_dir))
 
 
@@ -24,6 +25,7 @@ DEDUP_SIGHTINGS_SQL = SIGHTINGS_CTE + f"SELECT {SIGHTING_COLUMNS} FROM s"
 
 
 def duplicate_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``seq`` values delivered more than once, with the number of copies."""
     return ops.duplicate_sightings(read_sightings(spark, data_dir))
 
 
@@ -33,6 +35,7 @@ SELECT seq, count(*) AS copies FROM repo_sightings GROUP BY seq HAVING count(*)
 
 
 def with_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sightings carrying a description. Empty text stays; only null and ``None`` go."""
     return ops.with_description(read_sightings(spark, data_dir))
 
 
@@ -42,6 +45,7 @@ SELECT {SIGHTING_COLUMNS} FROM s WHERE description IS NOT NULL AND description <
 
 
 def select_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sightings whose language is exactly a tracked language (case and spaces matter)."""
     return ops.select_languages(read_sightings(spark, data_dir),
                                 tracked_languages(spark, data_dir))
 
@@ -53,6 +57,7 @@ WHERE language IN (SELECT language FROM tracked_languages WHERE tracked)
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tumbling arrival windows: each sighting with the window holding its ``ingest_ts``."""
     return ops.assign_batches(read_sightings(spark, data_dir))
 
 
@@ -65,6 +70,7 @@ FROM repo_sightings
 
 
 def batch_sighting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sightings per repository and language in each batch."""
     return rb.batch_sighting_counts(read_sightings(spark, data_dir))
 
 
@@ -74,6 +80,7 @@ SELECT batch_id, language, repository, count(*) AS n FROM s GROUP BY ALL
 
 
 def batch_star_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star sum per repository and language in each batch, every sighting once."""
     return rb.batch_star_sums(read_sightings(spark, data_dir))
 
 
@@ -83,6 +90,7 @@ SELECT batch_id, language, repository, CAST(sum(stars) AS BIGINT) AS star_sum FR
 
 
 def batch_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The picked description per repository and language in each batch."""
     return rb.batch_descriptions(read_sightings(spark, data_dir))
 
 
@@ -96,6 +104,7 @@ GROUP BY ALL
 
 
 def repo_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(batch_id, language, repository, n, star_n, star_sum, n_desc, last_desc)."""
     return rb.repo_batch(read_sightings(spark, data_dir))
 
 
@@ -112,6 +121,7 @@ FROM s GROUP BY ALL
 
 
 def total_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct repositories ever seen per language; a name under two languages counts in each."""
     return metrics.total_repos(read_sightings(spark, data_dir))
 
 
@@ -121,6 +131,7 @@ SELECT language, count(DISTINCT repository) AS total_count FROM repo_sightings G
 
 
 def active_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct repositories per language in each arrival batch (no row for absent ones)."""
     return metrics.active_repos(read_sightings(spark, data_dir))
 
 
@@ -131,6 +142,7 @@ FROM repo_sightings GROUP BY batch_id, language
 
 
 def stamped_push_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``active_repos`` with the batch's closing time as UTC text, as the payloads carry it."""
     return metrics.stamped_push_counts(read_sightings(spark, data_dir))
 
 
@@ -143,6 +155,7 @@ FROM repo_sightings GROUP BY batch_id, language
 
 
 def repo_mean_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository and language: sightings, non-null star count and sum, mean stars."""
     return metrics.repo_mean_stars(read_sightings(spark, data_dir))
 
 
@@ -154,6 +167,7 @@ FROM s GROUP BY ALL
 
 
 def average_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, the plain mean of repository mean stars (each repository weighs one)."""
     return metrics.average_stars(read_sightings(spark, data_dir))
 
 
@@ -165,6 +179,7 @@ WHERE mean_stars IS NOT NULL GROUP BY language
 
 
 def truncated_average_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``average_stars`` truncated toward zero, as the dashboard displays it."""
     return metrics.truncated_average_stars(read_sightings(spark, data_dir))
 
 

@@ -20,6 +20,7 @@ def _star_rows(sightings: DataFrame) -> DataFrame:
 
 
 def results_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct repositories per language as of every batch, idle batches included."""
     pairs = read_sightings(spark, data_dir).select("batch_id", "language", "repository")
     return cumulative.results_by_batch(pairs)
 
@@ -38,6 +39,7 @@ FROM g LEFT JOIN n ON n.b = g.batch_id AND n.language = g.language
 
 
 def average_stars_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean over repositories of each repository's mean stars, as of every batch."""
     return cumulative.average_stars_by_batch(_star_rows(read_sightings(spark, data_dir)))
 
 
@@ -56,6 +58,7 @@ SELECT batch_id, language, avg(mean) AS average_star FROM grid GROUP BY ALL
 
 
 def zero_filled_push_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct repositories for every batch in range and every given language, 0 where none."""
     languages = tracked_language_names(tracked_languages(spark, data_dir)) or []
     pairs = read_sightings(spark, data_dir).select("batch_id", "language", "repository")
     return cumulative.zero_filled_push_counts(pairs, sorted(languages))

@@ -51,6 +51,7 @@ ok AS (SELECT * FROM k WHERE reason IS NULL)
 
 
 def malformed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts the dashboard cannot use, with the first reason that applies."""
     return posts.malformed_posts(dashboard_posts(spark, data_dir))
 
 
@@ -58,6 +59,7 @@ MALFORMED_POSTS_SQL = POSTS_CTE + "SELECT post_id, endpoint, reason FROM k WHERE
 
 
 def payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per position of every usable post: language, time, word and the number."""
     return posts.payload_rows(dashboard_posts(spark, data_dir))
 
 
@@ -78,6 +80,7 @@ FROM p
 
 
 def latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known endpoint, its usable post with the highest ``post_id`` (body unchanged)."""
     return posts.latest_snapshot(dashboard_posts(spark, data_dir))
 
 
@@ -89,6 +92,7 @@ FROM ok GROUP BY endpoint
 
 
 def ready_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest snapshots, only once every endpoint has one (else no rows)."""
     return posts.ready_snapshot(dashboard_posts(spark, data_dir))
 
 
@@ -102,6 +106,7 @@ SELECT * FROM latest WHERE (SELECT count(*) FROM latest) = 4
 
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (endpoint, body) snapshots, re-sent copies folded into the first post."""
     return posts.snapshot_history(dashboard_posts(spark, data_dir))
 
 
@@ -114,6 +119,7 @@ FROM ok GROUP BY endpoint, body
 
 
 def dashboard_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per endpoint: usable posts, how late they arrived after their batch time, re-sends."""
     return posts.dashboard_staleness(dashboard_posts(spark, data_dir))
 
 

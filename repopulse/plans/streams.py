@@ -30,6 +30,7 @@ def _cores(spark: SparkSession) -> int:
 
 
 def _repo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sightings into running per-repository counts; return the final state."""
     root = run_folder(spark, "running_repo_counts")
     running.run_state(running.running_repo_counts(
         sightings_stream(spark, data_dir, SIGHTINGS_FILE)), root, _cores(spark))
@@ -37,6 +38,7 @@ def _repo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_sighting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sightings per (language, repository) kept as streaming state since the start."""
     return _repo_counts(spark, data_dir).select("language", "repository", "sightings")
 
 
@@ -46,6 +48,7 @@ SELECT language, repository, count(DISTINCT seq) AS sightings FROM repo_sighting
 
 
 def running_star_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Star sums per (language, repository) kept as streaming state since the start."""
     return _repo_counts(spark, data_dir).select("language", "repository", "star_sum")
 
 
@@ -75,6 +78,7 @@ RUNNING_WORDS_SQL = WORD_COUNTS_SQL
 
 
 def stream_active_repos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct repositories per batch and language, counted on the stream."""
     root = run_folder(spark, "stream_active_repos")
     running.run_state(running.batch_repo_counts(sightings_stream(spark, data_dir, SIGHTINGS_FILE)),
                       root, _cores(spark))
@@ -86,6 +90,7 @@ STREAM_ACTIVE_REPOS_SQL = ACTIVE_REPOS_SQL
 
 
 def stream_decode_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the feed as a stream into sightings and rejects; run twice to show a restart."""
     root = run_folder(spark, "stream_decode_feed")
     for _ in range(2):
         feed_stream_ops.decode_to_tables(feed_stream(spark, data_dir, FEED_FILE), root)
@@ -96,6 +101,7 @@ STREAM_DECODE_FEED_SQL = DECODE_FEED_SQL
 
 
 def resume_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running per-repository counts over the feed stream, stopped and resumed once."""
     root = run_folder(spark, "resume_after_restart")
     for _ in range(2):
         running.run_state(feed_stream_ops.decoded_repo_counts(
@@ -110,6 +116,7 @@ FROM ({decoded}) AS d GROUP BY ALL
 
 
 def late_push_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-minute push counts on the stream, dropping rows behind a ten-minute watermark."""
     root = run_folder(spark, "late_push_counts")
     watermark.stream_push_counts(sightings_stream(spark, data_dir, SIGHTINGS_FILE), root)
     return watermark.read_push_counts(spark, root)
@@ -129,6 +136,7 @@ FROM p JOIN w USING (batch_id) WHERE wm IS NULL OR pushed_at >= wm GROUP BY ALL
 
 
 def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the live dashboard job over the feed (twice, resuming) and return its last results."""
     root = run_folder(spark, "live_dashboard")
     for _ in range(2):
         live.live_dashboard(feed_stream(spark, data_dir, FEED_FILE), root, trigger=None,

@@ -29,6 +29,7 @@ WITH latest AS (
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words per language counted as the dashboard does."""
     return words.word_counts(read_sightings(spark, data_dir))
 
 
@@ -36,6 +37,7 @@ WORD_COUNTS_SQL = PICKED_WORDS_CTE + "SELECT * FROM counts"
 
 
 def word_counts_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative word counts after each batch, for the words that batch contributed to."""
     return words.word_counts_by_batch(read_sightings(spark, data_dir))
 
 
@@ -48,6 +50,7 @@ FROM per_batch
 
 
 def word_counts_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each repository's latest description, cleaned, empty pieces dropped."""
     return words.word_counts_latest(read_sightings(spark, data_dir))
 
 
@@ -60,6 +63,7 @@ WHERE word <> '' GROUP BY ALL
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ``k`` words per language by count, ties by word (code point order)."""
     return words.top_words(words.word_counts(read_sightings(spark, data_dir)))
 
 
@@ -72,6 +76,7 @@ WHERE rank <= 11
 
 
 def sorted_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All languages' word counts with their place in one list by descending count."""
     return words.sorted_word_counts(words.word_counts(read_sightings(spark, data_dir)))
 
 
@@ -83,6 +88,7 @@ FROM counts
 
 
 def preview_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first rows of the sorted word counts, as the console preview prints them."""
     return words.preview_word_counts(words.word_counts(read_sightings(spark, data_dir)))
 
 
@@ -95,6 +101,7 @@ WHERE position <= 50
 
 
 def word_repo_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In how many repositories of a language each cleaned word occurs."""
     return words.word_repo_frequency(read_sightings(spark, data_dir))
 
 
@@ -108,6 +115,7 @@ WHERE word <> '' GROUP BY ALL
 
 
 def bigram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adjacent word pairs in each repository's latest cleaned description."""
     return words.bigram_counts(read_sightings(spark, data_dir))
 
 
@@ -121,6 +129,7 @@ SELECT language, w[i] AS first, w[i + 1] AS second, count(*) AS pairs FROM p GRO
 
 
 def word_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and arrival hour, the ``k`` words whose dashboard count rose most."""
     return words.word_trends(read_sightings(spark, data_dir))
 
 
