@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -17,10 +18,16 @@ QUARANTINE_TABLE = "quarantine"
 def land_feed(lines: DataFrame, root: str) -> None:
     """Write accepted records to ``root/sightings`` and rejects (with reason) to ``root/rejects``.
 
-    Both tables are replaced, so a rerun over the same input leaves the same tables.
+    The lines are scanned once: the split records are kept (memory, spilling to disk) while
+    both tables are written; a lost executor only recomputes its own part. Both tables are
+    replaced, so a rerun over the same input leaves the same tables.
     """
-    feed.decode_feed(lines).write.mode("overwrite").parquet(f"{root}/{SIGHTINGS_TABLE}")
-    feed.feed_rejects(lines).write.mode("overwrite").parquet(f"{root}/{REJECTS_TABLE}")
+    parsed = feed.parse_records(feed.feed_records(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        feed.accepted_rows(parsed).write.mode("overwrite").parquet(f"{root}/{SIGHTINGS_TABLE}")
+        feed.rejected_rows(parsed).write.mode("overwrite").parquet(f"{root}/{REJECTS_TABLE}")
+    finally:
+        parsed.unpersist()
 
 
 def _landed_keys(spark: SparkSession, path: str) -> DataFrame | None:

@@ -56,7 +56,12 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def decode_feed(lines: DataFrame) -> DataFrame:
     """Typed sightings from feed lines; unreadable records are left out (see ``feed_rejects``)."""
-    parsed = parse_records(feed_records(lines)).where(F.col("reason").isNull())
+    return accepted_rows(parse_records(feed_records(lines)))
+
+
+def accepted_rows(parsed: DataFrame) -> DataFrame:
+    """The readable records of ``parse_records`` output, as typed sightings."""
+    parsed = parsed.where(F.col("reason").isNull())
     pushed = F.col("pushed_text")
     return parsed.select(
         "line_seq", "record_no", "received_at",
@@ -70,8 +75,13 @@ def decode_feed(lines: DataFrame) -> DataFrame:
 
 def feed_rejects(lines: DataFrame) -> DataFrame:
     """Records that cannot be read, with the reason and the record text."""
-    parsed = parse_records(feed_records(lines)).where(F.col("reason").isNotNull())
-    return parsed.select("line_seq", "record_no", "reason", "record")
+    return rejected_rows(parse_records(feed_records(lines)))
+
+
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """The unreadable records of ``parse_records`` output, with their reason."""
+    return (parsed.where(F.col("reason").isNotNull())
+            .select("line_seq", "record_no", "reason", "record"))
 
 
 def encode_feed(sightings: DataFrame) -> DataFrame:
