@@ -56,15 +56,15 @@ def host_verdicts(failures: DataFrame, most: float = 0.5) -> DataFrame:
 
     ``failures`` has host, n and failed (counts). The beta prior is fitted to the rates of all
     hosts by their mean and variance, so a host with few documents is judged by what is usual
-    and needs much evidence to be dropped. With no variance between hosts the prior alone
-    counts as 1000 documents.
+    and needs much evidence to be dropped. The prior counts as 10 to 1000 documents, the more
+    the less hosts differ.
     """
     rate = F.col("failed") / F.col("n")
     prior = failures.agg((F.sum("failed") / F.sum("n")).alias("mean"),
                          F.var_samp(rate).alias("spread"))
     strength = F.least(F.greatest(F.coalesce(
         F.try_divide(F.col("mean") * (1 - F.col("mean")), F.col("spread")) - 1, F.lit(1000.0)),
-        F.lit(1.0)), F.lit(1000.0))
+        F.lit(10.0)), F.lit(1000.0))
     prior = prior.select("mean", strength.alias("strength"))  # one row
     shrunk = (F.col("failed") + F.col("mean") * F.col("strength")) / (F.col("n")
                                                                       + F.col("strength"))
