@@ -93,18 +93,21 @@ def average_stars_by_batch(star_rows: DataFrame) -> DataFrame:
                          (total / repos).cast("double").alias("average_star"))
 
 
-def zero_filled_push_counts(pairs: DataFrame, languages: list[str]) -> DataFrame:
-    """Distinct repositories for every batch in range and every given language, 0 where none."""
-    spark = pairs.sparkSession
+def zero_filled_push_counts(pairs: DataFrame, languages: DataFrame) -> DataFrame:
+    """Distinct repositories for every batch in range and every language given, 0 where none.
+
+    ``languages`` has one column, language.
+    """
     bounds = batch_bounds(pairs)
-    if bounds is None or not languages:
-        return spark.createDataFrame([], "batch_id bigint, language string, push_count bigint")
-    counts = (pairs.where(F.col("language").isin(languages))
+    if bounds is None:
+        return pairs.sparkSession.createDataFrame(
+            [], "batch_id bigint, language string, push_count bigint")
+    languages = languages.distinct()
+    counts = (pairs.join(languages, "language", "left_semi")
               .select("batch_id", *REPO_KEY).distinct()
               .groupBy("batch_id", "language").agg(F.count(F.lit(1)).alias("push_count")))
-    langs = spark.createDataFrame([(name,) for name in languages], "language string")
     batch_range = F.sequence(F.lit(bounds[0]).cast("long"), F.lit(bounds[1]).cast("long"))
-    grid = langs.select("language", F.explode(batch_range).alias("batch_id"))
+    grid = languages.select("language", F.explode(batch_range).alias("batch_id"))
     return (grid.join(counts, ["batch_id", "language"], "left")
             .select("batch_id", "language",
                     F.coalesce("push_count", F.lit(0)).cast("long").alias("push_count")))

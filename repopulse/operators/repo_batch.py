@@ -23,9 +23,13 @@ def pick_description(n_desc: F.Column, latest: F.Column) -> F.Column:
 
 
 def repo_batch(sightings: DataFrame) -> DataFrame:
-    """(batch_id, language, repository, n, star_n, star_sum, n_desc, last_desc)."""
+    """(batch_id, language, repository, n, star_n, star_sum, n_desc, last_desc).
+
+    Rows are dealt out by the key first, so copies are removed and groups added up in place.
+    """
     desc = usable_description("description")
-    grouped = dedup_sightings(sightings).groupBy(*BATCH_KEY).agg(
+    rows = sightings.select("seq", *BATCH_KEY, "stars", "description").repartition(*BATCH_KEY)
+    grouped = dedup_sightings(rows).groupBy(*BATCH_KEY).agg(
         F.count(F.lit(1)).alias("n"),
         F.count("stars").alias("star_n"),
         F.sum("stars").alias("star_sum"),

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from repopulse.config import BATCH_SECONDS
 from repopulse.functions.text import has_description
 
-# Above this many tracked languages the filter becomes a join instead of an IN list.
-_MAX_INLINE_LANGUAGES = 1000
-
 
 def dedup_sightings(sightings: DataFrame) -> DataFrame:
     """One row per ``seq``: re-delivered copies share their ``seq`` and every value.
@@ -37,29 +34,14 @@ def with_description(sightings: DataFrame) -> DataFrame:
     return dedup_sightings(usable)
 
 
-def tracked_language_names(tracked_languages: DataFrame) -> list[str] | None:
-    """The tracked language texts, or None when there are too many to inline."""
-    rows = (tracked_languages.where(F.col("tracked")).select("language").distinct()
-            .limit(_MAX_INLINE_LANGUAGES + 1).collect())
-    if len(rows) > _MAX_INLINE_LANGUAGES:
-        return None
-    return [r["language"] for r in rows]
-
-
 def select_languages(sightings: DataFrame, tracked_languages: DataFrame) -> DataFrame:
     """Sightings whose language is exactly a tracked language (case and spaces matter).
 
-    The tracked list is a small dimension; it is inlined as an IN filter so Parquet
-    row groups of other languages are skipped. An oversized list falls back to a
-    semi join, where the planner picks the strategy from the measured sizes.
+    A semi join; the planner broadcasts the tracked list when it is small.
     """
-    names = tracked_language_names(tracked_languages)
-    if names is None:
-        keys = tracked_languages.where(F.col("tracked")).select("language")
-        kept = sightings.join(keys, "language", "left_semi").select(sightings.columns)
-    else:
-        kept = sightings.where(F.col("language").isin(names))
-    return dedup_sightings(kept)
+    keys = tracked_languages.where(F.col("tracked")).select("language")
+    return dedup_sightings(sightings.join(keys, "language", "left_semi")
+                           .select(sightings.columns))
 
 
 def assign_batches(sightings: DataFrame, seconds: int = BATCH_SECONDS) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Mergeable frequency sketches for approximate top words."""
+"""Approximate top words."""
 
 from __future__ import annotations
 
@@ -6,55 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.config import TOP_WORDS
+from repopulse.functions.text import split_words
 from repopulse.operators.ranking import top_per_group
-from repopulse.session import ship_code
 
-_SUMMARY_SCHEMA = "language string, word string, c long"
+#: Words that a language's sketch follows; an estimate is off by under 0.05 % of all words.
+TRACKED_WORDS = 10_000
 
 
-def _misra_gries(counters: int):
-    """Per partition and language, keep at most ``counters`` (word, count) pairs.
-
-    Counts are exact within the partition; when more words remain, the (counters+1)-th
-    largest count is subtracted from all and non-positive ones dropped. Every word loses
-    at most n_p / (counters + 1) of the partition's n_p pieces, so after summing the
-    summaries of all partitions the error stays below N / (counters + 1).
-    """
-    def summarise(batches):
-        import pandas as pd
-
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        texts = pd.concat(frames, ignore_index=True)
-        # Split at single spaces keeping empty pieces, as the dashboard counts words.
-        pieces = texts.assign(word=texts["description"].str.split(" ")).explode("word")
-        counts = (pieces.groupby(["language", "word"], sort=False).size()
-                  .rename("c").reset_index())
-        for _, group in counts.groupby("language", sort=False):
-            if len(group) > counters:
-                top = group.nlargest(counters + 1, "c", keep="all")
-                cut = top["c"].iloc[counters]
-                group = top[top["c"] > cut].assign(c=lambda d: d["c"] - cut)
-            yield group[["language", "word", "c"]]
-
-    return summarise
-
-
-def approx_top_words(picks: DataFrame, k: int = TOP_WORDS,
-                     relative_error: float = 0.0005) -> DataFrame:
+def approx_top_words(picks: DataFrame, k: int = TOP_WORDS) -> DataFrame:
     """Estimated top ``k`` words per language from the dashboard's picked descriptions.
 
-    ``picks`` has (language, description) rows. Each word's estimate is below its true count
-    by less than ``relative_error`` times the language's total pieces; only the sketches,
-    not the vocabulary, cross the shuffle. Descriptions, not word pieces, are handed to
-    Python, which keeps the transfer to the picks.
+    ``picks`` has (language, description) rows. Only the sketches, not the vocabulary, cross
+    the shuffle.
     """
-    ship_code(picks.sparkSession)
-    counters = int(1 / relative_error)
-    texts = picks.where(F.col("description").isNotNull()).select("language", "description")
-    summaries = texts.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("language", "word").agg(F.sum("c").cast("double")
-                                                       .alias("est_count"))
-    return top_per_group(merged, ["language"], [F.desc("est_count"), F.asc("word")], k).select(
+    words = picks.select("language", F.explode(split_words("description")).alias("word"))
+    top = words.groupBy("language").agg(
+        F.expr(f"approx_top_k(word, {k}, {TRACKED_WORDS})").alias("top"))
+    found = top.select("language", F.explode("top").alias("w")).select(
+        "language", F.col("w.item").alias("word"), F.col("w.count").cast("double")
+        .alias("est_count"))
+    return top_per_group(found, ["language"], [F.desc("est_count"), F.asc("word")], k).select(
         "language", "rank", "word", "est_count")

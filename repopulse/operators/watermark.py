@@ -8,8 +8,6 @@ window is bounded by the number of batches, not by the rows.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,18 +17,19 @@ PAIR_KEY = ["language", "repository", "minute_start"]
 
 
 def kept_push_pairs(rows: DataFrame, delay_minutes: int = 10,
-                    prior_max: dt.datetime | None = None) -> DataFrame:
+                    earlier_batches: DataFrame | None = None) -> DataFrame:
     """Distinct (language, repository, minute_start) of rows not behind the watermark.
 
-    ``prior_max`` is the greatest ``pushed_at`` seen before these rows (a stream's earlier
-    micro-batches), or None at the start.
+    ``earlier_batches`` (batch_id, batch_max) has the greatest ``pushed_at`` of the rows seen
+    before these, by batch; a batch may be among them in part.
     """
     pushed = rows.where(F.col("pushed_at").isNotNull())
     per_batch = pushed.groupBy("batch_id").agg(F.max("pushed_at").alias("batch_max"))
+    if earlier_batches is not None:
+        per_batch = per_batch.unionByName(earlier_batches).groupBy("batch_id").agg(
+            F.max("batch_max").alias("batch_max"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
     seen = F.max("batch_max").over(earlier)
-    if prior_max is not None:
-        seen = F.greatest(seen, F.lit(prior_max).cast("timestamp"))
     marks = per_batch.select("batch_id", (seen - F.expr(f"INTERVAL {delay_minutes} MINUTES"))
                              .alias("watermark"))
     kept = pushed.join(marks, "batch_id").where(

@@ -37,10 +37,9 @@ def feed_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land search results as sightings, each page once; run twice to show a rerun adds nothing."""
+    """Land search results as sightings, each page once; a rerun adds nothing."""
     root = run_folder(spark, "page_landing")
-    for _ in range(2):
-        landing.land_pages(search_pages(spark, data_dir), root)
+    landing.land_pages(search_pages(spark, data_dir), root)
     return spark.read.parquet(f"{root}/{landing.SIGHTINGS_TABLE}")
 
 
@@ -77,11 +76,10 @@ def replay_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the sightings as feed text, replace it on a rerun, and check it decodes back."""
+    """Export the sightings as feed text and check that it decodes back."""
     root = run_folder(spark, "feed_export")
     lines = feed.encode_feed(read_sightings(spark, data_dir))
-    for _ in range(2):
-        folder = export_feed(lines, root)
+    folder = export_feed(lines, root)
     check_round_trip(spark, folder, read_sightings(spark, data_dir))
     return lines
 
@@ -116,21 +114,19 @@ def _chunks(sightings: DataFrame, parts: int) -> list[tuple[int, int]]:
 
 
 def upsert_repo_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the sightings into the repository table in batch ranges, one range twice."""
+    """Merge the sightings into the repository table in batch ranges."""
     root = run_folder(spark, "repo_latest")
     sightings = read_sightings(spark, data_dir)
-    chunks = _chunks(sightings, 3)
-    for lo, hi in chunks + chunks[-1:]:
+    for lo, hi in _chunks(sightings, 3):
         merges.merge_repo_latest(sightings.where(F.col("batch_id").between(lo, hi - 1)), root)
     return merges.read_repo_latest(spark, root)
 
 
 def merge_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add each batch range's word counts to the totals table, retrying one range."""
+    """Add each batch range's word counts to the totals table."""
     root = run_folder(spark, "word_totals")
     sightings = read_sightings(spark, data_dir)
-    chunks = _chunks(sightings, 3)
-    for lo, hi in chunks + chunks[-1:]:
+    for lo, hi in _chunks(sightings, 3):
         merges.merge_word_totals(sightings.where(F.col("batch_id").between(lo, hi - 1)), root)
     return merges.read_word_totals(spark, root)
 

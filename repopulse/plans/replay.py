@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import cumulative
 from repopulse.operators.repo_batch import repo_batch as repo_batch_op
-from repopulse.operators.sightings import dedup_sightings, tracked_language_names
+from repopulse.operators.sightings import dedup_sightings
 from repopulse.sources.tables import sightings as read_sightings
 from repopulse.sources.tables import tracked_languages
 
@@ -59,9 +59,9 @@ SELECT batch_id, language, avg(mean) AS average_star FROM grid GROUP BY ALL
 
 def zero_filled_push_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct repositories for every batch in range and every given language, 0 where none."""
-    languages = tracked_language_names(tracked_languages(spark, data_dir)) or []
+    languages = tracked_languages(spark, data_dir).where("tracked").select("language")
     pairs = read_sightings(spark, data_dir).select("batch_id", "language", "repository")
-    return cumulative.zero_filled_push_counts(pairs, sorted(languages))
+    return cumulative.zero_filled_push_counts(pairs, languages)
 
 
 ZERO_FILLED_PUSH_COUNTS_SQL = """

@@ -7,22 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 from repopulse.schemas import FEED_LINES, SEARCH_PAGES, SIGHTINGS
 
 
+def _landed(spark: SparkSession, schema, folder: str, glob: str, max_files: int) -> DataFrame:
+    """Files of ``folder`` that match ``glob``, or those inside it if it names a table folder."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{glob}")
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if "*" not in glob and store.exists(path) and store.getFileStatus(path).isDirectory():
+        return reader.parquet(f"{folder}/{glob}")
+    return reader.option("pathGlobFilter", glob).parquet(folder)
+
+
 def sightings_stream(spark: SparkSession, folder: str, glob: str = "repo_sightings*.parquet",
                      max_files: int = 1) -> DataFrame:
     """Sightings files arriving in ``folder``, at most ``max_files`` per micro-batch."""
-    return (spark.readStream.schema(SIGHTINGS).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
+    return _landed(spark, SIGHTINGS, folder, glob, max_files)
 
 
 def feed_stream(spark: SparkSession, folder: str, glob: str = "feed_lines*.parquet",
                 max_files: int = 1) -> DataFrame:
     """Received feed lines landed as Parquet files in ``folder``."""
-    return (spark.readStream.schema(FEED_LINES).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
+    return _landed(spark, FEED_LINES, folder, glob, max_files)
 
 
 def pages_stream(spark: SparkSession, folder: str, glob: str = "search_pages*.parquet",
                  max_files: int = 1) -> DataFrame:
     """Landed search responses arriving in ``folder``."""
-    return (spark.readStream.schema(SEARCH_PAGES).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
+    return _landed(spark, SEARCH_PAGES, folder, glob, max_files)

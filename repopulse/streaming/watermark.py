@@ -4,26 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from repopulse.operators.watermark import count_push_pairs, kept_push_pairs
 from repopulse.streaming.changelog import read_appended, run_until_caught_up, write_epoch
 
 
-def _prior_max(spark: SparkSession, marks: str, epoch_id: int):
-    try:
-        row = (spark.read.parquet(marks).where(F.col("epoch") < epoch_id)
-               .agg(F.max("batch_max")).first())
-    except AnalysisException:
+def _earlier_batches(spark: SparkSession, marks: str, epoch_id: int) -> DataFrame | None:
+    """Greatest push time by batch in earlier epochs; none before the first one."""
+    if not epoch_id:
         return None
-    return row[0] if row else None
+    return (spark.read.parquet(marks).where(F.col("epoch") < epoch_id)
+            .select("batch_id", "batch_max"))
 
 
 def stream_push_counts(stream: DataFrame, root: str, delay_minutes: int = 10) -> None:
     """Keep the (language, repository, minute) pairs that pass the watermark, per epoch.
 
-    The state is the greatest ``pushed_at`` seen (one row per epoch under ``root/marks``)
-    and the kept pairs (``root/pairs``); both are keyed by epoch, so a retried epoch
+    The state is the greatest ``pushed_at`` of each batch (``root/marks``), so that a batch may
+    come in several files, and the kept pairs (``root/pairs``); both are keyed by epoch, so a retried epoch
     rewrites exactly its own rows. Batches must arrive in increasing ``batch_id`` order.
     """
     marks, pairs = f"{root}/marks", f"{root}/pairs"
@@ -32,9 +30,10 @@ def stream_push_counts(stream: DataFrame, root: str, delay_minutes: int = 10) ->
         spark = batch.sparkSession
         rows = batch.dropDuplicates(["seq"]).select("batch_id", "language", "repository",
                                                     "pushed_at")
-        prior = _prior_max(spark, marks, epoch_id)
-        write_epoch(kept_push_pairs(rows, delay_minutes, prior), epoch_id, pairs)
-        write_epoch(rows.agg(F.max("pushed_at").alias("batch_max")), epoch_id, marks)
+        earlier = _earlier_batches(spark, marks, epoch_id)
+        write_epoch(kept_push_pairs(rows, delay_minutes, earlier), epoch_id, pairs)
+        write_epoch(rows.groupBy("batch_id").agg(F.max("pushed_at").alias("batch_max")),
+                    epoch_id, marks)
 
     run_until_caught_up(stream, sink, f"{root}/checkpoint", output_mode="append")
 

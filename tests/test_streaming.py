@@ -81,10 +81,10 @@ def test_running_counts_compact_while_running(spark, sf001, workdir):
 def test_split_batches_keep_one_pick(spark, sf001, workdir):
     src = os.path.join(sf001, "repo_sightings.parquet")
     landing = os.path.join(workdir, "in")
-    # Even and odd seq in different files: every batch arrives in two micro-batches.
+    # Every other seq in another file: every batch arrives in two micro-batches.
     split_table(src, landing, "repo_sightings",
-                [lambda t: pc.equal(pc.bit_wise_and(t["seq"], 1), 0),
-                 lambda t: pc.equal(pc.bit_wise_and(t["seq"], 1), 1)])
+                [lambda t: pc.equal(pc.bit_wise_and(t["seq"], 2), 0),
+                 lambda t: pc.equal(pc.bit_wise_and(t["seq"], 2), 2)])
     picks_root = os.path.join(workdir, "picks")
     running.run_state(running.running_picks(sightings_stream(spark, landing)), picks_root)
     picks = running.read_state(spark, picks_root, running.PICK_KEY,
