@@ -16,6 +16,8 @@ from repopulse.session import ship_code
 
 #: Shingles compared in one task; larger groups are dealt to several tasks.
 SHINGLES_AT_ONCE = 1_000_000
+#: Cells in which shingles are counted together, to put the frequent ones last.
+CELLS = 1 << 18
 #: Documents with candidates whose ids are broadcast at most, 24 bytes each.
 BROADCAST_ROWS = 2_000_000
 
@@ -121,6 +123,55 @@ def _set_ids(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
     return np.where(np.diff(at) > 0, mix(ids) | np.uint64(1), 0).view(np.int64)
 
 
+def _with_tasks(members: DataFrame) -> DataFrame:
+    """``members`` of groups with the number of parts that each group is checked in."""
+    tasks = members.groupBy("root").agg(
+        F.ceil(F.sum("n") / SHINGLES_AT_ONCE).cast("int").alias("tasks"))
+    return stored(members.join(tasks, "root"), "similarity")
+
+
+def _rare_ties(sets: DataFrame, percent: int) -> DataFrame:
+    """Ties (a, b) between sets of a large group that share a rare shingle.
+
+    One more token order, by rarity: shingles are counted in CELLS cells over all these sets,
+    and the least counted come first. Similar sets share one of their first shingles, while
+    passages that many texts have in common come last and tie nothing.
+    """
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column("shingles").flatten().to_numpy() & (CELLS - 1),
+                                  minlength=CELLS)
+        cells = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])],
+                                         ["cell", "n"])
+
+    counted = (sets.select("shingles").mapInArrow(tally, "cell bigint, n bigint")
+               .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(CELLS, np.int64)
+    counts[counted["cell"].to_numpy()] = counted["n"].to_numpy()
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            tokens = batch.column("shingles").flatten().to_numpy()
+            sizes = np.diff(batch.column("shingles").offsets.to_numpy())
+            of = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((tokens, counts[tokens & (CELLS - 1)], of))
+            place = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            keep = place <= (sizes * (100 - percent) // 100)[of]
+            whose = pa.array(of[keep])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("root").take(whose), pa.array(tokens[order][keep]),
+                batch.column("set_id").take(whose)], ["root", "token", "set_id"])
+
+    same = Window.partitionBy("root", "token")
+    return (sets.mapInArrow(first, "root bigint, token bigint, set_id bigint")
+            .select(F.col("set_id").alias("a"), F.min("set_id").over(same).alias("b"))
+            .where("a != b"))
+
+
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents linked by word ``shingle``-grams of Jaccard similarity >= percent / 100.
@@ -174,10 +225,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     members = (indexed.where("set_id != 0").groupBy("set_id")
                .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
                .join(candidates, F.col("set_id") == F.col("node")).drop("node"))
-    tasks = members.groupBy("root").agg(
-        F.ceil(F.sum("n") / SHINGLES_AT_ONCE).cast("int").alias("tasks"))
-    members = stored(members.join(tasks, "root"), "similarity")
-    few = members.count() <= BROADCAST_ROWS
+    members = _with_tasks(members)
 
     def read_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_groups(batches, 0):
@@ -196,10 +244,20 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
         hashes = shingles.values.to_numpy().view(np.uint64)
         return pa.table({"a": ids, "b": linked_sets(ids, hashes, at, percent)})
 
-    texts = (rows.join(F.broadcast(members) if few else members, "id")
-             .select("text", "root", "tasks", "set_id")
-             .mapInArrow(read_again,
-                         "root bigint, tasks int, set_id bigint, shingles array<bigint>"))
+    def shingles_of(chosen: DataFrame) -> DataFrame:
+        few = chosen.count() <= BROADCAST_ROWS
+        return (rows.join(F.broadcast(chosen) if few else chosen, "id")
+                .select("text", "root", "tasks", "set_id")
+                .mapInArrow(read_again,
+                            "root bigint, tasks int, set_id bigint, shingles array<bigint>"))
+
+    large = members.where("tasks > 1")
+    if not large.isEmpty():
+        parted = connected_components(_rare_ties(shingles_of(large), percent))
+        members = _with_tasks(members.where("tasks = 1").drop("tasks").unionByName(
+            large.drop("tasks", "root").join(parted, F.col("set_id") == F.col("node"))
+            .drop("node")))
+    texts = shingles_of(members)
     # A group over the size of a task is cut in parts, and every two parts meet in a task.
     part = F.pmod(F.xxhash64("set_id"), F.col("tasks")).cast("int")
     dealt = (texts.withColumn("part", part)
