@@ -196,6 +196,13 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
         return hashes, at, _set_ids(hashes, at)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_groups(batches, 1):
+            _, at, ids = sets_of(batch)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.diff(at)), pa.array(ids)],
+                ["id", "n_shingles", "set_id"])
+
+    def all_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # copies within a task give their keys once
         for batch in text_groups(batches, 1):
             hashes, at, ids = sets_of(batch)
@@ -205,19 +212,14 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
             seen.update(ids[new].tolist())
             keys, whose = prefix_keys(hashes[np.repeat(new, np.diff(at))],
                                       np.append(0, np.cumsum(np.diff(at)[new])), percent)
-            by_set = np.argsort(whose, kind="stable")
-            counts = np.zeros(len(ids), np.int64)
-            counts[new] = np.bincount(whose, minlength=new.sum())
-            offsets = np.append(0, np.cumsum(counts)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(np.diff(at)), pa.array(ids),
-                pa.ListArray.from_arrays(offsets, keys[by_set].view(np.int64)),
-            ], ["id", "n_shingles", "set_id", "keys"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[new][whose]), pa.array(keys.view(np.int64))], ["set_id", "key"])
 
-    indexed = stored(rows.mapInArrow(
-        index, "id bigint, n_shingles bigint, set_id bigint, keys array<bigint>"), "similarity")
+    # The keys are many times larger than this table, so they go straight to their shuffle.
+    indexed = stored(rows.mapInArrow(index, "id bigint, n_shingles bigint, set_id bigint"),
+                     "similarity")
     same_key = Window.partitionBy("key")
-    ties = (indexed.select("set_id", F.explode("keys").alias("key"))
+    ties = (rows.mapInArrow(all_keys, "set_id bigint, key bigint")
             .select(F.col("set_id").alias("a"), F.min("set_id").over(same_key).alias("b"))
             .where("a != b"))
     candidates = connected_components(ties)
@@ -272,6 +274,6 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
               .select("set_id", "first", F.coalesce("root", "set_id").alias("root")))
     least = firsts.groupBy("root").agg(F.min("first").alias("component_id"))
     named = firsts.join(least, "root").select("set_id", "component_id")
-    return (indexed.drop("keys").join(named, "set_id", "left")
+    return (indexed.join(named, "set_id", "left")
             .select(F.col("id").alias(id_col), "n_shingles",
                     F.coalesce("component_id", "id").alias("component_id"), "set_id"))
