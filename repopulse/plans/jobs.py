@@ -118,7 +118,8 @@ def upsert_repo_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "repo_latest")
     sightings = read_sightings(spark, data_dir)
     for lo, hi in _chunks(sightings, 3):
-        merges.merge_repo_latest(sightings.where(F.col("batch_id").between(lo, hi - 1)), root)
+        merges.merge_repo_latest(sightings.where(F.col("batch_id").between(lo, hi - 1)), sightings,
+                                 root)
     return merges.read_repo_latest(spark, root)
 
 
@@ -127,7 +128,8 @@ def merge_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "word_totals")
     sightings = read_sightings(spark, data_dir)
     for lo, hi in _chunks(sightings, 3):
-        merges.merge_word_totals(sightings.where(F.col("batch_id").between(lo, hi - 1)), root)
+        merges.merge_word_totals(sightings.where(F.col("batch_id").between(lo, hi - 1)), sightings,
+                                 root)
     return merges.read_word_totals(spark, root)
 
 

@@ -60,11 +60,7 @@ FROM (SELECT DISTINCT * FROM repo_sightings) GROUP BY ALL
 
 def running_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word totals over the stream: the per (batch, repository) picks are Spark state (JVM,
-    one entry per group), and the totals are summed from them when read.
-
-    ``running.run_word_totals`` keeps the totals themselves up to date every micro-batch
-    instead, at the price of a Python call per changed group.
-    """
+    one entry per group), and the totals are summed from them when read."""
     root = run_folder(spark, "running_words")
     running.run_state(running.running_picks(sightings_stream(spark, data_dir, SIGHTINGS_FILE)),
                       root, _cores(spark))
@@ -136,11 +132,9 @@ FROM p JOIN w USING (batch_id) WHERE wm IS NULL OR pushed_at >= wm GROUP BY ALL
 
 
 def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live dashboard job over the feed (twice, resuming) and return its last results."""
+    """Run the live dashboard job over the stored feed and return its last batch's results."""
     root = run_folder(spark, "live_dashboard")
-    for _ in range(2):
-        live.live_dashboard(feed_stream(spark, data_dir, FEED_FILE), root, trigger=None,
-                            partitions=_cores(spark))
+    live.live_dashboard(feed_stream(spark, data_dir, FEED_FILE), root, trigger=None)
     return live.latest_results(spark, root)
 
 

@@ -1,22 +1,22 @@
 """Batch-by-batch merges into keyed tables that stay correct when a batch is merged again.
 
-Both tables are kept as numbered versions (see ``versions``). A merge reads the latest
-committed version, combines it with the new batches and commits the next version.
+Each table is kept as what every batch contributes. A merge appends the batches that it
+touches and commits them as a new version (see ``versions``); a batch's newest version holds,
+and readers add the batches up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from repopulse.functions.text import split_words, usable_description
-from repopulse.operators.repo_batch import batch_descriptions
+from repopulse.functions.text import usable_description
+from repopulse.operators.repo_batch import BATCH_KEY, batch_descriptions
 from repopulse.operators.sightings import dedup_sightings
-from repopulse.sinks.versions import commit, latest_version, version_path
+from repopulse.operators.words import words_of_picks
+from repopulse.sinks.versions import commit, latest_version
 
 REPO_KEY = ("language", "repository")
-_BATCHES_PER_DAY = 1440
 
 REPO_STATE_SCHEMA = ("language string, repository string, first_seen timestamp, "
                      "last_seen timestamp, sightings bigint, stars_seq bigint, stars bigint, "
@@ -26,17 +26,16 @@ REPO_LATEST_COLUMNS = ("language", "repository", "first_seen", "last_seen", "sig
 
 
 def _repo_summary(sightings: DataFrame) -> DataFrame:
-    """Per repository: the state columns summarising these sightings."""
+    """Per batch and repository: the state columns summarising these sightings."""
     desc = usable_description("description")
     rated = F.when(F.col("stars").isNotNull(), F.col("seq"))
     described = F.when(desc.isNotNull(), F.col("seq"))
-    grouped = dedup_sightings(sightings).groupBy(*REPO_KEY).agg(
+    return dedup_sightings(sightings).groupBy(*BATCH_KEY).agg(
         F.min("ingest_ts").alias("first_seen"), F.max("ingest_ts").alias("last_seen"),
         F.count(F.lit(1)).alias("sightings"),
         F.max(rated).alias("stars_seq"), F.max_by("stars", rated).alias("stars"),
         F.max(described).alias("desc_seq"), F.max_by(desc, described).alias("description"),
         F.max("pushed_at").alias("pushed_at"))
-    return grouped
 
 
 def _combine(states: DataFrame) -> DataFrame:
@@ -50,106 +49,65 @@ def _combine(states: DataFrame) -> DataFrame:
         F.max("pushed_at").alias("pushed_at"))
 
 
-def merge_repo_latest(sightings: DataFrame, root: str) -> int:
-    """Merge sightings of whole batches into the repository table under ``root``.
-
-    Batches already merged are skipped, so merging a batch twice changes nothing, and since
-    the merge is a min/max/sum/latest-by-seq aggregate, any grouping or order of batches
-    gives the same table. Returns the version now current.
-    """
-    spark = sightings.sparkSession
-    current = latest_version(spark, root)
-    incoming = sightings
-    merged_batches = None
-    if current:
-        merged_batches = spark.read.parquet(version_path(root, current, "batches"))
-        incoming = incoming.join(merged_batches, "batch_id", "left_anti")
-    new_batches = incoming.select("batch_id").distinct()
-    if new_batches.isEmpty():
-        return current
-    states = _repo_summary(incoming)
-    if current:
-        states = spark.read.schema(REPO_STATE_SCHEMA).parquet(
-            version_path(root, current, "state")).unionByName(states)
-        new_batches = merged_batches.unionByName(new_batches).distinct()
-    target = current + 1
-    _combine(states).write.mode("overwrite").parquet(version_path(root, target, "state"))
-    new_batches.write.mode("overwrite").parquet(version_path(root, target, "batches"))
+def _replace_batches(rows: DataFrame, batches: DataFrame, root: str) -> int:
+    """Commit ``rows`` as all that these batches contribute; returns the version now current."""
+    spark = rows.sparkSession
+    target = latest_version(spark, root) + 1
+    rows.write.mode("overwrite").parquet(f"{root}/contributions/v={target}")
+    batches.write.mode("overwrite").parquet(f"{root}/batches/v={target}")
     commit(spark, root, target)
     return target
 
 
-def read_repo_latest(spark: SparkSession, root: str) -> DataFrame:
-    """The repository table as of the latest merge."""
+def _contributions(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest committed contribution of every batch, or None before the first merge."""
     current = latest_version(spark, root)
     if not current:
-        return spark.createDataFrame([], REPO_STATE_SCHEMA).select(*REPO_LATEST_COLUMNS)
-    return (spark.read.schema(REPO_STATE_SCHEMA).parquet(version_path(root, current, "state"))
-            .select(*REPO_LATEST_COLUMNS))
+        return None
+    committed = F.col("v") <= current
+    newest = (spark.read.parquet(f"{root}/batches").where(committed)
+              .groupBy("batch_id").agg(F.max("v").alias("v")))
+    return (spark.read.parquet(f"{root}/contributions").where(committed)
+            .join(newest, ["batch_id", "v"], "left_semi"))
 
 
-def batch_word_pieces(sightings: DataFrame) -> DataFrame:
-    """(batch_id, language, word, pieces): each batch's contribution to the word totals."""
-    picks = batch_descriptions(sightings)
-    return (picks.select("batch_id", "language", F.explode(split_words("description")).alias("word"))
-            .groupBy("batch_id", "language", "word").agg(F.count(F.lit(1)).alias("pieces")))
+def _touched(arrived: DataFrame, landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batches that ``arrived`` belongs to, and all that has landed of them."""
+    batches = arrived.select("batch_id").distinct()
+    return batches, landed.join(batches, "batch_id", "left_semi")
 
 
-def _recorded_contributions(spark: SparkSession, root: str, current: int,
-                            batches: DataFrame, days: list[int]) -> DataFrame | None:
-    """Latest committed contribution of each given batch, or None before the first merge."""
-    if not current:
-        return None
-    try:
-        recorded = (spark.read.parquet(f"{root}/contrib")
-                    .where((F.col("v") <= current) & F.col("day").isin(days)))
-    except AnalysisException:
-        return None
-    recorded = recorded.join(batches, "batch_id", "left_semi")
-    newest = F.max("v").over(Window.partitionBy("batch_id"))
-    return recorded.withColumn("_newest", newest).where(F.col("v") == F.col("_newest"))
+def merge_repo_latest(arrived: DataFrame, landed: DataFrame, root: str) -> int:
+    """Merge newly arrived sightings into the repository table under ``root``.
+
+    ``landed`` holds all sightings so far, the arrived ones included. Each batch that got new
+    sightings is summed up again in full and replaces what it contributed before, so a batch
+    may come in parts, in any order and more than once. Only those batches are written.
+    Returns the version now current.
+    """
+    batches, rows = _touched(arrived, landed)
+    return _replace_batches(_repo_summary(rows), batches, root)
 
 
-def merge_word_totals(sightings: DataFrame, root: str) -> int:
-    """Add the word counts of whole batches to the totals table under ``root``.
+def read_repo_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The repository table as of the latest merge."""
+    found = _contributions(spark, root)
+    if found is None:
+        return spark.createDataFrame([], REPO_STATE_SCHEMA).select(*REPO_LATEST_COLUMNS)
+    return _combine(found).select(*REPO_LATEST_COLUMNS)
 
-    Each batch's contribution is recorded with the version that merged it; merging a batch
-    again first takes its recorded contribution back out, so a retried batch replaces its
-    own contribution instead of counting twice. Returns the version now current.
-    """
-    spark = sightings.sparkSession
-    current = latest_version(spark, root)
-    target = current + 1
-    pieces = batch_word_pieces(sightings)
-    batches = sightings.select("batch_id").distinct()
-    days = sorted({int(r[0]) for r in
-                   batches.select(F.floor(F.col("batch_id") / _BATCHES_PER_DAY)).distinct().collect()})
-    # One marker row per merged batch records that it now contributes exactly these pieces.
-    markers = batches.select("batch_id", F.lit(None).cast("string").alias("language"),
-                             F.lit(None).cast("string").alias("word"),
-                             F.lit(0).cast("long").alias("pieces"))
-    contributions = pieces.unionByName(markers).withColumn(
-        "day", F.floor(F.col("batch_id") / _BATCHES_PER_DAY).cast("long"))
-    contrib_path = f"{root}/contrib/v={target}"
-    contributions.write.mode("overwrite").partitionBy("day").parquet(contrib_path)
-    new = spark.read.parquet(contrib_path).select("language", "word", "pieces")
-    delta = new
-    old = _recorded_contributions(spark, root, current, batches, days)
-    if old is not None:
-        delta = delta.unionByName(old.select("language", "word", (-F.col("pieces")).alias("pieces")))
-    totals = delta.where(F.col("word").isNotNull()).select(
-        "language", "word", F.col("pieces").alias("word_count"))
-    if current:
-        totals = spark.read.parquet(version_path(root, current, "totals")).unionByName(totals)
-    (totals.groupBy("language", "word").agg(F.sum("word_count").alias("word_count"))
-     .where(F.col("word_count") > 0)
-     .write.mode("overwrite").parquet(version_path(root, target, "totals")))
-    commit(spark, root, target)
-    return target
+
+def merge_word_totals(arrived: DataFrame, landed: DataFrame, root: str) -> int:
+    """Add newly arrived sightings to the word totals under ``root``, as in ``merge_repo_latest``."""
+    batches, rows = _touched(arrived, landed)
+    pieces = (words_of_picks(batch_descriptions(rows)).groupBy("batch_id", "language", "word")
+              .agg(F.count(F.lit(1)).alias("pieces")))
+    return _replace_batches(pieces, batches, root)
 
 
 def read_word_totals(spark: SparkSession, root: str) -> DataFrame:
-    current = latest_version(spark, root)
-    if not current:
+    """(language, word, word_count) as of the latest merge."""
+    found = _contributions(spark, root)
+    if found is None:
         return spark.createDataFrame([], "language string, word string, word_count bigint")
-    return spark.read.parquet(version_path(root, current, "totals"))
+    return found.groupBy("language", "word").agg(F.sum("pieces").alias("word_count"))

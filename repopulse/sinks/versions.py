@@ -25,10 +25,6 @@ def latest_version(spark: SparkSession, root: str) -> int:
     return int(row[0]) if row and row[0] is not None else 0
 
 
-def version_path(root: str, version: int, part: str) -> str:
-    return f"{root}/v={version}/{part}"
-
-
 def commit(spark: SparkSession, root: str, version: int) -> None:
     spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").json(
         commits_path(root))

@@ -1,27 +1,23 @@
-"""The live dashboard job: stream feed lines, keep state, publish four results per batch."""
+"""The live dashboard job: stream feed lines and publish four results for every batch."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
 from repopulse.functions.time import batch_end, format_utc
+from repopulse.operators import cumulative
 from repopulse.operators.dashboard import payloads_of, result_rows
-from repopulse.session import prefer_rocksdb_state, ship_code, state_partitions
+from repopulse.operators.repo_batch import BATCH_KEY, pick_description
+from repopulse.operators.words import cumulative_word_counts
 from repopulse.sinks.console import PREVIEW_ROWS, preview
 from repopulse.sinks.delivery import Send, deliver
 from repopulse.sources import feed
-from repopulse.streaming import incremental
 from repopulse.streaming.changelog import write_epoch
 
-RESULTS_SCHEMA = "result string, language string, word string, value double"
-_EXACT = "decimal(38,18)"
-LANGUAGE_STATE = f"language string, repos bigint, rated bigint, mean_sum {_EXACT}"
-WORD_STATE = "language string, word string, word_count bigint"
-PUSH_STATE = "batch_id bigint, language string, push_count bigint"
+#: Words in one payload; a batch that changed more sends several numbered parts.
+PAYLOAD_WORDS = 10_000
 
 
 def as_sightings(decoded: DataFrame) -> DataFrame:
@@ -29,130 +25,122 @@ def as_sightings(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("seq", F.struct("line_seq", "record_no"))
 
 
-def repository_changes(lines: DataFrame) -> DataFrame:
-    """Streaming changes per repository: decode, combine map-side, fold into keyed state."""
-    ship_code(lines.sparkSession)
-    decoded = feed.decode_feed(lines).select(
-        "line_seq", "record_no", "batch_id", "language", "repository", "stars", "description")
-    combined = decoded.mapInPandas(incremental.combine_records, incremental.COMBINED_SCHEMA)
-    return combined.groupBy("language", "repository").applyInPandasWithState(
-        incremental.fold_repository, incremental.CHANGES_SCHEMA, incremental.STATE_SCHEMA,
-        "update", GroupStateTimeout.NoTimeout)
+def partial_batches(decoded: DataFrame) -> DataFrame:
+    """What these records add to each (batch, language, repository); see ``merged_batches``."""
+    described = F.when(F.col("description").isNotNull(), F.struct("line_seq", "record_no"))
+    return decoded.groupBy(*BATCH_KEY).agg(
+        F.count("stars").alias("star_n"), F.sum("stars").alias("star_sum"),
+        F.count("description").alias("n_desc"), F.max(described).alias("desc_seq"),
+        F.max_by("description", described).alias("latest_desc"))
 
 
-def _previous(spark: SparkSession, path: str, epoch_id: int, schema: str) -> DataFrame:
-    """The table written by the previous epoch (empty before the first)."""
-    try:
-        return spark.read.schema(schema).parquet(f"{path}/epoch={epoch_id - 1}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def merged_batches(partials: DataFrame) -> DataFrame:
+    """One row per (batch, language, repository), however many files its records came in."""
+    merged = partials.groupBy(*BATCH_KEY).agg(
+        F.sum("star_n").alias("star_n"), F.sum("star_sum").alias("star_sum"),
+        F.sum("n_desc").alias("n_desc"), F.max_by("latest_desc", "desc_seq").alias("latest_desc"))
+    return merged.select(*BATCH_KEY, "star_n", "star_sum", "n_desc", pick_description(
+        F.col("n_desc"), F.col("latest_desc")).alias("last_desc"))
 
 
-def fold_changes(changes: DataFrame, epoch_id: int, root: str) -> tuple[DataFrame, DataFrame,
-                                                                        DataFrame]:
-    """Add one epoch's changes to the language, word and current-batch tables.
+def results_since(batches: DataFrame, first_batch: int) -> dict[str, DataFrame]:
+    """The four results as of every batch with records from ``first_batch`` on.
 
-    Each table is written under its epoch and built from the previous epoch's, so a
-    retried epoch rebuilds the same tables. Returns the three new tables.
+    Each has a batch_id. ``wordCount`` lists the words that the batch added to, with their
+    totals so far; the other results are complete for each batch.
     """
-    spark = changes.sparkSession
-    state = f"{root}/state"
-    repo = changes.where(F.col("kind") == "repo").select(
-        "language", F.col("delta").alias("repos"), "rated",
-        (F.coalesce(F.col("new_mean").cast(_EXACT), F.lit(0).cast(_EXACT))
-         - F.coalesce(F.col("old_mean").cast(_EXACT), F.lit(0).cast(_EXACT))).alias("mean_sum"))
-    languages = (_previous(spark, f"{state}/languages", epoch_id, LANGUAGE_STATE).unionByName(repo)
-                 .groupBy("language").agg(F.sum("repos").alias("repos"),
-                                          F.sum("rated").alias("rated"),
-                                          F.sum("mean_sum").cast(_EXACT).alias("mean_sum")))
-    word_changes = changes.where(F.col("kind") == "word").select(
-        "language", "word", F.col("delta").alias("word_count"))
-    words = (_previous(spark, f"{state}/words", epoch_id, WORD_STATE).unionByName(word_changes)
-             .groupBy("language", "word").agg(F.sum("word_count").alias("word_count"))
-             .where(F.col("word_count") > 0))
-    present = changes.where(F.col("kind") == "batch").select(
-        "batch_id", "language", F.col("delta").alias("push_count"))
-    push = (_previous(spark, f"{state}/push", epoch_id, PUSH_STATE).unionByName(present)
-            .groupBy("batch_id", "language").agg(F.sum("push_count").alias("push_count")))
-    # Only the newest batch can still change; earlier ones are closed.
-    newest = push.agg(F.max("batch_id").alias("batch_id"))
-    push = push.join(newest, "batch_id", "left_semi")
-    for name, table in (("languages", languages), ("words", words), ("push", push)):
-        write_epoch(table, epoch_id, f"{state}/{name}")
-    return (spark.read.parquet(f"{state}/languages/epoch={epoch_id}"),
-            spark.read.parquet(f"{state}/words/epoch={epoch_id}"),
-            spark.read.parquet(f"{state}/push/epoch={epoch_id}"))
+    since = F.col("batch_id") >= first_batch
+    present = batches.where(since).select("batch_id").distinct()
+    picks = batches.where("n_desc > 0").select("batch_id", "language", "last_desc")
+    return {
+        "languageCount": cumulative.results_by_batch(batches.select(*BATCH_KEY))
+        .join(present, "batch_id", "left_semi"),
+        "pushCount": batches.where(since).groupBy("batch_id", "language")
+        .agg(F.count(F.lit(1)).alias("push_count")),
+        "starCount": cumulative.average_stars_by_batch(
+            batches.select(*BATCH_KEY, "star_sum", "star_n"))
+        .join(present, "batch_id", "left_semi"),
+        "wordCount": cumulative_word_counts(picks, "last_desc").where(since),
+    }
+
+
+def _in_parts(results: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The results with the number of the payload part that each row belongs to."""
+    ranked = F.row_number().over(Window.partitionBy("batch_id").orderBy(
+        F.desc("word_count"), "language", "word"))
+    parts = {name: table.withColumn("part", F.lit(0)) for name, table in results.items()}
+    parts["wordCount"] = results["wordCount"].withColumn(
+        "part", F.floor((ranked - 1) / PAYLOAD_WORDS).cast("int"))
+    return parts
 
 
 def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
-                   trigger: str | None = "60 seconds", show: bool = False,
-                   partitions: int | None = None) -> list[StreamingQuery]:
+                   trigger: str | None = "60 seconds", show: bool = False) -> StreamingQuery:
     """Run the dashboard job over a stream of feed lines.
 
-    Unreadable records are quarantined with their reason under ``root/rejects``. Each
-    micro-batch folds the changed repositories into the totals, then writes the four
-    results as of the newest batch, stamped with that batch's closing time, under
-    ``root/results`` and publishes each as a columnar payload (through ``send``, or to
-    ``root/payloads`` when none is given). ``trigger`` None processes what is available and
-    stops (replays and tests); the default runs one micro-batch per minute. ``show`` prints
-    a preview of each result per micro-batch, the word counts by descending count.
-    Returns the two running queries (rejects, results), to await or stop.
+    Each micro-batch is decoded once. Unreadable records go to ``root/rejects`` with their
+    reason, and what the others add to each (batch, language, repository) to ``root/batches``.
+    Then the four results of every batch from the earliest one touched on are derived from
+    that table, written to ``root/results`` and published as columnar payloads, stamped with
+    the batch's closing time (through ``send``, or to ``root/payloads`` when none is given).
+    Batches may come in several files and in any order: newer results replace older ones of
+    the same batches. Everything is kept by epoch, so a retried epoch rewrites its own rows.
+
+    ``trigger`` None processes what is available and stops (replays and tests); the default
+    runs one micro-batch per minute. ``show`` prints a preview of the newest batch's results.
+    Returns the query, to await or stop.
     """
-    prefer_rocksdb_state(lines.sparkSession)
-    rejects = (feed.feed_rejects(lines).writeStream
-               .foreachBatch(lambda df, epoch: write_epoch(df, epoch, f"{root}/rejects"))
-               .option("checkpointLocation", f"{root}/checkpoint-rejects"))
-
-    def sink(changes: DataFrame, epoch_id: int) -> None:
-        changes.persist()
-        languages, words, push = fold_changes(changes, epoch_id, root)
-        changes.unpersist()
-        last = push.agg(F.max("batch_id")).first()[0]
-        if last is None:
+    def sink(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = feed.parse_records(feed.feed_records(batch)).persist()
+        write_epoch(feed.rejected_rows(parsed), epoch_id, f"{root}/rejects")
+        write_epoch(partial_batches(feed.accepted_rows(parsed)), epoch_id, f"{root}/batches")
+        parsed.unpersist()
+        partials = spark.read.parquet(f"{root}/batches").where(F.col("epoch") <= epoch_id)
+        touched = partials.where(F.col("epoch") == epoch_id).agg(
+            F.min("batch_id"), F.max("batch_id")).first()
+        if touched[0] is None:
             return
-        results = {
-            "languageCount": languages.where(F.col("repos") > 0).select(
-                "language", F.col("repos").alias("total_count")),
-            "pushCount": push.select("language", "push_count"),
-            "starCount": languages.where(F.col("rated") > 0).select(
-                "language", (F.col("mean_sum") / F.col("rated")).cast("double")
-                .alias("average_star")),
-            "wordCount": words,
-        }
+        results = results_since(merged_batches(partials), touched[0])
         if show:
             for name, table in results.items():
-                ordered = table.orderBy(F.desc("word_count")) if name == "wordCount" else table
-                preview(ordered, PREVIEW_ROWS[name])
-        stamp = format_utc(batch_end(F.lit(last)))
-        write_epoch(result_rows(results).withColumn("batch_id", F.lit(last))
-                    .withColumn("time", stamp), epoch_id, f"{root}/results")
-        payloads = payloads_of(results, stamp).withColumn("batch_id", F.lit(last))
+                newest = table.where(F.col("batch_id") == touched[1]).drop("batch_id")
+                preview(newest.orderBy(F.desc("word_count")) if name == "wordCount" else newest,
+                        PREVIEW_ROWS[name])
+        write_epoch(result_rows(results, ("batch_id",))
+                    .withColumn("time", format_utc(batch_end("batch_id")))
+                    .withColumn("from_batch", F.lit(touched[0])), epoch_id, f"{root}/results")
+        payloads = payloads_of(_in_parts(results), format_utc(batch_end("batch_id")),
+                               ("batch_id", "part"))
         if send is None:
             write_epoch(payloads, epoch_id, f"{root}/payloads")
         else:
             deliver(payloads, send)
 
-    writer = (repository_changes(lines).writeStream.outputMode("update").foreachBatch(sink)
-              .option("checkpointLocation", f"{root}/checkpoint"))
-    if trigger:
-        writer, rejects = writer.trigger(processingTime=trigger), rejects.trigger(
-            processingTime=trigger)
-    else:
-        writer, rejects = writer.trigger(availableNow=True), rejects.trigger(availableNow=True)
-    with state_partitions(lines.sparkSession, partitions):
-        queries = [rejects.start(), writer.start()]
+    writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")
+    query = (writer.trigger(processingTime=trigger) if trigger
+             else writer.trigger(availableNow=True)).start()
     if trigger is None:
-        for query in queries:
-            query.awaitTermination()
-    return queries
+        query.awaitTermination()
+    return query
+
+
+def published_results(spark: SparkSession, root: str) -> DataFrame:
+    """(batch_id, time, result, language, word, value): the results that hold for each batch."""
+    history = spark.read.parquet(f"{root}/results")
+    later = Window.orderBy(F.desc("epoch")).rowsBetween(Window.unboundedPreceding, -1)
+    epochs = (history.select("epoch", "from_batch").distinct()  # one row per micro-batch
+              .select("epoch", F.min("from_batch").over(later).alias("replaced_from")))
+    return (history.join(epochs, "epoch")
+            .where("replaced_from IS NULL OR batch_id < replaced_from")
+            .select("batch_id", "time", "result", "language", "word", "value"))
 
 
 def latest_results(spark: SparkSession, root: str) -> DataFrame:
-    """The results published for the largest batch so far."""
-    try:
-        history = spark.read.parquet(f"{root}/results")
-    except AnalysisException:
-        return spark.createDataFrame([], RESULTS_SCHEMA)
-    newest = history.agg(F.max("epoch").alias("epoch"))
-    return (history.join(newest, "epoch", "left_semi")
-            .select("result", "language", "word", "value"))
+    """(result, language, word, value): the complete results as of the largest batch so far."""
+    results = published_results(spark, root)
+    last = results.agg(F.max("batch_id").alias("batch_id"))
+    words = (results.where("result = 'wordCount'").groupBy("result", "language", "word")
+             .agg(F.max_by("value", "batch_id").alias("value")))
+    return (results.where("result != 'wordCount'").join(last, "batch_id", "left_semi")
+            .select("result", "language", "word", "value").unionByName(words))

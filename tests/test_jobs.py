@@ -50,17 +50,20 @@ def test_page_landing_skips_landed_pages(spark, sf001):
     assert quarantined.count() == quarantined.select("page_seq").distinct().count()
 
 
-def test_merges_any_grouping_and_replay(spark, sf001):
+def test_merges_of_split_and_repeated_batches(spark, sf001):
     rows = sightings(spark, sf001)
     one = run_folder(spark, "test_merge_one")
-    merges.merge_repo_latest(rows, f"{one}/repos")
-    merges.merge_word_totals(rows, f"{one}/words")
+    merges.merge_repo_latest(rows, rows, f"{one}/repos")
+    merges.merge_word_totals(rows, rows, f"{one}/words")
     parts = run_folder(spark, "test_merge_parts")
-    late = rows.where(F.col("batch_id") >= 2000)
-    early = rows.where(F.col("batch_id") < 2000)
-    for chunk in (late, early, late, early):
-        merges.merge_repo_latest(chunk, f"{parts}/repos")
-        merges.merge_word_totals(chunk, f"{parts}/words")
+    # Nearly every batch arrives in two parts, and the second part arrives twice.
+    half = F.pmod(F.xxhash64("seq"), F.lit(2))
+    first, second = rows.where(half == 0), rows.where(half == 1)
+    split = first.select("batch_id").intersect(second.select("batch_id")).count()
+    assert split > 0.5 * rows.select("batch_id").distinct().count()
+    for arrived, landed in ((first, first), (second, rows), (second, rows)):
+        merges.merge_repo_latest(arrived, landed, f"{parts}/repos")
+        merges.merge_word_totals(arrived, landed, f"{parts}/words")
     assert_same_rows(rows_of_spark(merges.read_repo_latest(spark, f"{parts}/repos")),
                      rows_of_spark(merges.read_repo_latest(spark, f"{one}/repos")))
     assert_same_rows(rows_of_spark(merges.read_word_totals(spark, f"{parts}/words")),

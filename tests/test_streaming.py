@@ -2,12 +2,16 @@
 
 import json
 import os
+import uuid
+from collections import Counter
+from datetime import datetime, timezone
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from repopulse.operators import metrics, repo_batch, watermark, words
+from repopulse.operators import metrics, watermark, words
 from repopulse.session import run_folder
 from repopulse.sources import feed
 from repopulse.sources.tables import feed_lines, sightings
@@ -92,10 +96,6 @@ def test_split_batches_keep_one_pick(spark, sf001, workdir):
                                "n_desc bigint, latest_desc string")
     want = words.word_counts(sightings(spark, sf001))
     assert_same_rows(rows_of_spark(running.words_from_picks(picks)), rows_of_spark(want))
-    totals_root = os.path.join(workdir, "totals")
-    running.run_word_totals(sightings_stream(spark, landing), totals_root)
-    assert_same_rows(rows_of_spark(running.read_word_totals(spark, totals_root)),
-                     rows_of_spark(want))
     counts_root = os.path.join(workdir, "counts")
     running.run_state(running.batch_repo_counts(sightings_stream(spark, landing)), counts_root)
     got = running.read_state(spark, counts_root, ["batch_id", "language"],
@@ -136,34 +136,57 @@ def test_decode_stream_restart_no_duplicates(spark, sf001, workdir):
                      rows_of_spark(feed.feed_rejects(lines)))
 
 
-def test_live_dashboard_posts_each_result(spark, sf001, workdir):
-    src = os.path.join(sf001, "feed_lines.parquet")
+def test_live_dashboard_posts_every_batch(spark, workdir):
+    # Feed lines made up for the test: batch 1 comes in two files, the second one after batch 2.
     landing = os.path.join(workdir, "in")
-    table = pq.read_table(src)
-    cut = table["line_seq"].to_pylist()[len(table) // 2]
-    split_table(src, landing, "feed_lines", [lambda t: pc.less(t["line_seq"], cut),
-                                             lambda t: pc.greater_equal(t["line_seq"], cut)])
+    os.makedirs(landing)
+    minute = lambda m: datetime(2026, 3, 2, 0, m, 30, tzinfo=timezone.utc)
+    files = [
+        [(1, minute(0), "C\ta/a\t4\tfast, code\tNone"), (2, minute(1), "C\ta/a\t8\told-words\tNone"),
+         (3, minute(1), "Go\tb/b\tmany\tbad stars\tNone")],
+        [(5, minute(2), "Go\tb/b\t10\tcode\tNone")],
+        [(4, minute(1), "C\ta/a\t9\tnew-words code\tNone\nC\tc/c\t1\tNone\tNone")],
+    ]
     posted = os.path.join(workdir, "posted")
     os.makedirs(posted)
 
     def send(endpoint, payload):
         # Records each delivery as a file; runs on the executors.
-        import uuid
         with open(os.path.join(posted, uuid.uuid4().hex), "w") as out:
-            out.write(json.dumps({"endpoint": endpoint, "payload": payload}))
+            out.write(json.dumps([endpoint, json.loads(payload)]))
 
     root = os.path.join(workdir, "live")
-    live.live_dashboard(feed_stream(spark, landing), root, send=send, trigger=None)
+    for number, rows in enumerate(files):  # a restart before every file
+        pq.write_table(pa.table({"line_seq": [r[0] for r in rows], "received_at": pa.array(
+            [r[1] for r in rows], pa.timestamp("us", "UTC")), "line": [r[2] for r in rows]}),
+            os.path.join(landing, f"feed_lines-{number}.parquet"))
+        live.live_dashboard(feed_stream(spark, landing), root, send=send, trigger=None)
+
+    got = {(r["batch_id"], r["result"], r["language"], r["word"]): r["value"]
+           for r in live.published_results(spark, root).collect()}
+    mean = (4 + 8 + 9) / 3
+    assert got == {
+        (0, "languageCount", "C", None): 1, (0, "pushCount", "C", None): 1,
+        (0, "starCount", "C", None): 4, (0, "wordCount", "C", "fast,"): 1,
+        (0, "wordCount", "C", "code"): 1,
+        (1, "languageCount", "C", None): 2, (1, "pushCount", "C", None): 2,
+        (1, "starCount", "C", None): pytest.approx((mean + 1) / 2),
+        (1, "wordCount", "C", "newwords"): 1, (1, "wordCount", "C", "code"): 2,
+        (2, "languageCount", "C", None): 2, (2, "languageCount", "Go", None): 1,
+        (2, "pushCount", "Go", None): 1, (2, "starCount", "Go", None): 10,
+        (2, "starCount", "C", None): pytest.approx((mean + 1) / 2),
+        (2, "wordCount", "Go", "code"): 1}
+    last = {(r["result"], r["language"], r["word"]): r["value"]
+            for r in live.latest_results(spark, root).collect()}
+    assert last == {k[1:]: got[k] for k in sorted(got, key=lambda k: k[0])
+                    if k[0] == 2 or k[1] == "wordCount"}
     deliveries = [json.load(open(os.path.join(posted, f))) for f in os.listdir(posted)]
-    endpoints = sorted(d["endpoint"] for d in deliveries)
-    assert endpoints == sorted(["updateData_languageCount", "updateData_pushCount",
-                                "updateData_starCount", "updateData_wordCount"] * 2)
-    decoded = live.as_sightings(feed.decode_feed(feed_lines(spark, sf001)))
-    totals = {r["language"]: r["total_count"] for r in metrics.total_repos(decoded).collect()}
-    final = {r["language"]: r["value"] for r in live.latest_results(spark, root).collect()
-             if r["result"] == "languageCount"}
-    assert final == {k: float(v) for k, v in totals.items()}
-    assert repo_batch.repo_batch(decoded).count() > 0
+    # Batches 0 and 1, then 2, then 1 and 2 again: four results each.
+    assert Counter(d[0] for d in deliveries) == {
+        f"updateData_{name}": 5 for name in ("languageCount", "pushCount", "starCount", "wordCount")}
+    assert {"Language": ["Go"], "Push_count": [1], "time": ["2026-03-02 00:03:00"]} in [
+        d[1] for d in deliveries]
+    assert [r["reason"] for r in spark.read.parquet(f"{root}/rejects").collect()] == ["bad_stars"]
 
 
 def test_page_stream_lands_each_page_once(spark, sf001, workdir):
@@ -217,17 +240,16 @@ def test_live_mode_runs_until_stopped(spark, sf001, workdir):
     landing = os.path.join(workdir, "in")
     split_table(src, landing, "feed_lines", [lambda t: pc.greater_equal(t["line_seq"], 0)])
     root = os.path.join(workdir, "live")
-    queries = live.live_dashboard(feed_stream(spark, landing), root, trigger="1 second")
+    query = live.live_dashboard(feed_stream(spark, landing), root, trigger="1 second")
     try:
-        for query in queries:
-            query.processAllAvailable()
+        query.processAllAvailable()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
     decoded = live.as_sightings(feed.decode_feed(feed_lines(spark, sf001)))
     totals = {r["language"]: float(r["total_count"])
               for r in metrics.total_repos(decoded).collect()}
     final = {r["language"]: r["value"] for r in live.latest_results(spark, root).collect()
              if r["result"] == "languageCount"}
     assert final == totals
-    assert spark.read.parquet(os.path.join(root, "payloads")).count() == 4
+    payloads = spark.read.parquet(os.path.join(root, "payloads"))
+    assert payloads.where("name = 'pushCount'").count() == decoded.select("batch_id").distinct().count()
