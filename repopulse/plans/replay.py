@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import cumulative
-from repopulse.operators.repo_batch import repo_batch as repo_batch_op
+from repopulse.operators.dashboard import batch_payloads, results_since, stored_repo_batch
 from repopulse.operators.sightings import dedup_sightings
+from repopulse.session import run_folder
+from repopulse.sinks.delivery import Send, deliver
 from repopulse.sources.tables import sightings as read_sightings
 from repopulse.sources.tables import tracked_languages
 
@@ -74,9 +76,22 @@ FROM g LEFT JOIN c ON c.batch_id = g.batch_id AND c.language = g.language
 """
 
 
-def publish_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sizes of the four payloads published after every batch of a replay."""
-    return cumulative.publish_entries(repo_batch_op(read_sightings(spark, data_dir)))
+def publish_batches(spark: SparkSession, data_dir: str, send: Send | None = None) -> DataFrame:
+    """Publish the results of every batch of a replay; returns the sizes of the full results.
+
+    Each result goes to its endpoint through ``send`` (without it, the payloads are written
+    below the checkpoint folder). A batch's word payload holds the words that it changed, so
+    that the output does not grow as vocabulary times batches.
+    """
+    batches = stored_repo_batch(read_sightings(spark, data_dir))
+    bounds = cumulative.batch_bounds(batches)
+    if bounds:
+        payloads = batch_payloads(results_since(batches, bounds[0]))
+        if send:
+            deliver(payloads, send)
+        else:
+            payloads.write.parquet(run_folder(spark, "publish_batches"))
+    return cumulative.publish_entries(batches)
 
 
 PUBLISH_BATCHES_SQL = """

@@ -7,18 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repopulse.functions.time import batch_end, format_utc
-from repopulse.operators import cumulative
-from repopulse.operators.dashboard import payloads_of, result_rows
+from repopulse.operators.dashboard import batch_payloads, result_rows, results_since
 from repopulse.operators.repo_batch import BATCH_KEY, pick_description
-from repopulse.operators.words import cumulative_word_counts
 from repopulse.sinks.console import PREVIEW_ROWS, preview
 from repopulse.sinks.delivery import Send, deliver
 from repopulse.sources import feed
 from repopulse.streaming.changelog import write_epoch
 
-#: Words in one payload; a batch that changed more sends several numbered parts.
-PAYLOAD_WORDS = 10_000
-
 
 def as_sightings(decoded: DataFrame) -> DataFrame:
     """Decoded feed records as sightings; arrival order (line_seq, record_no) is the seq."""
@@ -43,37 +38,6 @@ def merged_batches(partials: DataFrame) -> DataFrame:
         F.col("n_desc"), F.col("latest_desc")).alias("last_desc"))
 
 
-def results_since(batches: DataFrame, first_batch: int) -> dict[str, DataFrame]:
-    """The four results as of every batch with records from ``first_batch`` on.
-
-    Each has a batch_id. ``wordCount`` lists the words that the batch added to, with their
-    totals so far; the other results are complete for each batch.
-    """
-    since = F.col("batch_id") >= first_batch
-    present = batches.where(since).select("batch_id").distinct()
-    picks = batches.where("n_desc > 0").select("batch_id", "language", "last_desc")
-    return {
-        "languageCount": cumulative.results_by_batch(batches.select(*BATCH_KEY))
-        .join(present, "batch_id", "left_semi"),
-        "pushCount": batches.where(since).groupBy("batch_id", "language")
-        .agg(F.count(F.lit(1)).alias("push_count")),
-        "starCount": cumulative.average_stars_by_batch(
-            batches.select(*BATCH_KEY, "star_sum", "star_n"))
-        .join(present, "batch_id", "left_semi"),
-        "wordCount": cumulative_word_counts(picks, "last_desc").where(since),
-    }
-
-
-def _in_parts(results: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The results with the number of the payload part that each row belongs to."""
-    ranked = F.row_number().over(Window.partitionBy("batch_id").orderBy(
-        F.desc("word_count"), "language", "word"))
-    parts = {name: table.withColumn("part", F.lit(0)) for name, table in results.items()}
-    parts["wordCount"] = results["wordCount"].withColumn(
-        "part", F.floor((ranked - 1) / PAYLOAD_WORDS).cast("int"))
-    return parts
-
-
 def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
                    trigger: str | None = "60 seconds", show: bool = False) -> StreamingQuery:
     """Run the dashboard job over a stream of feed lines.
@@ -110,8 +74,7 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
         write_epoch(result_rows(results, ("batch_id",))
                     .withColumn("time", format_utc(batch_end("batch_id")))
                     .withColumn("from_batch", F.lit(touched[0])), epoch_id, f"{root}/results")
-        payloads = payloads_of(_in_parts(results), format_utc(batch_end("batch_id")),
-                               ("batch_id", "part"))
+        payloads = batch_payloads(results)
         if send is None:
             write_epoch(payloads, epoch_id, f"{root}/payloads")
         else:
