@@ -18,14 +18,16 @@ from repopulse.session import build_session
 
 
 def available_queries() -> dict[str, object]:
-    """Every function of ``repopulse.plans`` taking exactly (spark, data_dir)."""
+    """Every function of ``repopulse.plans`` taking (spark, data_dir); more only by default."""
     found = {}
     for info in pkgutil.iter_modules(repopulse.plans.__path__):
         module = importlib.import_module(f"repopulse.plans.{info.name}")
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            if list(inspect.signature(fn).parameters) == ["spark", "data_dir"]:
+            needed = [arg for arg, p in inspect.signature(fn).parameters.items()
+                      if p.default is p.empty]
+            if needed == ["spark", "data_dir"]:
                 found[name] = fn
     return dict(sorted(found.items()))
 
