@@ -49,20 +49,25 @@ def text_bigrams(docs: DataFrame) -> DataFrame:
         count, "id bigint, text_key bigint, learn boolean, before bigint, word bigint, n int")
 
 
+def taken_off(counts: dict[int, int]) -> float:
+    """What is taken off a count that has no discount of its own, from 0.1 to 0.9 of a pair."""
+    n1, n2 = counts.get(1, 0), counts.get(2, 0)
+    return min(max(n1 / (n1 + 2 * n2) if n1 + n2 else 0.5, 0.1), 0.9)
+
+
 def good_turing(counts: dict[int, int]) -> dict[int, float]:
     """Katz's discount for each count r up to DISCOUNTED, from how many pairs have each count.
 
-    Where the counts of counts are too uneven for a ratio between 0 and 1, one pair in
-    n1 / (n1 + 2 n2) is taken off each count instead.
+    Where the counts of counts are too uneven for a ratio between 0 and 1, ``taken_off`` is
+    taken off each count instead.
     """
     n = {r: counts.get(r, 0) for r in range(1, DISCOUNTED + 2)}
     out = {}
     unseen = (DISCOUNTED + 1) * n[DISCOUNTED + 1] / n[1] if n[1] else 1
-    off = n[1] / (n[1] + 2 * n[2]) if n[1] + n[2] else 0.5
     for r in range(1, DISCOUNTED + 1):
         ratio = (r + 1) * n[r + 1] / (r * n[r]) if n[r] else 0
         d = (ratio - unseen) / (1 - unseen) if unseen < 1 else 0
-        out[r] = d if 0 < d < 1 else 1 - min(max(off, 0.1), 0.9) / r
+        out[r] = d if 0 < d < 1 else 1 - taken_off(counts) / r
     return out
 
 
@@ -72,7 +77,8 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
 
     A word pair seen r times has d(r) r / c(before), with Good-Turing discounts d; any other has
     the weight of its first word times the second word's own probability, (c + 1) / (N + V + 1)
-    for c of N tokens and V distinct ones. The weights come from all pairs of the word, so that
+    for c of N tokens and V distinct ones. After a word with frequent pairs only, which have no
+    discounts, ``taken_off`` comes off each, so that new pairs have a chance there too. The weights come from all pairs of the word, so that
     the probabilities after it add up to exactly one. The tables of words and pairs are stored
     and spread over all partitions; scoring joins each text's pairs with them, level by level,
     so no table has to fit on one machine and frequent pairs are split by adaptive joins.
@@ -90,23 +96,24 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     pairs = stored(learned.groupBy("before", "word").agg(F.sum("n").alias("r")), "pairs")
     words = stored(pairs.groupBy("word").agg(F.sum("r").alias("c")), "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    discounts = good_turing(dict(pairs.where(F.col("r") <= DISCOUNTED + 1)
-                                 .groupBy("r").count().collect()))
+    counts = dict(pairs.where(F.col("r") <= DISCOUNTED + 1).groupBy("r").count().collect())
     alone = lambda c: (F.coalesce(c, F.lit(0)) + 1) / F.lit(float(tokens + distinct + 1))
     kept = F.col("r") * F.coalesce(F.create_map(
-        *[F.lit(x) for r, d in discounts.items() for x in (r, d)])[F.col("r").cast("int")],
+        *[F.lit(x) for r, d in good_turing(counts).items() for x in (r, d)])[F.col("r").cast("int")],
         F.lit(1.0))
     pairs = pairs.join(words, "word").withColumn("kept", kept)
+    off = F.when(F.min("r") > DISCOUNTED, taken_off(counts)).otherwise(0.0)
     after = stored(pairs.groupBy("before").agg(
-        F.sum("r").alias("total"), F.sum("kept").alias("kept"), F.sum(alone(F.col("c"))).alias("p"))
-        .select("before", "total", ((1 - F.col("kept") / F.col("total")) / (1 - F.col("p")))
-                .alias("weight")), "weights")
+        F.sum("r").alias("total"), (F.sum("kept") - off * F.count("*")).alias("kept"),
+        off.alias("off"), F.sum(alone(F.col("c"))).alias("p"))
+        .select("before", "total", "off", ((1 - F.col("kept") / F.col("total"))
+                                           / (1 - F.col("p"))).alias("weight")), "weights")
     pairs = pairs.select("before", "word", "kept")
 
     asked = (text_bigrams(rows).join(words, "word", "left").join(pairs, ["before", "word"], "left")
              .join(after, "before", "left"))
     own = alone(F.col("c"))
-    p = F.when(F.col("kept").isNotNull(), F.col("kept") / F.col("total")).otherwise(
+    p = F.when(F.col("kept").isNotNull(), (F.col("kept") - F.col("off")) / F.col("total")).otherwise(
         F.coalesce("weight", F.lit(1.0)) * own)
     scores = asked.groupBy("id", "text_key", "learn").agg(
         F.sum("n").alias("n"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("known"),
