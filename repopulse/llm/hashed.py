@@ -13,6 +13,7 @@ BYTES_AT_ONCE = 2_000_000
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _SPACES = np.zeros(256, bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
+_MARKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
 def _byte_values() -> np.ndarray:
@@ -47,18 +48,28 @@ def text_groups(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.R
             start = end
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _plain(data: np.ndarray) -> np.ndarray:
+    """Which bytes are no punctuation: neither ASCII's nor U+0080-U+00BF nor U+2000-U+203F."""
+    plain = ~_MARKS[data]
+    two = np.flatnonzero(data == 0xC2)
+    three = np.flatnonzero((data[:-2] == 0xE2) & (data[1:-1] == 0x80))
+    for places in (two, two + 1, three, three + 1, three + 2):
+        plain[places] = False
+    return plain
+
+
+def word_hashes(texts: pa.Array, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and where each text's words begin.
 
     Words are runs of other characters than space, tab, line feed, vertical tab, form feed and
-    carriage return; A-Z count as a-z. The second array has one entry more than there are texts.
+    carriage return; A-Z count as a-z. With ``plain``, punctuation separates words too. The second array has one entry more than there are texts.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    word = ~_SPACES[data]
+    word = _plain(data) if plain else ~_SPACES[data]
     edge = np.zeros(len(data) + 1, bool)  # a word ends or begins before this byte
     edge[offsets] = True
     before, after = np.append(False, word), np.append(word, False)

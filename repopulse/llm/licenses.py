@@ -10,23 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.llm.hashed import mix, text_groups, word_hashes
+from repopulse.llm.notices import NOTICES
 from repopulse.session import ship_code
 
-# Short notices by which works name their license, under the license's usual identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of "
-            "this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free "
-                "Software Foundation, either version 3 of the License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International "
-                  "License."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without "
-                     "modification, are permitted provided that the following conditions are met"),
-]
 SHINGLE = 5
 #: Bands of one minimum each. A window is at most twice as long as the notice in it, so their
 #: similarity is 0.4 or more when 80 % of the notice is there, and a band of them agrees with a
@@ -35,56 +21,90 @@ BANDS = 24
 _SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
 
 
-def _shingles(words: np.ndarray) -> np.ndarray:
-    """Hashes of all runs of SHINGLE words; the order of the words counts."""
-    n = len(words) - SHINGLE + 1
-    return mix(sum(words[k:n + k] * np.uint64(2 * k + 3) for k in range(SHINGLE))) if n > 0 else (
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of all runs of ``size`` words; the order of the words counts."""
+    n = len(words) - size + 1
+    return mix(sum(words[k:n + k] * np.uint64(2 * k + 3) for k in range(size))) if n > 0 else (
         np.zeros(0, np.uint64))
 
 
+class Minima:
+    """Templates by the least hash of their shingles in one band."""
+
+    def __init__(self, shingles: dict[int, np.ndarray], seed: np.uint64):
+        self.templates: dict[int, list[int]] = {}
+        for i, wanted in shingles.items():
+            self.templates.setdefault(int(mix(wanted ^ seed).min()), []).append(i)
+        self.values = np.array(list(self.templates), np.uint64)
+        self.maybe = np.zeros(4096, bool)
+        self.maybe[self.values & np.uint64(4095)] = True
+
+    def among(self, low: np.ndarray) -> list[tuple[int, int]]:
+        """(template, window) for the windows with the minima ``low``."""
+        windows = np.flatnonzero(self.maybe[low & np.uint64(4095)])
+        windows = windows[np.isin(low[windows], self.values)]
+        return [(i, w) for w in windows.tolist() for i in self.templates[int(low[w])]]
+
+
 class Templates:
-    """Shingles of the notices, and the windows to look for them in."""
-
-    def __init__(self, notices: list[tuple[str, str]]):
-        self.names = [name for name, _ in notices]
-        words, at = word_hashes(pa.array([text for _, text in notices], pa.string()))
-        self.shingles = [np.unique(_shingles(words[a:b])) for a, b in zip(at, at[1:])]
-        sizes = [len(s) for s in self.shingles]
-        self.windows = {1 << max(n - 1, 0).bit_length(): [] for n in sizes if n}
-        for i, n in enumerate(sizes):
-            if n:
-                self.windows[1 << max(n - 1, 0).bit_length()].append(i)
-
-    def found(self, words: np.ndarray, at: np.ndarray, least: float) -> list[set[str]]:
+    """Shingles of the notices, and the windows to look for them in.
+
+    A notice of fewer than SHINGLE words is one shingle of its own length.
+    """
+
+    def __init__(self, notices: list[tuple[str, str]], least: float):
+        self.least, self.names = least, [name for name, _ in notices]
+        words, at = word_hashes(pa.array([text for _, text in notices], pa.string()), plain=True)
+        self.shingles, alike = [], {}
+        for i, (a, b) in enumerate(zip(at, at[1:])):
+            size = int(min(SHINGLE, b - a))
+            self.shingles.append(np.unique(_shingles(words[a:b], size)) if size else words[:0])
+            if size:
+                step = 1 << (len(self.shingles[i]) - 1).bit_length()
+                alike.setdefault(size, {}).setdefault(step, {})[i] = self.shingles[i]
+        self.bands = {size: [{step: Minima(group, seed) for step, group in steps.items()
+                              if band < self._bands(step, group)}
+                             for band, seed in enumerate(_SEEDS)]
+                      for size, steps in alike.items()}
+
+    def _bands(self, step: int, group: dict[int, np.ndarray]) -> int:
+        return BANDS if step > 1 else 1
+
+    def found(self, words: np.ndarray, at: np.ndarray) -> list[set[str]]:
         """Names of the notices in each text.
 
-        Windows of twice a notice's length begin at every half, so each notice lies in one.
+        Windows of two steps begin at every step, and a notice is at most a step long, so each
+        lies in one. A single shingle is its own window.
         """
         found: list[set[str]] = [set() for _ in at[1:]]
-        shingles = _shingles(words)
-        if not len(shingles):
-            return found
-        for step, templates in self.windows.items():
-            starts = np.arange(0, len(shingles), step)
-            near = np.zeros((len(templates), len(starts)), bool)
-            for seed in _SEEDS:
-                low = np.minimum.reduceat(mix(shingles ^ seed), starts)
-                low = np.minimum(low, np.append(low[1:], low[-1]))
-                for i, t in enumerate(templates):
-                    near[i] |= low == mix(self.shingles[t] ^ seed).min()
-            for i, w in np.argwhere(near):
-                wanted = self.shingles[templates[i]]
-                self._verify(words, at, found, wanted, self.names[templates[i]],
-                             starts[w], starts[w] + 2 * step, least)
-        return found
-
-    def _verify(self, words, at, found, wanted, name, start, end, least) -> None:
+        for size, bands in self.bands.items():
+            shingles, near = _shingles(words, size), set()
+            for seed, steps in zip(_SEEDS, bands):
+                if not len(shingles) or not steps:
+                    break
+                low, step = mix(shingles ^ seed), 1
+                while True:
+                    if step in steps:
+                        window = np.minimum(low, np.append(low[1:], low[-1])) if step > 1 else low
+                        near.update((i, w * step, (w + (2 if step > 1 else 1)) * step)
+                                    for i, w in steps[step].among(window))
+                    if step >= max(steps):
+                        break
+                    low = np.minimum.reduceat(low, np.arange(0, len(low), 2))
+                    step *= 2
+            for i, start, end in near:
+                self._verify(words, at, found, i, size, start, end)
+        return [{name for name in names if not any(x.startswith(f"{name}-") for x in names)}
+                for names in found]
+
+    def _verify(self, words, at, found, i, size, start, end) -> None:
         """Exact share of the notice's shingles within the window, text by text."""
-        text = int(np.searchsorted(at, start, "right")) - 1
+        wanted, text = self.shingles[i], int(np.searchsorted(at, start, "right")) - 1
         while text < len(found) and at[text] < end:
-            a, b = max(start, at[text]), min(end + SHINGLE - 1, at[text + 1])
-            if b > a and np.isin(wanted, _shingles(words[a:b])).sum() >= least * len(wanted):
-                found[text].add(name)
+            a, b = max(start, at[text]), min(end + size - 1, at[text + 1])
+            if b > a and self.names[i] not in found[text] and np.isin(
+                    wanted, _shingles(words[a:b], size)).sum() >= self.least * len(wanted):
+                found[text].add(self.names[i])
             text += 1
 
 
@@ -93,17 +113,19 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
     """The licenses that each document names, one row for each row of ``docs``.
 
     MinHash bands over overlapping windows of the whole text retrieve notices (``BANDS``); one
-    counts if ``least`` of its 5-word shingles stand in the window, checked exactly. Notices
-    under five words can't be looked for. One scan, no shuffle. Null and empty texts name none;
-    repeated rows each get a row. Columns: ``id_col``, licenses (sorted), n_licenses.
+    counts if ``least`` of its 5-word shingles stand in the window, checked exactly. Case and
+    punctuation don't matter, and shorter notices must be there in full. A name without version
+    or variant, such as GPL, is left out where a fuller one, such as GPL-3.0, is found. One scan,
+    no shuffle. Null and empty texts name none; repeated rows each get a row. Columns:
+    ``id_col``, licenses (sorted), n_licenses.
     """
     ship_code(docs.sparkSession)
-    templates = Templates(NOTICES if notices is None else notices)
+    templates = Templates(NOTICES if notices is None else notices, least)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_groups(batches, 1):
-            found = templates.found(*word_hashes(batch.column(1)), least)
+            found = templates.found(*word_hashes(batch.column(1), plain=True))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([sorted(f) for f in found], pa.list_(pa.string()))],
                 ["id", "licenses"])
