@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,11 +15,8 @@ from repopulse.llm.notices import NOTICES
 from repopulse.session import ship_code
 
 SHINGLE = 5
-#: Bands of one minimum each. A window is at most twice as long as the notice in it, so their
-#: similarity is 0.4 or more when 80 % of the notice is there, and a band of them agrees with a
-#: chance of at least 1 - 0.6 ** BANDS, over 0.99999.
-BANDS = 24
-_SEEDS = mix(np.arange(1, BANDS + 1, dtype=np.uint64))
+#: Chance at most that a notice isn't retrieved from a window that has enough of it.
+MISSED = 1e-5
 
 
 def _shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -62,13 +60,26 @@ class Templates:
             if size:
                 step = 1 << (len(self.shingles[i]) - 1).bit_length()
                 alike.setdefault(size, {}).setdefault(step, {})[i] = self.shingles[i]
-        self.bands = {size: [{step: Minima(group, seed) for step, group in steps.items()
-                              if band < self._bands(step, group)}
-                             for band, seed in enumerate(_SEEDS)]
-                      for size, steps in alike.items()}
+        self.bands = {}
+        for size, steps in alike.items():
+            needed = {step: self._bands(step, group) for step, group in steps.items()}
+            seeds = mix(np.arange(1, max(needed.values()) + 1, dtype=np.uint64))
+            self.bands[size] = [
+                (seed, {step: Minima(group, seed) for step, group in steps.items()
+                        if band < needed[step]}) for band, seed in enumerate(seeds)]
 
     def _bands(self, step: int, group: dict[int, np.ndarray]) -> int:
-        return BANDS if step > 1 else 1
+        """Bands of one minimum each, so that at most MISSED of the notices are missed.
+
+        A band agrees with the chance of the similarity of window and notice, which is least for
+        the shortest notices of a step with no more than ``least`` of them in the window.
+        """
+        if step == 1:
+            return 1
+        sizes = np.array([len(wanted) for wanted in group.values()])
+        there = np.maximum(np.ceil(self.least * sizes), 1)
+        similar = (there / (2 * step + sizes - there)).min()
+        return math.ceil(math.log(MISSED) / math.log(1 - similar))
 
     def found(self, words: np.ndarray, at: np.ndarray) -> list[set[str]]:
         """Names of the notices in each text.
@@ -79,9 +90,7 @@ class Templates:
         found: list[set[str]] = [set() for _ in at[1:]]
         for size, bands in self.bands.items():
             shingles, near = _shingles(words, size), set()
-            for seed, steps in zip(_SEEDS, bands):
-                if not len(shingles) or not steps:
-                    break
+            for seed, steps in bands if len(shingles) else ():
                 low, step = mix(shingles ^ seed), 1
                 while True:
                     if step in steps:
@@ -112,7 +121,7 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
                   least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The licenses that each document names, one row for each row of ``docs``.
 
-    MinHash bands over overlapping windows of the whole text retrieve notices (``BANDS``); one
+    MinHash bands over overlapping windows of the whole text retrieve notices (``MISSED``); one
     counts if ``least`` of its 5-word shingles stand in the window, checked exactly. Case and
     punctuation don't matter, and shorter notices must be there in full. A name without version
     or variant, such as GPL, is left out where a fuller one, such as GPL-3.0, is found. One scan,
