@@ -246,12 +246,23 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
         hashes = shingles.values.to_numpy().view(np.uint64)
         return pa.table({"a": ids, "b": linked_sets(ids, hashes, at, percent)})
 
+    def with_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_groups(batches, 0):
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets_of(batch)[2])],
+                                             ["text", "set_id"])
+
     def shingles_of(chosen: DataFrame) -> DataFrame:
         few = chosen.count() <= BROADCAST_ROWS
-        return (rows.join(F.broadcast(chosen) if few else chosen, "id")
-                .select("text", "root", "tasks", "set_id")
-                .mapInArrow(read_again,
-                            "root bigint, tasks int, set_id bigint, shingles array<bigint>"))
+        columns = ["text", "root", "tasks", "set_id"]
+        found = rows.join(F.broadcast(chosen) if few else chosen, "id").select(columns)
+        unnamed = chosen.where("id IS NULL").drop("id")
+        if not unnamed.isEmpty():  # sets that only rows without an id have
+            texts = rows.where("id IS NULL").select("text").mapInArrow(
+                with_set, "text string, set_id bigint")
+            found = found.union(texts.join(F.broadcast(unnamed) if few else unnamed, "set_id")
+                                .dropDuplicates(["set_id"]).select(columns))
+        return found.mapInArrow(
+            read_again, "root bigint, tasks int, set_id bigint, shingles array<bigint>")
 
     large = members.where("tasks > 1")
     if not large.isEmpty():
