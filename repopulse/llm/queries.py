@@ -14,7 +14,9 @@ from repopulse.llm.quality import score_quality
 from repopulse.llm.rules import judge_documents
 from repopulse.llm.sharding import shard_documents
 from repopulse.llm.similarity import similar_documents
+from repopulse.llm.token_files import read_token_files, write_token_files
 from repopulse.llm.tokens import prefix_token_counts
+from repopulse.session import run_folder
 
 MODEL_TOKENS = 1024
 
@@ -101,3 +103,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the licenses that it names."""
     return scan_licenses(table(spark, data_dir, "documents"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files in the order of their ids; read them back."""
+    path = run_folder(spark, "token_files")
+    write_token_files(table(spark, data_dir, "documents"), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens",
+                                                F.crc32("ids").alias("ids_crc32"))
