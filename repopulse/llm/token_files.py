@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,6 +27,8 @@ ESCAPE = len(WIDTHS)
 BLOCK_IDS = 1 << 16
 #: Pieces of text whose ids a worker keeps at most, and their longest length.
 PIECES_KEPT, PIECE_LENGTH = 1_000_000, 64
+#: A word and the punctuation after it, which share no ids.
+_WORD = re.compile(r"([A-Za-z]+)((?:[.,;:!?].*)?)", re.DOTALL)
 
 BLOCKS = ("file bigint, start bigint, n_ids bigint, doc_ids array<{kind}>, ends array<int>, "
           "first_words array<int>, words binary, large binary")
@@ -94,7 +97,8 @@ def unpack_ids(words: np.ndarray, ends: np.ndarray, first_words: np.ndarray, lar
 class PieceIds(dict):
     """Ids of the pieces of text between spaces, as little-endian unsigned 32-bit integers.
 
-    For tokenizers that drop white space, so that a text's ids are those of its pieces in a row.
+    For tokenizers that drop white space and the case of letters, so that a text's ids are those
+    of its pieces in a row.
     """
 
     def __init__(self, path: str):
@@ -102,7 +106,12 @@ class PieceIds(dict):
         self.tokenizer = Tokenizer.from_file(path)
 
     def __missing__(self, piece: str) -> bytes:
-        found = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        word = _WORD.fullmatch(piece)
+        if word and piece != word[1].lower():
+            found = self[word[1].lower()] + self[word[2]]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+            found = np.array(ids, "<u4").tobytes()
         if len(piece) <= PIECE_LENGTH:
             if len(self) >= PIECES_KEPT:
                 self.clear()
