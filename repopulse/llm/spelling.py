@@ -62,8 +62,8 @@ def near_words(words: DataFrame) -> DataFrame:
     number of words that have them. Of two near words, one has the lower last prefix rank, and
     one of its pivots is in the other's prefix. That bigram stands either as far from the start
     of both words, after equal letters, or as far from the end, before equal letters. So the
-    join key is a pivot with all letters on one side of it; lengths and the exact edit distance
-    are checked after the join.
+    join key is a pivot with all letters on one side of it. Lengths, the sets of letters, which an
+    edit changes by two at most, and then the exact edit distance are checked on what it joins.
     """
     ship_code(words.sparkSession)
     grams = (words.select(F.explode(F.array_distinct(F.transform(
@@ -86,20 +86,25 @@ def near_words(words: DataFrame) -> DataFrame:
                 prefix, last, pair = pivots(rank[gram], count[gram])
                 pivot = np.zeros(prefix.shape, bool)
                 np.put_along_axis(pivot, pair, True, axis=1)
-                row, place = np.nonzero(prefix)
-                for side in _sides(codes):
+                letters = np.bitwise_or.reduce(np.uint64(1) << (codes & 63).astype(np.uint64), axis=1)
+                heads, tails = _sides(codes)
+                for side, rest in ((heads, slice(0, -1)), (tails, slice(1, None))):
+                    there = np.zeros(prefix.shape, bool)  # where the side isn't the whole word
+                    there[:, rest] = prefix[:, rest]
+                    row, place = np.nonzero(there)
                     yield pa.RecordBatch.from_arrays([
                         group.column(0).take(pa.array(row)), group.column(1).take(pa.array(row)),
-                        pa.array(last[row]), pa.array(pivot[row, place]),
-                        pa.array(side[row, place].view(np.int64))],
-                        ["word", "n", "last", "pivot", "key"])
+                        pa.array(np.full(len(row), size, np.int32)),
+                        pa.array(letters[row].view(np.int64)), pa.array(last[row]),
+                        pa.array(pivot[row, place]), pa.array(side[row, place].view(np.int64))],
+                        ["word", "n", "size", "letters", "last", "pivot", "key"])
 
     keys = words.select("word", "n").mapInArrow(
-        index, "word string, n bigint, last int, pivot boolean, key bigint")
+        index, "word string, n bigint, size int, letters bigint, last int, pivot boolean, key bigint")
     keys = stored(keys, "spelling")
     a, b = keys.where("pivot").alias("a"), keys.alias("b")
-    pairs = (a.join(b, "key").where("a.last <= b.last AND a.word != b.word "
-                                    "AND abs(length(a.word) - length(b.word)) <= 1")
+    pairs = (a.join(b, "key").where("a.last <= b.last AND abs(a.size - b.size) <= 1 "
+                                    "AND bit_count(a.letters ^ b.letters) <= 2")
              .where(F.levenshtein("a.word", "b.word", 1) == 1))
     both = pairs.select(F.explode(F.array(
         F.struct(F.col("a.word").alias("word"), F.col("b.word").alias("other"),
