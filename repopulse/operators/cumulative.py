@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions.text import split_words
+from repopulse.operators.words import cumulative_word_counts
 
 REPO_KEY = ("language", "repository")
 _EXACT = "decimal(38,18)"
@@ -57,17 +58,8 @@ def results_by_batch(pairs: DataFrame) -> DataFrame:
                          .alias("total_count"))
 
 
-def average_stars_by_batch(star_rows: DataFrame) -> DataFrame:
-    """Mean over repositories of each repository's mean stars, as of every batch.
-
-    ``star_rows`` holds (batch_id, language, repository, star_sum, star_n). Each repository's
-    running mean is followed per batch; its language total moves by the change of that mean
-    (exact decimal arithmetic, so the running sum of changes equals the sum of means).
-    """
-    bounds = batch_bounds(star_rows)
-    if bounds is None:
-        return star_rows.sparkSession.createDataFrame(
-            [], "batch_id bigint, language string, average_star double")
+def _mean_changes(star_rows: DataFrame) -> DataFrame:
+    """(batch_id, language, delta, added): how the sum and number of repository means change."""
     per_repo = Window.partitionBy(*REPO_KEY).orderBy("batch_id")
     running = per_repo.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = star_rows.select(
@@ -82,8 +74,22 @@ def average_stars_by_batch(star_rows: DataFrame) -> DataFrame:
         "batch_id", "language",
         (F.col("mean") - F.coalesce(prev, F.lit(0).cast(_EXACT))).alias("delta"),
         F.when(prev.isNull(), 1).otherwise(0).alias("added"))
-    per_batch = changes.groupBy("batch_id", "language").agg(
+    return changes.groupBy("batch_id", "language").agg(
         F.sum("delta").alias("delta"), F.sum("added").alias("added"))
+
+
+def average_stars_by_batch(star_rows: DataFrame) -> DataFrame:
+    """Mean over repositories of each repository's mean stars, as of every batch.
+
+    ``star_rows`` holds (batch_id, language, repository, star_sum, star_n). Each repository's
+    running mean is followed per batch; its language total moves by the change of that mean
+    (exact decimal arithmetic, so the running sum of changes equals the sum of means).
+    """
+    bounds = batch_bounds(star_rows)
+    if bounds is None:
+        return star_rows.sparkSession.createDataFrame(
+            [], "batch_id bigint, language string, average_star double")
+    per_batch = _mean_changes(star_rows)
     starts = per_batch.groupBy("language").agg(F.min("batch_id").alias("first_batch"))
     grid = _language_grid(starts, bounds[1])
     filled = grid.join(per_batch, ["batch_id", "language"], "left")
@@ -93,6 +99,30 @@ def average_stars_by_batch(star_rows: DataFrame) -> DataFrame:
                          (total / repos).cast("double").alias("average_star"))
 
 
+def result_changes(repo_batches: DataFrame) -> DataFrame:
+    """(result, language, word, batch_id, value): the four results in the batches that change them.
+
+    A value holds until the next one of the same result, language and word; push counts hold for
+    their batch alone. ``repo_batches`` has the columns of ``repo_batch``.
+    """
+    def rows(result: str, changes: DataFrame, value) -> DataFrame:
+        word = F.col("word") if "word" in changes.columns else F.lit(None).cast("string")
+        return changes.select(F.lit(result).alias("result"), "language", word.alias("word"),
+                              "batch_id", value.cast("double").alias("value"))
+
+    new = (repo_batches.groupBy(*REPO_KEY).agg(F.min("batch_id").alias("batch_id"))
+           .groupBy("batch_id", "language").agg(F.count(F.lit(1)).alias("new")))
+    means = _mean_changes(repo_batches.select("batch_id", *REPO_KEY, "star_sum", "star_n"))
+    so_far = _running("language")
+    pushes = repo_batches.groupBy("batch_id", "language").agg(F.count(F.lit(1)).alias("n"))
+    counts = cumulative_word_counts(repo_batches.where("n_desc > 0"), "last_desc")
+    return (rows("languageCount", new, F.sum("new").over(so_far))
+            .unionByName(rows("starCount", means, F.sum("delta").over(so_far)
+                              / F.sum("added").over(so_far)))
+            .unionByName(rows("pushCount", pushes, F.col("n")))
+            .unionByName(rows("wordCount", counts, F.col("word_count"))))
+
+
 def zero_filled_push_counts(pairs: DataFrame, languages: DataFrame) -> DataFrame:
     """Distinct repositories for every batch in range and every language given, 0 where none.
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from repopulse.config import BATCH_SECONDS
 from repopulse.operators import cumulative
+from repopulse.operators.audit import audit_posts
+from repopulse.operators.dashboard import stored_repo_batch
 from repopulse.operators.repo_batch import repo_batch
 from repopulse.operators.words import cumulative_word_counts
 from repopulse.functions.text import usable_description
@@ -19,7 +21,8 @@ from repopulse.session import run_folder
 from repopulse.sinks import landing, merges
 from repopulse.sinks.export import export_feed
 from repopulse.sources import feed
-from repopulse.sources.tables import feed_lines, search_pages
+from repopulse.sources.posts import payload_rows
+from repopulse.sources.tables import dashboard_posts, feed_lines, search_pages, sighting_ids
 from repopulse.sources.tables import sightings as read_sightings
 from repopulse.plans.ingest import DECODE_FEED_SQL, ENCODE_FEED_SQL, FLATTEN_PAGES_SQL
 from repopulse.plans.replay import AVERAGE_STARS_BY_BATCH_SQL, RESULTS_BY_BATCH_SQL
@@ -133,7 +136,74 @@ def merge_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return merges.read_word_totals(spark, root)
 
 
+def repo_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the sightings into a dated history of every repository, the latest batches first.
+
+    The first range is merged again at the end, which changes nothing.
+    """
+    root = run_folder(spark, "repo_history")
+    sightings = read_sightings(spark, data_dir)
+    ranges = _chunks(sightings, 2)[::-1]
+    for lo, hi in ranges + ranges[:1]:
+        merges.merge_repo_history(sightings.where(F.col("batch_id").between(lo, hi - 1)), sightings,
+                                  root)
+    return merges.read_repo_history(spark, root)
+
+
+def repo_identity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the sightings into a table with one row per stable repository id."""
+    root = run_folder(spark, "repo_identity")
+    sightings, ids = read_sightings(spark, data_dir), sighting_ids(spark, data_dir)
+    for lo, hi in _chunks(sightings, 2):
+        merges.merge_identities(sightings.where(F.col("batch_id").between(lo, hi - 1)), sightings,
+                                ids, root)
+    return merges.read_identities(spark, root)
+
+
+def dashboard_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every posted number against the sightings; wrong ones go to a table of their own."""
+    root = run_folder(spark, "dashboard_audit")
+    checked = audit_posts(payload_rows(dashboard_posts(spark, data_dir)),
+                          stored_repo_batch(read_sightings(spark, data_dir)))
+    checked.write.parquet(f"{root}/checked")
+    checked = spark.read.parquet(f"{root}/checked")
+    checked.where("NOT matches").write.parquet(f"{root}/mismatches")
+    return checked
+
+
 # Reference results of the jobs, in SQL over the stored tables.
+REPO_HISTORY_JOB_SQL = """
+WITH s AS (SELECT DISTINCT seq, ingest_ts, language, repository, stars,
+                  CASE WHEN description <> 'None' THEN description END AS description
+           FROM repo_sightings),
+f AS (SELECT *, last_value(stars IGNORE NULLS) OVER (PARTITION BY language, repository ORDER BY seq
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS known FROM s),
+c AS (SELECT *, lag(seq) OVER w IS NULL OR known IS DISTINCT FROM lag(known) OVER w
+               OR description IS DISTINCT FROM lag(description) OVER w AS starts
+      FROM f WINDOW w AS (PARTITION BY language, repository ORDER BY seq)),
+v AS (SELECT *, sum(CAST(starts AS INTEGER)) OVER (PARTITION BY language, repository ORDER BY seq) AS v
+      FROM c),
+g AS (SELECT language, repository, v, min(seq) AS from_seq, arg_min(ingest_ts, seq) AS valid_from,
+             arg_min((known, description), seq) AS state, count(*) AS sightings
+      FROM v GROUP BY ALL)
+SELECT language, repository, from_seq, timezone('UTC', valid_from) AS valid_from,
+       timezone('UTC', lead(valid_from) OVER (PARTITION BY language, repository ORDER BY v)) AS valid_to,
+       state[1] AS stars, state[2] AS description, sightings
+FROM g
+"""
+
+REPO_IDENTITY_JOB_SQL = """
+WITH s AS (SELECT DISTINCT * FROM repo_sightings JOIN sighting_ids USING (seq)),
+g AS (SELECT repo_id, arg_max(language, seq) AS language, arg_max(repository, seq) AS repository,
+             list_sort(list(DISTINCT repository)) AS names, min(ingest_ts) AS first_seen,
+             max(ingest_ts) AS last_seen, count(*) AS sightings, arg_max(stars, seq) AS stars
+      FROM s GROUP BY repo_id)
+SELECT repo_id, language, repository, list_filter(names, lambda n: n <> repository) AS other_names,
+       timezone('UTC', first_seen) AS first_seen, timezone('UTC', last_seen) AS last_seen, sightings,
+       stars
+FROM g
+"""
+
 FEED_LANDING_JOB_SQL = DECODE_FEED_SQL
 
 FEED_EXPORT_JOB_SQL = ENCODE_FEED_SQL

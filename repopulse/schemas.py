@@ -16,6 +16,11 @@ SIGHTINGS = StructType([
     StructField("pushed_at", TimestampType()),
 ])
 
+SIGHTING_IDS = StructType([
+    StructField("seq", LongType()),
+    StructField("repo_id", LongType()),
+])
+
 FEED_LINES = StructType([
     StructField("line_seq", LongType()),
     StructField("received_at", TimestampType()),
@@ -72,6 +77,7 @@ DECODED_FEED = StructType([
 
 TABLE_SCHEMAS = {
     "repo_sightings": SIGHTINGS,
+    "sighting_ids": SIGHTING_IDS,
     "feed_lines": FEED_LINES,
     "search_pages": SEARCH_PAGES,
     "dashboard_posts": DASHBOARD_POSTS,

@@ -20,6 +20,10 @@ def sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "repo_sightings")
 
 
+def sighting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sighting_ids")
+
+
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feed_lines")
 

@@ -8,7 +8,7 @@ import math
 import duckdb
 
 TABLES = ("repo_sightings", "feed_lines", "search_pages", "dashboard_posts",
-          "tracked_languages")
+          "tracked_languages", "sighting_ids")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
