@@ -234,3 +234,16 @@ def repo_rank_changes(sightings: DataFrame, k: int = 10) -> DataFrame:
     left = both.where(F.col("rank").isNull()).select(
         "hour", *REPO_KEY, F.lit("left").alias("change"), F.col("previous_rank").alias("rank"))
     return entered.unionByName(left)
+
+
+def language_trend(sightings: DataFrame) -> DataFrame:
+    """Per language and UTC day: repositories, the mean of their mean stars, share of sightings."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingest_ts") / 86_400).cast("int"))
+    rows = dedup_sightings(sightings.select("seq", *REPO_KEY, "stars", day.alias("day")))
+    repos = rows.groupBy("day", *REPO_KEY).agg(F.count(F.lit(1)).alias("n"),
+                                               F.avg("stars").alias("stars"))
+    days = repos.groupBy("language", "day").agg(
+        F.count(F.lit(1)).alias("repos"), F.avg("stars").alias("mean_stars"),
+        F.sum("n").alias("sightings"))
+    return days.withColumn("share", F.col("sightings") / F.sum("sightings").over(
+        Window.partitionBy("day")))  # one row for each language

@@ -20,6 +20,32 @@ def top_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k:
             .where(F.col(rank_col) <= k))
 
 
+def ordered_chunks(df: DataFrame, order: str, rows: int = 100_000) -> Column:
+    """The number of a range of ``order`` with about ``rows`` rows of ``df``, rising with it."""
+    parts = min(-(-df.count() // rows), 1000)
+    if parts < 2:
+        return F.lit(0)
+    bounds = df.agg(F.percentile_approx(order, [k / parts for k in range(1, parts)])).first()[0]
+    return F.size(F.filter(F.lit(bounds), lambda bound: bound < F.col(order)))
+
+
+def with_previous(df: DataFrame, keys: list[str], order: str, value: str, name: str,
+                  chunk: Column) -> DataFrame:
+    """``df`` with the ``value`` (never null) of the row before, by ``order`` within ``keys``.
+
+    Rows are ordered within a ``chunk`` (see ``ordered_chunks``); its first row gets the last
+    value of the chunk before it. So a key with most of the rows isn't ordered in one task.
+    """
+    rows = df.withColumn("_chunk", chunk)
+    last = rows.groupBy(*keys, "_chunk").agg(F.max_by(value, order).alias("_last"))
+    before = last.select(*keys, "_chunk", F.lag("_last").over(
+        Window.partitionBy(*keys).orderBy("_chunk")).alias("_before"))
+    inside = Window.partitionBy(*keys, "_chunk").orderBy(order)
+    return (rows.join(before, [*keys, "_chunk"])
+            .withColumn(name, F.coalesce(F.lag(value).over(inside), "_before"))
+            .drop("_chunk", "_before"))
+
+
 def with_global_position(df: DataFrame, order: list[Column], name: str = "position",
                          partitions: int | None = None) -> DataFrame:
     """Number all rows 1..N in one global order, distributed.

@@ -1,9 +1,8 @@
 """Per-minute push counts that drop rows arriving behind an event-time watermark.
 
-Batches are taken in increasing ``batch_id`` order. Before batch b the watermark is the
-greatest ``pushed_at`` of all earlier batches minus the delay; rows of b pushed before the
-watermark are dropped. The running maximum is taken over one row per batch, so the ordered
-window is bounded by the number of batches, not by the rows.
+The watermark of a batch is the greatest ``pushed_at`` of all batches before it, minus a delay;
+rows of the batch pushed before that are dropped. The running maximum is taken over one row per
+batch, so the ordered window is bounded by the number of batches, not by the rows.
 """
 
 from __future__ import annotations
@@ -13,36 +12,46 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.time import floor_time
 
-PAIR_KEY = ["language", "repository", "minute_start"]
+DELAY_MINUTES = 10
 
 
-def kept_push_pairs(rows: DataFrame, delay_minutes: int = 10,
-                    earlier_batches: DataFrame | None = None) -> DataFrame:
-    """Distinct (language, repository, minute_start) of rows not behind the watermark.
+def latest_pushes(sightings: DataFrame) -> DataFrame:
+    """The latest push of each repository in each minute, by batch: (batch_id, language,
+    repository, minute_start, pushed_at). It passes the watermark if any push of that minute does.
+    """
+    return (sightings.where(F.col("pushed_at").isNotNull())
+            .groupBy("batch_id", "language", "repository",
+                     floor_time("pushed_at", 60).alias("minute_start"))
+            .agg(F.max("pushed_at").alias("pushed_at")))
+
+
+def batch_marks(pushes: DataFrame) -> DataFrame:
+    """(batch_id, batch_max): the greatest push time of each batch."""
+    return pushes.groupBy("batch_id").agg(F.max("pushed_at").alias("batch_max"))
+
+
+def in_time(pushes: DataFrame, marks: DataFrame, delay_minutes: int = DELAY_MINUTES) -> DataFrame:
+    """``pushes`` that are not behind the watermark that ``marks`` give for their batch.
 
-    ``earlier_batches`` (batch_id, batch_max) has the greatest ``pushed_at`` of the rows seen
-    before these, by batch; a batch may be among them in part.
+    ``marks`` (batch_id, batch_max) may have several rows for a batch, and must have one at least
+    for each batch of ``pushes``. More marks only raise the watermark, so what is behind it once
+    stays behind.
     """
-    pushed = rows.where(F.col("pushed_at").isNotNull())
-    per_batch = pushed.groupBy("batch_id").agg(F.max("pushed_at").alias("batch_max"))
-    if earlier_batches is not None:
-        per_batch = per_batch.unionByName(earlier_batches).groupBy("batch_id").agg(
-            F.max("batch_max").alias("batch_max"))
     earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    seen = F.max("batch_max").over(earlier)
-    marks = per_batch.select("batch_id", (seen - F.expr(f"INTERVAL {delay_minutes} MINUTES"))
-                             .alias("watermark"))
-    kept = pushed.join(marks, "batch_id").where(
-        F.col("watermark").isNull() | (F.col("pushed_at") >= F.col("watermark")))
-    return kept.select("language", "repository",
-                       floor_time("pushed_at", 60).alias("minute_start")).distinct()
+    watermark = F.max("batch_max").over(earlier) - F.expr(f"INTERVAL {delay_minutes} MINUTES")
+    marks = marks.groupBy("batch_id").agg(F.max("batch_max").alias("batch_max")).select(
+        "batch_id", watermark.alias("watermark"))
+    return pushes.join(marks, "batch_id").where(
+        "watermark IS NULL OR pushed_at >= watermark").drop("watermark")
 
 
-def count_push_pairs(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("language", "minute_start").agg(F.count(F.lit(1)).alias("repos"))
+def count_pushes(pushes: DataFrame) -> DataFrame:
+    """Distinct repositories per language and push minute."""
+    return (pushes.select("language", "repository", "minute_start").distinct()
+            .groupBy("language", "minute_start").agg(F.count(F.lit(1)).alias("repos")))
 
 
-def late_push_counts(sightings: DataFrame, delay_minutes: int = 10) -> DataFrame:
+def late_push_counts(sightings: DataFrame, delay_minutes: int = DELAY_MINUTES) -> DataFrame:
     """Distinct repositories per (language, push minute) under the watermark rule."""
-    rows = sightings.select("batch_id", "language", "repository", "pushed_at")
-    return count_push_pairs(kept_push_pairs(rows, delay_minutes))
+    pushes = latest_pushes(sightings)
+    return count_pushes(in_time(pushes, batch_marks(pushes), delay_minutes))

@@ -140,3 +140,39 @@ def word_trends(sightings: DataFrame, k: int = 5) -> DataFrame:
              .withColumn("rise", F.col("word_count") - F.col("previous_count")))
     return top_per_group(rises, ["hour", "language"], [F.desc("rise"), F.asc("word")], k).select(
         "hour", "language", "rank", "word", "word_count", "previous_count", "rise")
+
+
+def distinctive_words(counts: DataFrame, k: int = TOP_WORDS) -> DataFrame:
+    """The ``k`` words that most set each language apart from all others.
+
+    ``counts`` has (language, word, word_count). The score is the log-likelihood ratio of the
+    word's share in the language against its share in the others; only words with a larger share
+    qualify, compared in whole numbers. Ties go by word.
+    """
+    everywhere = Window.partitionBy("word")  # one row for each language
+    languages = counts.groupBy("language").agg(F.sum("word_count").alias("c"))
+    languages = languages.withColumn("all", F.sum("c").over(Window.partitionBy()))
+    rows = (counts.withColumn("b", F.sum("word_count").over(everywhere) - F.col("word_count"))
+            .join(languages, "language").withColumn("a", F.col("word_count"))
+            .withColumn("d", F.col("all") - F.col("c")))
+    whole = lambda name: F.col(name).cast("decimal(19,0)")
+    share = (F.col("a") + F.col("b")) / F.col("all")
+    part = lambda n, total: F.when(F.col(n) > 0, F.col(n) * F.log(F.col(n) / (F.col(total) * share))
+                                   ).otherwise(0.0)
+    scored = rows.where((F.col("d") > 0) & (whole("a") * whole("d") > whole("b") * whole("c"))
+                        ).withColumn("score", 2 * (part("a", "c") + part("b", "d")))
+    return top_per_group(scored, ["language"], [F.desc("score"), F.asc("word")], k).select(
+        "language", "rank", "word", "word_count", "score")
+
+
+def top_word_sources(sightings: DataFrame, k: int = TOP_WORDS, sources: int = 10) -> DataFrame:
+    """The ``sources`` repositories that most of each top word's count comes from."""
+    picks = batch_descriptions(sightings)
+    counts = (picks.select("language", "repository", F.explode(split_words("description"))
+                           .alias("word"))
+              .groupBy(*WORD_KEY, "repository").agg(F.count(F.lit(1)).alias("repo_count")))
+    top = top_words(counts.groupBy(*WORD_KEY).agg(F.sum("repo_count").alias("word_count")), k)
+    return top_per_group(counts.join(top, list(WORD_KEY)), list(WORD_KEY),
+                         [F.desc("repo_count"), F.asc("repository")], sources, "source_rank").select(
+        "language", "rank", "word", "source_rank", "repository", "repo_count",
+        (F.col("repo_count") / F.col("word_count")).alias("share"))

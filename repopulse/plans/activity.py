@@ -254,3 +254,17 @@ FROM prev p LEFT JOIN top cur
   ON p.hour = cur.hour AND p.language = cur.language AND p.repository = cur.repository
 WHERE cur.repository IS NULL
 """
+
+
+def language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and day: repositories, mean stars and the share of all sightings."""
+    return activity.language_trend(read_sightings(spark, data_dir))
+
+
+LANGUAGE_TREND_SQL = SIGHTINGS_CTE + """,
+r AS (SELECT language, repository, CAST(timezone('UTC', ingest_ts) AS DATE) AS day, avg(stars) AS m,
+             count(*) AS n FROM s GROUP BY ALL)
+SELECT language, day, count(*) AS repos, avg(m) AS mean_stars, CAST(sum(n) AS BIGINT) AS sightings,
+       sum(n) / sum(sum(n)) OVER (PARTITION BY day) AS share
+FROM r GROUP BY language, day
+"""

@@ -158,3 +158,20 @@ SELECT language, date_trunc('hour', timezone('UTC', fetched_at)) AS hour, count(
        CAST(coalesce(sum(item_count), 0) AS BIGINT) AS items
 FROM c GROUP BY ALL
 """
+
+
+def poll_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each page the previous poll had already returned, and possible gaps."""
+    return pages.poll_coverage(search_pages(spark, data_dir))
+
+
+POLL_COVERAGE_SQL = PAGES_CTE + """,
+n AS (SELECT page_seq, language, fetched_at, item_count, list_distinct(list_filter(
+             json_extract_string(b, '$.items[*].full_name'), lambda x: x IS NOT NULL)) AS names
+      FROM c WHERE item_count > 0),
+l AS (SELECT *, lag(names) OVER (PARTITION BY language ORDER BY page_seq) AS previous FROM n)
+SELECT page_seq, language, timezone('UTC', fetched_at) AS fetched_at, len(names) AS repos,
+       CASE WHEN previous IS NOT NULL THEN len(list_intersect(names, previous)) END AS repeated,
+       coalesce(item_count >= 50 AND len(list_intersect(names, previous)) = 0, false) AS possible_gap
+FROM l
+"""

@@ -26,7 +26,9 @@ from repopulse.sources.tables import dashboard_posts, feed_lines, search_pages,
 from repopulse.sources.tables import sightings as read_sightings
 from repopulse.plans.ingest import DECODE_FEED_SQL, ENCODE_FEED_SQL, FLATTEN_PAGES_SQL
 from repopulse.plans.replay import AVERAGE_STARS_BY_BATCH_SQL, RESULTS_BY_BATCH_SQL
-from repopulse.plans.words import WORD_COUNTS_SQL
+from repopulse.plans.metrics import ACTIVE_REPOS_SQL
+from repopulse.plans.serving import PAYLOAD_ROWS_SQL
+from repopulse.plans.words import WORD_COUNTS_BY_BATCH_SQL, WORD_COUNTS_SQL
 
 
 BATCHES_PER_DAY = 86400 // BATCH_SECONDS
@@ -192,6 +194,31 @@ SELECT language, repository, from_seq, timezone('UTC', valid_from) AS valid_from
 FROM g
 """
 
+DASHBOARD_AUDIT_JOB_SQL = """
+WITH p AS (SELECT *, CASE WHEN regexp_full_match(time, '[0-9]{{4}}(-[0-9][0-9]){{2}} [0-9][0-9](:[0-9][0-9]){{2}}')
+                          THEN CAST(floor((epoch_us(try_strptime(time, '%Y-%m-%d %H:%M:%S'))
+                                           - epoch_us(TIMESTAMP '2026-03-02')) / 60000000) AS BIGINT) - 1
+                     END AS b FROM ({payloads})),
+hi AS (SELECT max(batch_id) AS hi FROM repo_sightings),
+totals AS ({totals}), stars AS ({stars}), pushes AS ({pushes}), words AS ({words}),
+asked AS (SELECT DISTINCT language, word, b FROM p WHERE endpoint = 'updateData_wordCount'),
+counted AS (SELECT asked.*, max(word_count) AS n FROM asked JOIN words
+            ON words.language = asked.language AND words.word = asked.word AND batch_id <= b GROUP BY ALL),
+x AS (SELECT p.*, CASE endpoint WHEN 'updateData_languageCount' THEN total_count
+                                WHEN 'updateData_starCount' THEN average_star
+                                WHEN 'updateData_pushCount' THEN push_count
+                                ELSE counted.n END AS expected
+      FROM p CROSS JOIN hi
+      LEFT JOIN totals ON totals.language = p.language AND totals.batch_id = least(b, hi)
+      LEFT JOIN stars ON stars.language = p.language AND stars.batch_id = least(b, hi)
+      LEFT JOIN pushes ON pushes.language = p.language AND pushes.batch_id = b
+      LEFT JOIN counted ON counted.language = p.language AND counted.word = p.word AND counted.b = p.b)
+SELECT post_id, pos, endpoint, language, word, value, CAST(expected AS DOUBLE) AS expected,
+       coalesce(abs(value - expected) <= 1e-6 * expected, false) AS matches
+FROM x
+""".format(payloads=PAYLOAD_ROWS_SQL, totals=RESULTS_BY_BATCH_SQL, stars=AVERAGE_STARS_BY_BATCH_SQL,
+           pushes=ACTIVE_REPOS_SQL, words=WORD_COUNTS_BY_BATCH_SQL)
+
 REPO_IDENTITY_JOB_SQL = """
 WITH s AS (SELECT DISTINCT * FROM repo_sightings JOIN sighting_ids USING (seq)),
 g AS (SELECT repo_id, arg_max(language, seq) AS language, arg_max(repository, seq) AS repository,

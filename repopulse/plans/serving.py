@@ -134,3 +134,23 @@ SELECT endpoint, count(*) AS posts, count(*) FILTER (WHERE delay > 120) AS stale
        count(*) FILTER (WHERE resent) AS resent_posts, max(delay) AS max_delay_seconds
 FROM d GROUP BY endpoint
 """
+
+
+def delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of minutes whose result never reached the dashboard, per endpoint."""
+    return posts.delivery_gaps(dashboard_posts(spark, data_dir))
+
+
+DELIVERY_GAPS_SQL = """
+WITH p AS ({payloads}),
+t AS (SELECT DISTINCT endpoint, try_strptime(time, '%Y-%m-%d %H:%M:%S') AS m FROM p
+      WHERE regexp_full_match(time, '[0-9]{{4}}-[0-9][0-9]-[0-9][0-9] [0-9][0-9]:[0-9][0-9]:00')),
+g AS (SELECT endpoint, unnest(range(lo, hi + INTERVAL 1 MINUTE, INTERVAL 1 MINUTE)) AS m
+      FROM (SELECT min(m) AS lo, max(m) AS hi FROM t),
+           (VALUES ('updateData_languageCount'), ('updateData_pushCount'), ('updateData_starCount'),
+                   ('updateData_wordCount')) AS e(endpoint)),
+x AS (SELECT *, m - to_minutes(row_number() OVER (PARTITION BY endpoint ORDER BY m)) AS run
+      FROM (SELECT * FROM g EXCEPT SELECT * FROM t))
+SELECT endpoint, min(m) AS first_time, max(m) AS last_time, count(*) AS missing
+FROM x GROUP BY endpoint, run
+""".format(payloads=PAYLOAD_ROWS_SQL)

@@ -10,13 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from repopulse.operators.alerts import activity_alerts
 from repopulse.session import run_folder
+from repopulse.sinks.delivery import Send
+from repopulse.sources.tables import tracked_languages
 from repopulse.streaming import dashboard as live
 from repopulse.streaming import feed as feed_stream_ops
 from repopulse.streaming import running, watermark
 from repopulse.streaming.sources import feed_stream, sightings_stream
 from repopulse.plans.ingest import DECODE_FEED_SQL
 from repopulse.plans.metrics import ACTIVE_REPOS_SQL
+from repopulse.plans.replay import ZERO_FILLED_PUSH_COUNTS_SQL
 from repopulse.plans.words import WORD_COUNTS_SQL
 
 SIGHTINGS_FILE = "repo_sightings.parquet"
@@ -97,11 +101,11 @@ STREAM_DECODE_FEED_SQL = DECODE_FEED_SQL
 
 
 def resume_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running per-repository counts over the feed stream, stopped and resumed once."""
+    """Running per-repository counts over the feed stream, stopped after its first file."""
     root = run_folder(spark, "resume_after_restart")
-    for _ in range(2):
+    for one_batch in (True, False):
         running.run_state(feed_stream_ops.decoded_repo_counts(
-            feed_stream(spark, data_dir, FEED_FILE)), root, _cores(spark))
+            feed_stream(spark, data_dir, FEED_FILE)), root, _cores(spark), one_batch=one_batch)
     return running.read_state(spark, root, running.REPO_KEY, REPO_STATE)
 
 
@@ -111,6 +115,32 @@ FROM ({decoded}) AS d GROUP BY ALL
 """.format(decoded=DECODE_FEED_SQL)
 
 
+def activity_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unusually busy or quiet batches of the tracked languages, from counts kept on the stream.
+
+    The stream is stopped after its first file and resumed.
+    """
+    root = run_folder(spark, "activity_alerts")
+    for one_batch in (True, False):
+        running.run_state(running.batch_repo_counts(sightings_stream(
+            spark, data_dir, SIGHTINGS_FILE)), root, _cores(spark), one_batch=one_batch)
+    counts = running.read_state(spark, root, ["batch_id", "language"],
+                                "batch_id bigint, language string, push_count bigint")
+    return activity_alerts(counts, tracked_languages(spark, data_dir).where("tracked")
+                           .select("language"))
+
+
+ACTIVITY_ALERTS_JOB_SQL = """
+WITH counts AS ({filled}),
+h AS (SELECT *, count(*) OVER w AS n, CAST(sum(push_count) OVER w AS HUGEINT) AS s,
+             CAST(sum(push_count * push_count) OVER w AS HUGEINT) AS q
+      FROM counts
+      WINDOW w AS (PARTITION BY language ORDER BY batch_id ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING))
+SELECT batch_id, language, push_count, s / 60 AS mean_count, sqrt(60 * q - s * s) / 60 AS spread
+FROM h WHERE n = 60 AND (60 * push_count - s) * (60 * push_count - s) > 9 * (60 * q - s * s)
+""".format(filled=ZERO_FILLED_PUSH_COUNTS_SQL)
+
+
 def late_push_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute push counts on the stream, dropping rows behind a ten-minute watermark."""
     root = run_folder(spark, "late_push_counts")
@@ -131,6 +161,14 @@ FROM p JOIN w USING (batch_id) WHERE wm IS NULL OR pushed_at >= wm GROUP BY ALL
 """
 
 
+def live_results_job(spark: SparkSession, data_dir: str, send: Send | None = None) -> DataFrame:
+    """Run the live dashboard job over the stored feed; returns the results of every batch."""
+    root = run_folder(spark, "live_results")
+    live.live_dashboard(feed_stream(spark, data_dir, FEED_FILE), root, send=send, trigger=None)
+    return live.published_results(spark, root).select("batch_id", "result", "language", "word",
+                                                      "value", "time")
+
+
 def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live dashboard job over the stored feed and return its last batch's results."""
     root = run_folder(spark, "live_dashboard")
@@ -159,3 +197,33 @@ UNION ALL
 SELECT 'wordCount', language, word, CAST(count(*) AS DOUBLE)
 FROM (SELECT language, unnest(string_split(t, ' ')) AS word FROM picked) GROUP BY ALL
 """.format(decoded=DECODE_FEED_SQL)
+
+# Results as of every batch, over the accepted feed records in place of the stored sightings.
+LIVE_RESULTS_JOB_SQL = """
+WITH d AS ({decoded}),
+batches AS (SELECT DISTINCT batch_id FROM d),
+firsts AS (SELECT language, repository, min(batch_id) AS b FROM d GROUP BY ALL),
+means AS (SELECT b.batch_id, language, repository, avg(stars) AS m
+          FROM batches AS b JOIN d ON d.batch_id <= b.batch_id GROUP BY ALL),
+picked AS (
+  SELECT batch_id, language,
+         CASE WHEN count(*) > 1
+              THEN regexp_replace(arg_max(description, (line_seq, record_no)), '[^a-zA-Z ]', '', 'g')
+              ELSE arg_max(description, (line_seq, record_no)) END AS t
+  FROM d WHERE description IS NOT NULL GROUP BY batch_id, language, repository),
+pieces AS (SELECT batch_id, language, word, count(*) AS n
+           FROM (SELECT batch_id, language, unnest(string_split(t, ' ')) AS word FROM picked)
+           GROUP BY ALL),
+r AS (
+  SELECT batch_id, 'languageCount' AS result, language, NULL AS word, CAST(count(*) AS DOUBLE) AS value
+  FROM batches JOIN firsts ON b <= batch_id GROUP BY ALL
+  UNION ALL
+  SELECT batch_id, 'pushCount', language, NULL, count(DISTINCT repository) FROM d GROUP BY ALL
+  UNION ALL
+  SELECT batch_id, 'starCount', language, NULL, avg(m) FROM means WHERE m IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT batch_id, 'wordCount', language, word,
+         sum(n) OVER (PARTITION BY language, word ORDER BY batch_id) FROM pieces)
+SELECT *, strftime(TIMESTAMP '2026-03-02 00:01:00' + to_minutes(batch_id), '%Y-%m-%d %H:%M:%S') AS time
+FROM r
+""".format(decoded=DECODE_FEED_SQL)

@@ -154,3 +154,45 @@ FROM (SELECT *, row_number() OVER (PARTITION BY hour, language ORDER BY rise DES
       FROM rises)
 WHERE rank <= 5
 """
+
+
+def distinctive_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eleven words of the latest descriptions that most set each language apart."""
+    return words.distinctive_words(words.word_counts_latest(read_sightings(spark, data_dir)))
+
+
+DISTINCTIVE_WORDS_SQL = """
+WITH w AS ({counts}),
+x AS (SELECT *, CAST(word_count AS DOUBLE) AS a,
+             CAST(sum(word_count) OVER (PARTITION BY word) - word_count AS DOUBLE) AS b,
+             CAST(sum(word_count) OVER (PARTITION BY language) AS DOUBLE) AS c,
+             CAST(sum(word_count) OVER () AS DOUBLE) AS t FROM w),
+s AS (SELECT *, 2 * (a * ln(a / (c * (a + b) / t))
+                     + CASE WHEN b > 0 THEN b * ln(b / ((t - c) * (a + b) / t)) ELSE 0 END) AS score
+      FROM x WHERE t > c AND a * (t - c) > b * c)
+SELECT language, CAST(rank AS INTEGER) AS rank, word, word_count, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY language ORDER BY round(score, 9) DESC, word) AS rank FROM s)
+WHERE rank <= 11
+""".format(counts=WORD_COUNTS_LATEST_SQL)
+
+
+def top_word_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repositories that most of each top word's count comes from."""
+    return words.top_word_sources(read_sightings(spark, data_dir))
+
+
+TOP_WORD_SOURCES_SQL = """
+WITH s AS (SELECT DISTINCT * FROM repo_sightings),
+p AS (SELECT language, repository, string_split(CASE WHEN count(*) > 1
+             THEN regexp_replace(arg_max(description, seq), '[^a-zA-Z ]', '', 'g')
+             ELSE arg_max(description, seq) END, ' ') AS pieces
+      FROM s WHERE description <> 'None' GROUP BY batch_id, language, repository),
+c AS (SELECT language, word, repository, count(*) AS repo_count
+      FROM (SELECT language, repository, unnest(pieces) AS word FROM p) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY language, word
+                                   ORDER BY repo_count DESC, repository) AS source_rank
+      FROM c JOIN ({top}) AS t USING (language, word))
+SELECT language, rank, word, CAST(source_rank AS INTEGER) AS source_rank, repository, repo_count,
+       repo_count / word_count AS share
+FROM r WHERE source_rank <= 10
+""".format(top=TOP_WORDS_SQL)

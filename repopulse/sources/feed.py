@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from repopulse.functions.text import field_text, usable_description
 from repopulse.functions.time import batch_of, floor_time, format_utc, parse_utc
+from repopulse.operators.sightings import dedup_sightings
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_STARS = "bad_stars"
@@ -90,7 +91,8 @@ def encode_feed(sightings: DataFrame) -> DataFrame:
     Tabs and line breaks inside a field become spaces, so a line is always one record
     of exactly five fields.
     """
-    rows = sightings.dropDuplicates(["seq"])
+    rows = dedup_sightings(sightings.select("seq", "language", "repository", "stars",
+                                            "description", "pushed_at"))
     line = F.concat_ws("\t",
                        field_text("language"), field_text("repository"), field_text("stars"),
                        field_text("description"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,16 +86,27 @@ def compact(spark: SparkSession, path: str, keys: list[str], schema: str) -> int
 
 def run_until_caught_up(df: DataFrame, sink: Callable[[DataFrame, int], None],
                         checkpoint: str, output_mode: str = "update",
-                        partitions: int | None = None) -> StreamingQuery:
+                        partitions: int | None = None, one_batch: bool = False
+                        ) -> StreamingQuery:
     """Process everything available now, in as many micro-batches as the source allows.
 
+    With ``one_batch`` the query is stopped once its first micro-batch is committed, and what the
+    source has left waits for the next call.
+
     The checkpoint records offsets and state, so calling this again later resumes after
     the last committed micro-batch. ``partitions`` sets the state partitions of a new
     stream (default: the session's shuffle partitions; the checkpoint keeps its own).
     """
     prefer_rocksdb_state(df.sparkSession)
     with state_partitions(df.sparkSession, partitions):
-        query = (df.writeStream.outputMode(output_mode).foreachBatch(sink)
-                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        writer = (df.writeStream.outputMode(output_mode).foreachBatch(sink)
+                  .option("checkpointLocation", checkpoint))
+        # The next micro-batch of a slow trigger would be due long after this one is done.
+        query = (writer.trigger(processingTime="1 day") if one_batch
+                 else writer.trigger(availableNow=True)).start()
+    while one_batch and query.isActive and not query.recentProgress:
+        time.sleep(0.1)
+    if one_batch and query.isActive:
+        query.stop()
     query.awaitTermination()
     return query

@@ -52,15 +52,17 @@ def batch_repo_counts(stream: DataFrame) -> DataFrame:
 
 
 def run_state(aggregate: DataFrame, root: str, partitions: int | None = None,
-              keys: list[str] | None = None, compact_every: int | None = None) -> None:
+              keys: list[str] | None = None, compact_every: int | None = None,
+              one_batch: bool = False) -> None:
     """Run a streaming aggregate until caught up, writing changed rows per epoch under ``root``.
 
     With ``keys`` and ``compact_every`` the change folders are folded into a snapshot every
-    that many epochs.
+    that many epochs. ``one_batch`` stops after the first micro-batch.
     """
     schema = aggregate.schema.simpleString()[len("struct<"):-1].replace(":", " ")
     sink = changes_sink(f"{root}/changes", keys, schema, compact_every)
-    run_until_caught_up(aggregate, sink, f"{root}/checkpoint", partitions=partitions)
+    run_until_caught_up(aggregate, sink, f"{root}/checkpoint", partitions=partitions,
+                        one_batch=one_batch)
 
 
 def read_state(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:

@@ -4,20 +4,27 @@ import pytest
 from pyspark.sql import functions as F
 
 from repopulse.operators import cumulative
+from repopulse.operators.watermark import late_push_counts
 from repopulse.plans import streams
 from repopulse.session import run_folder
 from repopulse.sources.pages import scan_search_pages
+from repopulse.sources.tables import sightings
+from repopulse.streaming import running, watermark
+from repopulse.streaming.sources import sightings_stream
 from tests.compare import assert_same_rows, rows_of_spark
 
 STREAMS = [streams.running_sighting_counts, streams.running_star_sums, streams.running_words,
            streams.stream_active_repos, streams.stream_decode_feed, streams.resume_after_restart,
-           streams.late_push_counts_watermark, streams.live_dashboard_job]
+           streams.late_push_counts_watermark, streams.live_dashboard_job, streams.live_results_job,
+           streams.activity_alerts_job]
 
 
 @pytest.fixture(scope="module")
 def folder_tables(spark, data_root):
     """The smallest tables, each as a folder of three files in the order of arrival."""
     out = run_folder(spark, "folder_tables")
+    spark.read.parquet(f"{data_root}/sf0.001/tracked_languages.parquet").write.parquet(
+        f"{out}/tracked_languages.parquet")
     for name, key in (("repo_sightings", "seq"), ("feed_lines", "line_seq")):
         table = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
         table.repartitionByRange(3, key).sortWithinPartitions(key).write.parquet(
@@ -42,12 +49,36 @@ def test_any_number_of_languages_is_filled(spark):
     assert filled.agg(F.sum("push_count")).first()[0] == 2
 
 
+def test_files_in_reverse_order_give_the_same_counts(spark, data_root, folder_tables):
+    """The file with the latest batches comes first, then the others, each in its own batch."""
+    landing, root = run_folder(spark, "reversed"), run_folder(spark, "late_pushes")
+    files = sorted(spark.read.parquet(f"{folder_tables}/repo_sightings.parquet").inputFiles())
+    for name in reversed(files):
+        spark.read.parquet(name).coalesce(1).write.mode("append").parquet(landing)
+        watermark.stream_push_counts(sightings_stream(spark, landing, "*.parquet"), root)
+    want = late_push_counts(sightings(spark, f"{data_root}/sf0.001"))
+    assert spark.read.parquet(f"{root}/marks").select("epoch").distinct().count() == 3
+    assert_same_rows(rows_of_spark(watermark.read_push_counts(spark, root)), rows_of_spark(want))
+
+
+def test_stream_stops_midway_and_resumes(spark, folder_tables):
+    root = run_folder(spark, "midway")
+    counts = lambda: running.batch_repo_counts(sightings_stream(spark, folder_tables,
+                                                                "repo_sightings.parquet"))
+    epochs = lambda: {r[0] for r in spark.read.parquet(f"{root}/changes").select("epoch")
+                      .distinct().collect()}
+    running.run_state(counts(), root, 4, one_batch=True)
+    assert epochs() == {0}
+    running.run_state(counts(), root, 4)
+    assert epochs() == {0, 1, 2}
+
+
 def test_only_whole_objects_are_pages(spark):
     # Bodies made up for the test.
-    bodies = ['{"items": []}', ' {"items": []} \n', '{"items": []} trailing', '{"items": []} {}',
+    bodies = ['{"items": []}', '{"items": 1, "items": []}', ' {"items": []} \n', '{"items": []} trailing', '{"items": []} {}',
               '{"items": []}, 1', '{"items": []}] x', '[{"items": []}]', "", None]
     pages = spark.createDataFrame([(i, "C", b) for i, b in enumerate(bodies)],
                                   "page_seq bigint, language string, body string")
     rows = scan_search_pages(pages.withColumn("fetched_at", F.current_timestamp()))
     status = {r["page_seq"]: r["status"] for r in rows.collect()}
-    assert [status[i] for i in range(len(bodies))] == ["ok"] * 2 + ["invalid"] * 7
+    assert [status[i] for i in range(len(bodies))] == ["ok"] * 3 + ["invalid"] * 7

@@ -12,6 +12,8 @@ CASES = [
     (ingest.encode_feed, ingest.ENCODE_FEED_SQL),
     (ingest.scan_search_pages, ingest.SCAN_SEARCH_PAGES_SQL),
     (ingest.valid_pages, ingest.VALID_PAGES_SQL),
+    (ingest.poll_coverage, ingest.POLL_COVERAGE_SQL),
+    (serving.delivery_gaps, serving.DELIVERY_GAPS_SQL),
     (ingest.flatten_pages, ingest.FLATTEN_PAGES_SQL),
     (ingest.poll_page_stats, ingest.POLL_PAGE_STATS_SQL),
     (serving.malformed_posts, serving.MALFORMED_POSTS_SQL),

@@ -16,6 +16,7 @@ CASES = [
     (jobs.feed_export_job, jobs.FEED_EXPORT_JOB_SQL),
     (jobs.upsert_repo_latest, jobs.UPSERT_REPO_LATEST_SQL),
     (jobs.merge_word_totals, jobs.MERGE_WORD_TOTALS_SQL),
+    (jobs.dashboard_audit_job, jobs.DASHBOARD_AUDIT_JOB_SQL),
 ]
 
 

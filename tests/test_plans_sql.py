@@ -30,6 +30,9 @@ CASES = [
     (words.word_repo_frequency, words.WORD_REPO_FREQUENCY_SQL),
     (words.bigram_counts, words.BIGRAM_COUNTS_SQL),
     (words.word_trends, words.WORD_TRENDS_SQL),
+    (words.distinctive_words, words.DISTINCTIVE_WORDS_SQL),
+    (words.top_word_sources, words.TOP_WORD_SOURCES_SQL),
+    (activity.language_trend, activity.LANGUAGE_TREND_SQL),
     (activity.repo_first_last_seen, activity.REPO_FIRST_LAST_SEEN_SQL),
     (activity.new_repos_per_batch, activity.NEW_REPOS_PER_BATCH_SQL),
     (activity.repo_language_overlap, activity.REPO_LANGUAGE_OVERLAP_SQL),

@@ -14,6 +14,8 @@ CASES = [
     (streams.resume_after_restart, streams.RESUME_AFTER_RESTART_SQL),
     (streams.late_push_counts_watermark, streams.LATE_PUSH_COUNTS_WATERMARK_SQL),
     (streams.live_dashboard_job, streams.LIVE_DASHBOARD_JOB_SQL),
+    (streams.live_results_job, streams.LIVE_RESULTS_JOB_SQL),
+    (streams.activity_alerts_job, streams.ACTIVITY_ALERTS_JOB_SQL),
 ]
 
 
