@@ -48,17 +48,31 @@ def results_by_batch(pairs: DataFrame) -> DataFrame:
     if bounds is None:
         return pairs.sparkSession.createDataFrame(
             [], "batch_id bigint, language string, total_count bigint")
+    return running_totals(new_repos(pairs), bounds[1])
+
+
+def new_repos(pairs: DataFrame) -> DataFrame:
+    """(batch_id, language, new): repositories seen first in each batch."""
     first = pairs.groupBy(*REPO_KEY).agg(F.min("batch_id").alias("batch_id"))
-    new = first.groupBy("batch_id", "language").agg(F.count(F.lit(1)).alias("new"))
+    return first.groupBy("batch_id", "language").agg(F.count(F.lit(1)).alias("new"))
+
+
+def running_totals(new: DataFrame, last_batch: int) -> DataFrame:
+    """(batch_id, language, total_count) for every batch from a language's first to the last."""
     starts = new.groupBy("language").agg(F.min("batch_id").alias("first_batch"))
-    grid = _language_grid(starts, bounds[1])
+    grid = _language_grid(starts, last_batch)
     filled = grid.join(new, ["batch_id", "language"], "left").fillna(0, ["new"])
     return filled.select("batch_id", "language",
                          F.sum("new").over(_running("language")).cast("long")
                          .alias("total_count"))
 
 
-def _mean_changes(star_rows: DataFrame) -> DataFrame:
+def exact_mean(total: str, n: str) -> F.Column:
+    """``total`` / ``n`` with 18 decimals, so that sums of means don't depend on their order."""
+    return (F.col(total).cast(_EXACT) / F.col(n)).cast(_EXACT)
+
+
+def mean_changes(star_rows: DataFrame) -> DataFrame:
     """(batch_id, language, delta, added): how the sum and number of repository means change."""
     per_repo = Window.partitionBy(*REPO_KEY).orderBy("batch_id")
     running = per_repo.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -68,7 +82,7 @@ def _mean_changes(star_rows: DataFrame) -> DataFrame:
         F.sum("star_n").over(running).alias("c"))
     means = cum.where(F.col("c") > 0).select(
         "batch_id", *REPO_KEY,
-        (F.col("s").cast(_EXACT) / F.col("c")).cast(_EXACT).alias("mean"))
+        exact_mean("s", "c").alias("mean"))
     prev = F.lag("mean").over(per_repo)
     changes = means.select(
         "batch_id", "language",
@@ -89,9 +103,13 @@ def average_stars_by_batch(star_rows: DataFrame) -> DataFrame:
     if bounds is None:
         return star_rows.sparkSession.createDataFrame(
             [], "batch_id bigint, language string, average_star double")
-    per_batch = _mean_changes(star_rows)
+    return running_means(mean_changes(star_rows), bounds[1])
+
+
+def running_means(per_batch: DataFrame, last_batch: int) -> DataFrame:
+    """(batch_id, language, average_star) as of every batch, from the rows of ``mean_changes``."""
     starts = per_batch.groupBy("language").agg(F.min("batch_id").alias("first_batch"))
-    grid = _language_grid(starts, bounds[1])
+    grid = _language_grid(starts, last_batch)
     filled = grid.join(per_batch, ["batch_id", "language"], "left")
     total = F.sum(F.coalesce("delta", F.lit(0).cast(_EXACT))).over(_running("language"))
     repos = F.sum(F.coalesce("added", F.lit(0))).over(_running("language"))
@@ -110,9 +128,8 @@ def result_changes(repo_batches: DataFrame) -> DataFrame:
         return changes.select(F.lit(result).alias("result"), "language", word.alias("word"),
                               "batch_id", value.cast("double").alias("value"))
 
-    new = (repo_batches.groupBy(*REPO_KEY).agg(F.min("batch_id").alias("batch_id"))
-           .groupBy("batch_id", "language").agg(F.count(F.lit(1)).alias("new")))
-    means = _mean_changes(repo_batches.select("batch_id", *REPO_KEY, "star_sum", "star_n"))
+    new = new_repos(repo_batches)
+    means = mean_changes(repo_batches.select("batch_id", *REPO_KEY, "star_sum", "star_n"))
     so_far = _running("language")
     pushes = repo_batches.groupBy("batch_id", "language").agg(F.count(F.lit(1)).alias("n"))
     counts = cumulative_word_counts(repo_batches.where("n_desc > 0"), "last_desc")

@@ -42,8 +42,17 @@ def word_counts_by_batch(sightings: DataFrame) -> DataFrame:
 
 def cumulative_word_counts(picks: DataFrame, text_col: str = "description") -> DataFrame:
     """Running word totals per batch from (batch_id, language, text) picks."""
-    per_batch = (words_of_picks(picks, text_col)
-                 .groupBy("batch_id", *WORD_KEY).agg(F.count(F.lit(1)).alias("pieces")))
+    return running_word_counts(batch_pieces(picks, text_col))
+
+
+def batch_pieces(picks: DataFrame, text_col: str = "description") -> DataFrame:
+    """(batch_id, language, word, pieces) of the picked descriptions."""
+    return (words_of_picks(picks, text_col)
+            .groupBy("batch_id", *WORD_KEY).agg(F.count(F.lit(1)).alias("pieces")))
+
+
+def running_word_counts(per_batch: DataFrame) -> DataFrame:
+    """``batch_pieces`` added up from batch to batch: (batch_id, language, word, word_count)."""
     running = (Window.partitionBy(*WORD_KEY).orderBy("batch_id")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return per_batch.select("batch_id", *WORD_KEY,

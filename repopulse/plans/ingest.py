@@ -172,6 +172,7 @@ n AS (SELECT page_seq, language, fetched_at, item_count, list_distinct(list_filt
 l AS (SELECT *, lag(names) OVER (PARTITION BY language ORDER BY page_seq) AS previous FROM n)
 SELECT page_seq, language, timezone('UTC', fetched_at) AS fetched_at, len(names) AS repos,
        CASE WHEN previous IS NOT NULL THEN len(list_intersect(names, previous)) END AS repeated,
-       coalesce(item_count >= 50 AND len(list_intersect(names, previous)) = 0, false) AS possible_gap
+       previous IS NOT NULL AND item_count >= 50 AND len(list_intersect(names, previous)) = 0
+         AS possible_gap
 FROM l
 """

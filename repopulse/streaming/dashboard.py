@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repopulse.functions.time import batch_end, format_utc
-from repopulse.operators.dashboard import batch_payloads, result_rows, results_since
+from repopulse.operators.dashboard import (
+    Totals, batch_payloads, folded, result_rows, results_since,
+)
 from repopulse.operators.repo_batch import BATCH_KEY, pick_description
 from repopulse.sinks.console import PREVIEW_ROWS, preview
 from repopulse.sinks.delivery import Send, deliver
 from repopulse.sources import feed
 from repopulse.streaming.changelog import write_epoch
 
+#: Batches behind the newest one that late lines may add to at no extra cost.
+OPEN_BATCHES = 60
+PROGRESS = "newest bigint, upto bigint, made bigint, since bigint"
+
 
 def as_sightings(decoded: DataFrame) -> DataFrame:
     """Decoded feed records as sightings; arrival order (line_seq, record_no) is the seq."""
@@ -38,8 +46,38 @@ def merged_batches(partials: DataFrame) -> DataFrame:
         F.col("n_desc"), F.col("latest_desc")).alias("last_desc"))
 
 
+class Progress(NamedTuple):
+    """What a micro-batch leaves for the next one."""
+
+    newest: int | None = None  # greatest batch so far
+    upto: int | None = None  # last batch in the totals; none were made yet without it
+    made: int = 0  # epoch whose totals hold
+    since: int = 0  # first epoch with records of batches after ``upto``
+
+
+def _read_progress(spark: SparkSession, root: str, epoch_id: int) -> Progress:
+    if not epoch_id:
+        return Progress()
+    return Progress(*spark.read.schema(PROGRESS).parquet(f"{root}/progress/epoch={epoch_id - 1}").first())
+
+
+def _open_batches(spark: SparkSession, root: str, progress: Progress, epoch_id: int) -> DataFrame:
+    """What the epochs since ``progress.since`` added to batches that aren't in the totals."""
+    folders = [f"{root}/batches/epoch={e}" for e in range(progress.since, epoch_id + 1)]
+    found = spark.read.option("basePath", f"{root}/batches").parquet(*folders)
+    return found if progress.upto is None else found.where(F.col("batch_id") > progress.upto)
+
+
+def _read_totals(spark: SparkSession, root: str, progress: Progress) -> Totals | None:
+    if progress.upto is None:
+        return None
+    return Totals(progress.upto, *[spark.read.parquet(f"{root}/totals/{name}/epoch={progress.made}")
+                                   for name in Totals._fields[1:]])
+
+
 def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
-                   trigger: str | None = "60 seconds", show: bool = False) -> StreamingQuery:
+                   trigger: str | None = "60 seconds", show: bool = False,
+                   open_batches: int = OPEN_BATCHES) -> StreamingQuery:
     """Run the dashboard job over a stream of feed lines.
 
     Each micro-batch is decoded once. Unreadable records go to ``root/rejects`` with their
@@ -50,6 +88,10 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
     Batches may come in several files and in any order: newer results replace older ones of
     the same batches. Everything is kept by epoch, so a retried epoch rewrites its own rows.
 
+    The newest ``open_batches`` batches, up to twice as many, stay open; older ones are folded
+    into totals. So a micro-batch reads the totals and the records of open batches, however long
+    the stream has run. Only lines for a folded batch have all batches counted again.
+
     ``trigger`` None processes what is available and stops (replays and tests); the default
     runs one micro-batch per minute. ``show`` prints a preview of the newest batch's results.
     Returns the query, to await or stop.
@@ -60,12 +102,21 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
         write_epoch(feed.rejected_rows(parsed), epoch_id, f"{root}/rejects")
         write_epoch(partial_batches(feed.accepted_rows(parsed)), epoch_id, f"{root}/batches")
         parsed.unpersist()
-        partials = spark.read.parquet(f"{root}/batches").where(F.col("epoch") <= epoch_id)
-        touched = partials.where(F.col("epoch") == epoch_id).agg(
+        touched = spark.read.parquet(f"{root}/batches/epoch={epoch_id}").agg(
             F.min("batch_id"), F.max("batch_id")).first()
-        if touched[0] is None:
-            return
-        results = results_since(merged_batches(partials), touched[0])
+        progress = _read_progress(spark, root, epoch_id)
+        if touched[0] is not None:
+            progress = publish(spark, epoch_id, touched, progress)
+        write_epoch(spark.createDataFrame([progress], PROGRESS), epoch_id, f"{root}/progress")
+
+    def publish(spark: SparkSession, epoch_id: int, touched: Row, progress: Progress) -> Progress:
+        """Results from the earliest batch touched on; then fold what is old enough."""
+        late = progress.upto is not None and touched[0] <= progress.upto
+        known = progress._replace(upto=None, since=0) if late else progress
+        totals = _read_totals(spark, root, known)
+        partials = _open_batches(spark, root, known, epoch_id)
+        batches = merged_batches(partials)
+        results = results_since(batches, touched[0], totals)
         if show:
             for name, table in results.items():
                 newest = table.where(F.col("batch_id") == touched[1]).drop("batch_id")
@@ -80,6 +131,18 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
         else:
             deliver(payloads, send)
 
+        newest = touched[1] if progress.newest is None else max(touched[1], progress.newest)
+        upto = max(newest - open_batches, progress.upto) if late else newest - open_batches
+        first = partials.agg(F.min("batch_id")).first()[0]
+        due = late or upto - (first - 1 if known.upto is None else known.upto) >= open_batches
+        if not due:
+            return progress._replace(newest=newest)
+        new = folded(batches, upto, totals)
+        for name in Totals._fields[1:]:
+            write_epoch(getattr(new, name), epoch_id, f"{root}/totals/{name}")
+        since = partials.where(F.col("batch_id") > upto).agg(F.min("epoch")).first()[0]
+        return Progress(newest, upto, epoch_id, since)
+
     writer = lines.writeStream.foreachBatch(sink).option("checkpointLocation", f"{root}/checkpoint")
     query = (writer.trigger(processingTime=trigger) if trigger
              else writer.trigger(availableNow=True)).start()

@@ -253,3 +253,31 @@ def test_live_mode_runs_until_stopped(spark, sf001, workdir):
     assert final == totals
     payloads = spark.read.parquet(os.path.join(root, "payloads"))
     assert payloads.where("name = 'pushCount'").count() == decoded.select("batch_id").distinct().count()
+
+
+def test_live_dashboard_reads_open_batches_and_totals(spark, workdir):
+    # Feed lines made up for the test: a file for each batch, then lines for two folded batches.
+    landing, root = os.path.join(workdir, "in"), os.path.join(workdir, "live")
+    os.makedirs(landing)
+    line = lambda b, k: (10 * b + k, datetime(2026, 3, 2, 0, b, tzinfo=timezone.utc),
+                         f"{'C' if b % 3 else 'Go'}\tr/{(b * k) % 5}\t{b + k}\tword{b % 4} all\tNone")
+    files = [[line(b, k) for k in range(3)] for b in range(9)]
+    files += [[line(2, 4), line(4, 5)], [line(9, 1)], [line(9, 2), line(8, 5)]]
+    progress = []
+    for number, rows in enumerate(files):
+        pq.write_table(pa.table({"line_seq": [r[0] for r in rows], "received_at": pa.array(
+            [r[1] for r in rows], pa.timestamp("us", "UTC")), "line": [r[2] for r in rows]}),
+            os.path.join(landing, f"feed_lines-{number:02}.parquet"))
+        live.live_dashboard(feed_stream(spark, landing), root, trigger=None, open_batches=2)
+        progress.append(live._read_progress(spark, root, number + 1))
+    assert [p.upto for p in progress[:6]] == [None, None, None, 1, 1, 3]
+    for epoch, before in enumerate(progress[:8], 1):  # records of at most four batches are read
+        read = live._open_batches(spark, root, before, epoch)
+        assert read.select("batch_id").distinct().count() <= 4
+        assert len({f.split("epoch=")[1].split("/")[0] for f in read.inputFiles()}) <= 4
+    assert (progress[9].since, progress[9].upto) == (7, 6)  # all counted again after late lines
+
+    once = os.path.join(workdir, "once")
+    live.live_dashboard(feed_stream(spark, landing, max_files=100), once, trigger=None)
+    assert_same_rows(rows_of_spark(live.published_results(spark, root)),
+                     rows_of_spark(live.published_results(spark, once)))
