@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from repopulse.llm.components import connected_components
@@ -14,6 +16,8 @@ from repopulse.llm.hashed import mix, shingle_sets, text_groups, word_hashes
 from repopulse.llm.stored import stored
 from repopulse.session import ship_code
 
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+ROWS_AT_ONCE = 1000
 #: Shingles compared in one task; larger groups are dealt to several tasks.
 SHINGLES_AT_ONCE = 1_000_000
 #: Cells in which shingles are counted together, to put the frequent ones last.
@@ -130,10 +134,11 @@ def _with_tasks(members: DataFrame) -> DataFrame:
     return stored(members.join(tasks, "root"), "similarity")
 
 
-def _rare_ties(sets: DataFrame, percent: int) -> DataFrame:
+def _rare_ties(over_sets: Callable[[Step, str], DataFrame], percent: int) -> DataFrame:
     """Ties (a, b) between sets of a large group that share a rare shingle.
 
-    One more token order, by rarity: shingles are counted in CELLS cells over all these sets,
+    ``over_sets`` runs a step over the sets' shingles where they are made, so that a task has one
+    Python worker. One more token order, by rarity: shingles are counted in CELLS cells over all these sets,
     and the least counted come first. Similar sets share one of their first shingles, while
     passages that many texts have in common come last and tie nothing.
     """
@@ -146,7 +151,7 @@ def _rare_ties(sets: DataFrame, percent: int) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])],
                                          ["cell", "n"])
 
-    counted = (sets.select("shingles").mapInArrow(tally, "cell bigint, n bigint")
+    counted = (over_sets(tally, "cell bigint, n bigint")
                .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
     counts = np.zeros(CELLS, np.int64)
     counts[counted["cell"].to_numpy()] = counted["n"].to_numpy()
@@ -167,11 +172,23 @@ def _rare_ties(sets: DataFrame, percent: int) -> DataFrame:
                 batch.column("set_id").take(whose)], ["root", "token", "set_id"])
 
     same = Window.partitionBy("root", "token")
-    return (sets.mapInArrow(first, "root bigint, token bigint, set_id bigint")
+    return (over_sets(first, "root bigint, token bigint, set_id bigint")
             .select(F.col("set_id").alias("a"), F.min("set_id").over(same).alias("b"))
             .where("a != b"))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Send whole texts to Python workers ROWS_AT_ONCE at a time, not ten times as many."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, ROWS_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Groups of documents linked by word ``shingle``-grams of Jaccard similarity >= percent / 100.
@@ -186,6 +203,11 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
     reachable by links, itself included), set_id. Null and empty texts, and texts without words,
     have n_shingles 0 and are linked with nothing. Repeated rows are copies of each other.
     """
+    with small_batches(docs.sparkSession):
+        return _similar(docs, shingle, percent, id_col, text_col)
+
+
+def _similar(docs: DataFrame, shingle: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     spark = docs.sparkSession
     ship_code(spark)
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"),
@@ -251,7 +273,9 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets_of(batch)[2])],
                                              ["text", "set_id"])
 
-    def shingles_of(chosen: DataFrame) -> DataFrame:
+    def shingles_of(chosen: DataFrame, then: Step = lambda sets: sets,
+                    schema: str = "root bigint, tasks int, set_id bigint, shingles array<bigint>"
+                    ) -> DataFrame:
         few = chosen.count() <= BROADCAST_ROWS
         columns = ["text", "root", "tasks", "set_id"]
         found = rows.join(F.broadcast(chosen) if few else chosen, "id").select(columns)
@@ -261,12 +285,11 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80,
                 with_set, "text string, set_id bigint")
             found = found.union(texts.join(F.broadcast(unnamed) if few else unnamed, "set_id")
                                 .dropDuplicates(["set_id"]).select(columns))
-        return found.mapInArrow(
-            read_again, "root bigint, tasks int, set_id bigint, shingles array<bigint>")
+        return found.mapInArrow(lambda batches: then(read_again(batches)), schema)
 
     large = members.where("tasks > 1")
     if not large.isEmpty():
-        parted = connected_components(_rare_ties(shingles_of(large), percent))
+        parted = connected_components(_rare_ties(partial(shingles_of, large), percent))
         members = _with_tasks(members.where("tasks = 1").drop("tasks").unionByName(
             large.drop("tasks", "root").join(parted, F.col("set_id") == F.col("node"))
             .drop("node")))
