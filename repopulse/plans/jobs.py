@@ -41,6 +41,16 @@ def feed_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DECODED_FEED).parquet(f"{root}/{landing.SIGHTINGS_TABLE}")
 
 
+def feed_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the feed with the records put back together that unescaped text cut or split.
+
+    Unreadable records and stray pieces go to a table of their own, with the reason.
+    """
+    root = run_folder(spark, "feed_repair")
+    landing.land_repaired_feed(feed_lines(spark, data_dir), root)
+    return spark.read.schema(DECODED_FEED).parquet(f"{root}/{landing.SIGHTINGS_TABLE}")
+
+
 def page_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land search results as sightings, each page once; a rerun adds nothing."""
     root = run_folder(spark, "page_landing")

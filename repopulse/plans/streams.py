@@ -9,8 +9,11 @@ to show that a restart neither loses nor repeats records.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repopulse.operators.alerts import activity_alerts
+from repopulse.operators.repo_batch import pick_description
+from repopulse.operators.rolling import rolling_dashboard
 from repopulse.session import run_folder
 from repopulse.sinks.delivery import Send
 from repopulse.sources.tables import tracked_languages
@@ -141,6 +144,47 @@ FROM h WHERE n = 60 AND (60 * push_count - s) * (60 * push_count - s) > 9 * (60
 """.format(filled=ZERO_FILLED_PUSH_COUNTS_SQL)
 
 
+def rolling_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard over the last 24 hours, for every hour, from batches kept on the stream.
+
+    The stream is stopped after its first file and resumed.
+    """
+    root = run_folder(spark, "rolling_dashboard")
+    for one_batch in (True, False):
+        running.run_state(running.running_batches(sightings_stream(
+            spark, data_dir, SIGHTINGS_FILE)), root, _cores(spark), one_batch=one_batch)
+    state = running.read_state(
+        spark, root, running.PICK_KEY, "batch_id bigint, language string, repository string, "
+        "star_n bigint, star_sum bigint, n_desc bigint, latest_desc string")
+    return rolling_dashboard(state.withColumn("last_desc", pick_description(
+        F.col("n_desc"), F.col("latest_desc"))))
+
+
+ROLLING_DASHBOARD_JOB_SQL = """
+WITH s AS (SELECT DISTINCT * REPLACE (timezone('UTC', ingest_ts) AS ingest_ts) FROM repo_sightings),
+b AS (SELECT date_trunc('hour', min(ingest_ts)) AS lo, date_trunc('hour', max(ingest_ts)) AS hi FROM s),
+ends AS (SELECT unnest(range(lo + INTERVAL 1 HOUR, hi + INTERVAL 2 HOUR, INTERVAL 1 HOUR)) AS period_end
+         FROM b),
+x AS (SELECT * FROM ends JOIN s ON ingest_ts < period_end AND ingest_ts >= period_end - INTERVAL 24 HOUR),
+r AS (SELECT period_end, language, repository, avg(stars) AS m,
+             bool_or(ingest_ts >= period_end - INTERVAL 1 MINUTE) AS late
+      FROM x GROUP BY period_end, language, repository),
+n AS (SELECT period_end, language, count(*) AS total_count, count(*) FILTER (WHERE late) AS push_count,
+             avg(m) AS average_star FROM r GROUP BY ALL),
+p AS (SELECT period_end, language, string_split(CASE WHEN count(*) > 1
+             THEN regexp_replace(arg_max(description, seq), '[^a-zA-Z ]', '', 'g')
+             ELSE arg_max(description, seq) END, ' ') AS pieces
+      FROM x WHERE description <> 'None' GROUP BY period_end, batch_id, language, repository),
+w AS (SELECT period_end, language, word, count(*) AS word_count
+      FROM (SELECT period_end, language, unnest(pieces) AS word FROM p) GROUP BY ALL),
+t AS (SELECT *, row_number() OVER (PARTITION BY period_end, language ORDER BY word_count DESC, word) AS k
+      FROM w),
+l AS (SELECT period_end, language, list({'word': word, 'word_count': word_count} ORDER BY k) AS top_words
+      FROM t WHERE k <= 11 GROUP BY ALL)
+SELECT n.*, coalesce(top_words, []) AS top_words FROM n LEFT JOIN l USING (period_end, language)
+"""
+
+
 def late_push_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute push counts on the stream, dropping rows behind a ten-minute watermark."""
     root = run_folder(spark, "late_push_counts")

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from repopulse.functions.time import batch_of
 from repopulse.sources import feed, pages
+from repopulse.sources.feed_repair import repaired_records, repaired_sightings
 
 SIGHTINGS_TABLE = "sightings"
 REJECTS_TABLE = "rejects"
@@ -18,16 +18,19 @@ QUARANTINE_TABLE = "quarantine"
 def land_feed(lines: DataFrame, root: str) -> None:
     """Write accepted records to ``root/sightings`` and rejects (with reason) to ``root/rejects``.
 
-    The lines are scanned once: the split records are kept (memory, spilling to disk) while
-    both tables are written; a lost executor only recomputes its own part. Both tables are
-    replaced, so a rerun over the same input leaves the same tables.
+    Each table is one plain scan of the lines. Both are replaced, so a rerun over the same input
+    leaves the same tables.
     """
-    parsed = feed.parse_records(feed.feed_records(lines)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        feed.accepted_rows(parsed).write.mode("overwrite").parquet(f"{root}/{SIGHTINGS_TABLE}")
-        feed.rejected_rows(parsed).write.mode("overwrite").parquet(f"{root}/{REJECTS_TABLE}")
-    finally:
-        parsed.unpersist()
+    feed.decode_feed(lines).write.mode("overwrite").parquet(f"{root}/{SIGHTINGS_TABLE}")
+    feed.feed_rejects(lines).write.mode("overwrite").parquet(f"{root}/{REJECTS_TABLE}")
+
+
+def land_repaired_feed(lines: DataFrame, root: str) -> None:
+    """``land_feed`` with split records put back together; see ``feed_repair``."""
+    records = repaired_records(lines)
+    repaired_sightings(records).write.mode("overwrite").parquet(f"{root}/{SIGHTINGS_TABLE}")
+    (records.where("reason IS NOT NULL").select("line_seq", "record_no", "reason", "record")
+     .write.mode("overwrite").parquet(f"{root}/{REJECTS_TABLE}"))
 
 
 def _landed_keys(spark: SparkSession, path: str) -> DataFrame | None:

@@ -18,7 +18,7 @@ from repopulse.operators.sightings import dedup_sightings
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_STARS = "bad_stars"
 
-_ISO_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
+ISO_Z = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z$"
 _PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -38,7 +38,13 @@ def feed_records(lines: DataFrame) -> DataFrame:
             .where(F.col("record") != ""))
 
 
-def _reason(fields: Column, stars_text: Column) -> Column:
+def stars_text(fields: Column) -> Column:
+    """The star field without white space around it."""
+    return F.regexp_replace(F.get(fields, F.lit(2)), _EDGE_SPACE, "")
+
+
+def reason_of(fields: Column, stars_text: Column) -> Column:
+    """Why a record with these fields can't be read, null if it can."""
     plain = stars_text.rlike(_PLAIN_INTEGER) & stars_text.try_cast("long").isNotNull()
     return (F.when(F.size(fields) < 4, F.lit(TOO_FEW_FIELDS))
             .when(~plain | stars_text.isNull(), F.lit(BAD_STARS)))
@@ -47,11 +53,11 @@ def _reason(fields: Column, stars_text: Column) -> Column:
 def parse_records(records: DataFrame) -> DataFrame:
     """Split records into fields and attach the rejection reason (null when readable)."""
     fields = F.split("record", "\t", -1)
-    stars_text = F.regexp_replace(F.get(F.col("f"), 2), _EDGE_SPACE, "")
+    stars = stars_text(F.col("f"))
     pushed = F.get(F.col("f"), 4)
     return (records.withColumn("f", fields)
-            .withColumn("reason", _reason(F.col("f"), stars_text))
-            .withColumn("stars_text", stars_text)
+            .withColumn("reason", reason_of(F.col("f"), stars))
+            .withColumn("stars_text", stars)
             .withColumn("pushed_text", pushed))
 
 
@@ -71,7 +77,7 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
         F.get(F.col("f"), 1).alias("repository"),
         F.col("stars_text").try_cast("long").alias("stars"),
         usable_description(F.get(F.col("f"), 3)).alias("description"),
-        F.when(pushed.rlike(_ISO_Z), parse_utc(pushed)).alias("pushed_at"))
+        F.when(pushed.rlike(ISO_Z), parse_utc(pushed)).alias("pushed_at"))
 
 
 def feed_rejects(lines: DataFrame) -> DataFrame:

@@ -37,6 +37,15 @@ def running_picks(stream: DataFrame) -> DataFrame:
         F.max_by(desc, F.when(desc.isNotNull(), F.col("seq"))).alias("latest_desc")))
 
 
+def running_batches(stream: DataFrame) -> DataFrame:
+    """``running_picks`` with the star counts and sums of each (batch, language, repository)."""
+    desc = usable_description("description")
+    return (stream.dropDuplicates(["seq"]).groupBy(*PICK_KEY).agg(
+        F.count("stars").alias("star_n"), F.sum("stars").alias("star_sum"),
+        F.count(desc).alias("n_desc"),
+        F.max_by(desc, F.when(desc.isNotNull(), F.col("seq"))).alias("latest_desc")))
+
+
 def words_from_picks(picks: DataFrame) -> DataFrame:
     """Dashboard word totals from the per-batch picks."""
     text = pick_description(F.col("n_desc"), F.col("latest_desc"))

@@ -16,6 +16,7 @@ CASES = [
     (streams.live_dashboard_job, streams.LIVE_DASHBOARD_JOB_SQL),
     (streams.live_results_job, streams.LIVE_RESULTS_JOB_SQL),
     (streams.activity_alerts_job, streams.ACTIVITY_ALERTS_JOB_SQL),
+    (streams.rolling_dashboard_job, streams.ROLLING_DASHBOARD_JOB_SQL),
 ]
 
 
