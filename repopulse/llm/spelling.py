@@ -62,8 +62,9 @@ def near_words(words: DataFrame) -> DataFrame:
     number of words that have them. Of two near words, one has the lower last prefix rank, and
     one of its pivots is in the other's prefix. That bigram stands either as far from the start
     of both words, after equal letters, or as far from the end, before equal letters. So the
-    join key is a pivot with all letters on one side of it. Lengths, the sets of letters, which an
-    edit changes by two at most, and then the exact edit distance are checked on what it joins.
+    join key is a pivot with all letters on one side of it, and one of the three lengths that the
+    other word may have. The sets of letters, which an edit changes by two at most, and then the
+    exact edit distance are checked on what it joins.
     """
     ship_code(words.sparkSession)
     grams = (words.select(F.explode(F.array_distinct(F.transform(
@@ -102,9 +103,10 @@ def near_words(words: DataFrame) -> DataFrame:
     keys = words.select("word", "n").mapInArrow(
         index, "word string, n bigint, size int, letters bigint, last int, pivot boolean, key bigint")
     keys = stored(keys, "spelling")
-    a, b = keys.where("pivot").alias("a"), keys.alias("b")
-    pairs = (a.join(b, "key").where("a.last <= b.last AND abs(a.size - b.size) <= 1 "
-                                    "AND bit_count(a.letters ^ b.letters) <= 2")
+    a, b = keys.where("pivot").withColumn("size", F.explode(F.sequence(
+        F.col("size") - 1, F.col("size") + 1))).alias("a"), keys.alias("b")
+    pairs = (a.join(b, ["key", "size"])
+             .where("a.last <= b.last AND bit_count(a.letters ^ b.letters) <= 2")
              .where(F.levenshtein("a.word", "b.word", 1) == 1))
     both = pairs.select(F.explode(F.array(
         F.struct(F.col("a.word").alias("word"), F.col("b.word").alias("other"),
