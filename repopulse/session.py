@@ -8,6 +8,7 @@ from contextlib import contextmanager
 import uuid
 import zipfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every job of the library relies on or benefits from.
@@ -106,6 +107,12 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def require_unwritten(error: AnalysisException) -> None:
+    """Raise ``error`` again unless it says that nothing has been written to the path yet."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the checkpoint folder so later stages start from it.
 

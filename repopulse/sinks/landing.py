@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from repopulse.functions.time import batch_of
+from repopulse.session import require_unwritten
 from repopulse.sources import feed, pages
 from repopulse.sources.feed_repair import repaired_records, repaired_sightings
 
@@ -36,7 +37,8 @@ def land_repaired_feed(lines: DataFrame, root: str) -> None:
 def _landed_keys(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path).select("page_seq").distinct()
-    except AnalysisException:
+    except AnalysisException as error:
+        require_unwritten(error)
         return None
 
 

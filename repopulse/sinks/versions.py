@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from repopulse.session import require_unwritten
+
 
 def commits_path(root: str) -> str:
     return f"{root}/_commits"
@@ -20,7 +22,8 @@ def latest_version(spark: SparkSession, root: str) -> int:
     try:
         row = spark.read.schema("version long").json(commits_path(root)).agg(
             {"version": "max"}).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        require_unwritten(error)
         return 0
     return int(row[0]) if row and row[0] is not None else 0
 

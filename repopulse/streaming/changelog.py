@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from repopulse.session import prefer_rocksdb_state, state_partitions
+from repopulse.session import prefer_rocksdb_state, require_unwritten, state_partitions
 
 
 def write_epoch(df: DataFrame, epoch_id: int, path: str) -> None:
@@ -36,7 +36,8 @@ def read_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """All rows written to the epoch folders (for append-only outputs)."""
     try:
         return spark.read.parquet(path).drop("epoch")
-    except AnalysisException:
+    except AnalysisException as error:
+        require_unwritten(error)
         return spark.createDataFrame([], schema)
 
 
@@ -51,7 +52,8 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) ->
     """
     try:
         changes = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        require_unwritten(error)
         return spark.createDataFrame([], schema)
     try:
         compacted = spark.read.parquet(_compacted_path(path))
@@ -59,8 +61,8 @@ def read_latest(spark: SparkSession, path: str, keys: list[str], schema: str) ->
         base = compacted.where(F.col("upto") == upto).drop("upto").withColumn(
             "epoch", F.lit(upto).cast(changes.schema["epoch"].dataType))
         changes = base.unionByName(changes.where(F.col("epoch") > upto))
-    except AnalysisException:
-        pass
+    except AnalysisException as error:
+        require_unwritten(error)
     values = [c for c in changes.columns if c not in keys and c != "epoch"]
     latest = changes.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "epoch").alias("_s"))
@@ -75,7 +77,8 @@ def compact(spark: SparkSession, path: str, keys: list[str], schema: str) -> int
     """
     try:
         upto = spark.read.parquet(path).agg(F.max("epoch")).first()[0]
-    except AnalysisException:
+    except AnalysisException as error:
+        require_unwritten(error)
         return None
     if upto is None:
         return None
