@@ -25,13 +25,50 @@ HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"(?:[0-
 #: High-recall patterns whose matches the model judges.
 PROPOSALS = {
     "contact": r"(?<![^\s@])[^\s@]++@[^\s@]++",
-    "number": r"(?<![0-9])[+(]?[0-9][0-9\x20().+-]{6,}+",
-    "secret": r"(?i)(?:token|secret|password|api_?key|access_?key)\s?[=:]\s?[\"']?[\w+/=-]{8,}+",
-    "code": r"(?<![0-9A-Za-z])[0-9a-f]{20,}+",
+    "number": r"(?<![0-9A-Za-z])[+(]?[0-9](?:[\x20().+-]{0,3}+[0-9]){5,30}+(?![0-9A-Za-z])",
+    "secret": r"(?i)(?:token|secret|password|passwd|pwd|bearer|api[_\x20-]?key|access[_\x20-]?key)"
+              r"[\"']?[\s=:]{1,3}+[\"']?[^\s\"',;]{6,}+",
+    "code": r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[\w+/-]{16,}+",
+    "account": r"(?<![0-9A-Za-z])[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]{4}){3,7}+"
+               r"(?:\x20?[0-9A-Z]{1,3})?+(?![0-9A-Za-z])",
 }
-#: Documents that the model learns from at most, chosen by a hash of their ids.
-TRAINING_DOCUMENTS = 20_000
-#: Share of right redactions that a threshold must reach on held-out candidates.
+#: Kinds of proposals that say nothing new where a base span covers a part of them.
+SAME_AS_BASE = ("contact", "number")
+#: What the model learns to redact. # stands for a figure, ~ and ^ for a small and a capital
+#: letter, % for a hexadecimal figure, $ for a capital letter or figure and * for any letter or
+#: figure, each drawn anew.
+PERSONAL = (
+    "~~~~~~@~~~~~~~~", "~~~~.~~~~~~@~~~~~", "~~~~##@~~~~~~",
+    "(0##) ###-####", "(###) ###-####", "0## ### ## ##", "0## ########", "0##-#######",
+    "###-###-####", "00## ### #######", "0#### ######", "###.###.####", "###-##-####",
+    "password: ~~~~~~##", "password=^~~~~###", "Password: *#*********", "passwd=~~~##~~~",
+    "pwd=~~~~~####", 'token = "' + "%" * 40 + '"', "token: " + "*" * 24, "secret=" + "*" * 32,
+    "api_key: " + "*" * 32, 'API key "' + "*" * 20 + '"', "access_key=" + "*" * 20,
+    "Bearer " + "*" * 40, "AKIA" + "$" * 16, "ghp_" + "*" * 36, "sk-" + "*" * 48,
+    "xoxb-##########-" + "*" * 24, "*" * 40,
+    "DE## #### #### #### #### ##", "DE" + "#" * 20, "GB## ^^^^ #### #### #### ##",
+    "FR## #### #### #### #### #### ###", "NL##^^^^##########",
+)
+#: What looks like it and is to stay, written in the same way.
+HARMLESS = (
+    "~~~~~~@#.#.#", "#@~~~", "~~~~()@~~~~", "##@##",
+    "20##-##-##", "20##-##-## ##", "##.##.20##", "19##-20##", "19## - 20##", "#######", "########",
+    "##########", "#" * 13, "#" * 16, "0" + "#" * 15, "#### ####", "#### #### #### ####",
+    "#.###.###", "##.###.###", "### ### ###",
+    "#.#.#.#.#", "# # # # # #", "# + # - # + #", "978-#-##-######-#",
+    "token ~~~~~~~~", "password ~~~~~~~~~", "secret ~~~~~~", "bearer ~~~~~~~", "tokens: ~~~~~~~~",
+    "secret: ~~~~~~~~~", "passwords ~~~~~~~",
+    "commit " + "%" * 40, "sha256:" + "%" * 64, "md5 " + "%" * 32, "%" * 40, "%" * 32,
+    "%%%%%%%%-%%%%-%%%%-%%%%-%%%%%%%%%%%%", "~~~~~/~~~~~~/20##/##", "~~~~~~-~~~~-~~~~~~~-##",
+    "~~~~~~~_~~~~~~~_##", "^~~~~~~^~~~~~~~^~~~#",
+    "^^## ^^^^ ^^^^ ^^^^ ^^^^", "^^##^^^^^^^^^^^^",
+)
+DRAWN = {"#": "0123456789", "~": "abcdefghijklmnopqrstuvwxyz", "^": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+         "%": "0123456789abcdef", "$": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+         "*": "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"}
+#: Places in documents that each example is put into, about; chosen by a hash.
+CONTEXTS = 200
+#: Share of right redactions that a threshold must reach on held-out examples.
 PRECISION = 0.98
 SPAN = "struct<start:int,end:int,value:string>"
 
@@ -75,14 +112,18 @@ def _valid(kind: str, value: Column) -> Column:
 def _features(kind: Column, x: Column, text: Column) -> list[Column]:
     """Format of a proposed span and its surroundings, as numbers."""
     value, count = x["value"], lambda p: F.regexp_count(x["value"], F.lit(p))
-    before = F.substring(text, F.greatest(x["start"] - 11, F.lit(1)), F.least(x["start"],
-                                                                              F.lit(12)))
+    before = F.substring(text, F.greatest(x["start"] - 13, F.lit(1)), F.least(x["start"],
+                                                                              F.lit(14)))
     return [c.cast("double") for c in (
         *[kind == k for k in PROPOSALS], F.length(value), F.length(digits(value)),
-        count("[A-Za-z]"), count(r"[ ().-]"), count(r"\."), value.startswith("+"),
-        count(r"@[A-Za-z0-9-]+\.[A-Za-z0-9]"), count("[=:]"),
-        F.length(digits(value)).between(13, 19) & passes_luhn(value),
-        F.rlike(before, F.lit(r"[=:]\s?[\"']?$")), F.rlike(before, F.lit("[A-Za-z]$")))]
+        count("[a-z]"), count("[A-Z]"), count("[g-zG-Z]"), count(r"[ ().-]+"), count(r"\."),
+        count("[/_]"), count("[0-9]+"), F.rlike(value, F.lit(r"^(?:\(|0)")),
+        F.rlike(value, F.lit(r"(?:^|[^0-9])(?:19|20)[0-9]{2}(?:$|[^0-9])")),
+        F.rlike(value, F.lit(r"^[(]?[0-9]{3}[) .-]+[0-9]{2,3}[ .-][0-9]{4}")),
+        F.rlike(value, F.lit("@.*[a-z]{2}")), count("[=:]"),
+        F.rlike(before, F.lit(r"[=:]\s?[\"']?$")), F.rlike(before, F.lit("[A-Za-z]$")),
+        F.rlike(F.substring(text, x["end"] + 1, F.lit(1)), F.lit("[A-Za-z0-9]")),
+        F.rlike(before, F.lit(r"(?i)(?:token|secret|passw|pwd|key|bearer)[^A-Za-z]*$")))]
 
 
 def with_proposals(docs: DataFrame, text_col: str) -> DataFrame:
@@ -105,10 +146,11 @@ def with_proposals(docs: DataFrame, text_col: str) -> DataFrame:
             .withColumn("_proposed", F.concat(*[proposed(k, p) for k, p in PROPOSALS.items()])))
 
 
-def _overlaps(x: Column) -> Column:
-    """Whether a base span shares a character with ``x``."""
-    return reduce(lambda a, b: a | b, [F.exists(
-        f"_{k}", lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])) for k in PATTERNS])
+def _known(x: Column) -> Column:
+    """Whether the base spans already say what ``x`` says."""
+    return reduce(lambda a, b: a | b, [F.exists(f"_{k}", lambda s: F.when(
+        x["kind"].isin(*SAME_AS_BASE), (s["start"] < x["end"]) & (x["start"] < s["end"]))
+        .otherwise((s["start"] <= x["start"]) & (x["end"] <= s["end"]))) for k in PATTERNS])
 
 
 def _tree(node, features: Column) -> Column:
@@ -120,34 +162,59 @@ def _tree(node, features: Column) -> Column:
                   _tree(node.leftChild(), features)).otherwise(_tree(node.rightChild(), features))
 
 
+def made_up_examples(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Generated personal data and lookalikes between words of ``docs``.
+
+    Columns: text, start and end of the example in it, label (1 for personal data), seed. There
+    are about CONTEXTS examples of each format, whatever the size of ``docs``: a large table
+    lends that many documents, a small one is used repeatedly, and an empty one lends no words.
+    """
+    n = docs.count()
+    seed = F.xxhash64(id_col, text_col)
+    chosen = F.pmod(seed, F.lit(1_000_000_000)) < int(min(1.0, CONTEXTS / max(1, n)) * 1e9)
+    places = (docs.where(chosen).select(F.split(F.coalesce(F.col(text_col).cast("string"), F.lit(
+        "")), " ").alias("words"), seed.alias("seed")).limit(2 * CONTEXTS)
+        .union(docs.sparkSession.range(1).select(F.array(F.lit("")), F.lit(0).cast("bigint"))))
+    formats = F.array(*[F.struct(F.lit(f).alias("format"), F.lit(label).alias("label"))
+                        for label, some in ((1.0, PERSONAL), (0.0, HARMLESS)) for f in some])
+    draw = lambda c, i: reduce(lambda other, kind: F.when(c == kind, F.substr(
+        F.lit(DRAWN[kind]), (F.pmod(F.xxhash64("seed", i), F.lit(len(DRAWN[kind]))) + 1)
+        .cast("int"), F.lit(1))).otherwise(other), DRAWN, c)
+    at = F.pmod("seed", F.size("words")).cast("int")
+    return (places.select("words", "seed", F.explode(F.sequence(
+                F.lit(1), F.lit(-(-CONTEXTS // min(n + 1, CONTEXTS))))).alias("copy"))
+            .select("words", "seed", "copy", F.explode(formats).alias("x"))
+            .select("words", "x.*", F.xxhash64("seed", "copy", "x.format").alias("seed"))
+            .select("label", "seed", F.array_join(F.transform(F.split("format", ""), draw), "")
+                    .alias("value"),
+                    F.right(F.array_join(F.slice("words", F.greatest(at - 4, F.lit(1)), F.least(
+                        at, F.lit(5))), " "), F.lit(60)).alias("before"),
+                    F.left(F.array_join(F.slice("words", at + 1, F.lit(5)), " "), F.lit(60))
+                    .alias("after"))
+            .select("label", "seed", F.concat_ws(" ", "before", "value", "after").alias("text"),
+                    (F.length("before") + 1).alias("start"),
+                    (F.length("before") + 1 + F.length("value")).alias("end")))
+
+
 def fit_redactor(docs: DataFrame, id_col: str, text_col: str):
     """A function from a proposed span to whether it is to be redacted.
 
-    Boosted trees learn from proposals in up to TRAINING_DOCUMENTS documents. A proposal is
-    labelled personal if a base rule confirms it, or if it is an assigned secret with both
-    letters and figures; all others count as harmless. A fifth of the documents is held out: for
-    each kind of proposal, the threshold is the lowest score from which on PRECISION of them are
-    right. Without examples of both labels nothing is added to the base spans.
+    Boosted trees learn from ``made_up_examples``, so what they redact does not depend on how
+    much personal data ``docs`` happen to hold. A fifth of the examples is held out: for each
+    kind of proposal, the threshold is the lowest score from which on PRECISION of them are right.
     """
-    share = min(1.0, TRAINING_DOCUMENTS / max(1, docs.count()))
-    chance = F.pmod(F.xxhash64(id_col, F.lit("learn")), F.lit(1_000_000))
-    learned = with_proposals(docs.where(chance < int(share * 1_000_000))
-                             .select(id_col, text_col), text_col)
-    secret = lambda x: ((x["kind"] == "secret") & (x["features"][5] >= 4)
-                        & (x["features"][6] >= 8))
-    rows = stored(learned.select(
-        (F.pmod(F.xxhash64(id_col, F.lit("hold out")), F.lit(5)) == 0).alias("held_out"),
-        F.explode(F.transform("_proposed", lambda x: F.struct(
-            x["kind"].alias("kind"), x["features"].alias("f"),
-            (_overlaps(x) | secret(x)).cast("double").alias("label")))).alias("x"))
-        .select("held_out", "x.*"), "personal_data")
+    made = with_proposals(made_up_examples(docs, id_col, text_col), "text")
+    inside = lambda x: (x["start"] < F.col("end")) & (F.col("start") < x["end"]) & ~_known(x)
+    rows = stored(made.select(
+        (F.pmod(F.xxhash64("seed", F.lit("hold out")), F.lit(5)) == 0).alias("held_out"), "label",
+        F.explode(F.filter("_proposed", inside)).alias("x"))
+        .select("held_out", "label", "x.kind", F.col("x.features").alias("f")), "personal_data")
     training = rows.where("NOT held_out")
-    if training.select("label").distinct().count() < 2:
-        return lambda x: F.lit(False)
-    n = len(rows.select("f").first()[0])
+    n = len(_features(F.lit(""), F.struct(F.lit("").alias("value"), F.lit(0).alias("start"),
+                                               F.lit(0).alias("end")), F.lit("")))
     training = training.select("label", *[F.col("f")[i].alias(f"f{i}") for i in range(n)])
     assembler = VectorAssembler(inputCols=[f"f{i}" for i in range(n)], outputCol="features")
-    model = GBTClassifier(labelCol="label", maxIter=8, maxDepth=3, stepSize=0.5, seed=1).fit(
+    model = GBTClassifier(labelCol="label", maxIter=12, maxDepth=4, stepSize=0.5, seed=1).fit(
         assembler.transform(training))
 
     def score(features: Column) -> Column:
@@ -165,9 +232,10 @@ def fit_redactor(docs: DataFrame, id_col: str, text_col: str):
             right, n_all = right + row["right"], n_all + row["n"]
             if right >= PRECISION * n_all:
                 limits[kind] = row["s"] / 100
-    return lambda x: reduce(lambda a, b: a | b, [
-        (x["kind"] == k) & (score(x["features"]) >= limit) for k, limit in limits.items()],
-        F.lit(False))
+    # A kind whose examples can't be told apart has no limit, and none of it is redacted.
+    limit = lambda kind: reduce(lambda other, k: F.when(kind == k, limits[k]).otherwise(other),
+                                limits, F.lit(2.0))
+    return lambda x: score(x["features"]) >= limit(x["kind"])
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
@@ -176,8 +244,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Emails, IP addresses, payment cards and phone numbers that follow strict rules are always
     found. High-recall patterns propose more spans, overlapping ones too, and boosted trees
-    decide on them by format and context (``fit_redactor``); a proposal that a strict span
-    covers in part adds nothing. The trees become plain conditions, so all texts are judged in
+    decide on them by format and context (``fit_redactor``); a proposal that only repeats a strict
+    span adds nothing. The trees become plain conditions, so all texts are judged in
     one scan without a shuffle. Positions count characters, ends are exclusive, and spans are
     ordered by kind (email, ip, card, phone, then the proposals' kinds) and start. Null and empty
     texts have none. Every row and column of ``docs`` stays.
@@ -188,7 +256,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     named = lambda k: F.transform(f"_{k}", lambda x: F.struct(
         F.lit(k).alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     base = [named(k) for k in PATTERNS]
-    added = F.transform(F.filter("_proposed", lambda x: redacted(x) & ~_overlaps(x)),
+    added = F.transform(F.filter("_proposed", lambda x: redacted(x) & ~_known(x)),
                         lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"),
                                            x["end"].alias("end")))
     return spans.select(*columns, F.concat(*base, added).alias("found"))

@@ -60,7 +60,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
     return found.select("doc_id", *[count(k) for k in PATTERNS],
                         F.sha2(line(base), 256).alias("base_sha256"),
-                        line(F.col("found")).alias("spans"))
+                        line(F.col("found")).alias("spans"),
+                        F.size("found").cast("bigint").alias("n_spans"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
