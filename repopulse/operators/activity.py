@@ -24,13 +24,17 @@ def ascii_lower(col: F.Column | str) -> F.Column:
 def repo_first_last_seen(sightings: DataFrame) -> DataFrame:
     """Per (language, repository): first and last arrival, sightings, batches, distinct pushes.
 
-    Counting distinct ``seq`` values makes re-delivered copies count once; Spark evaluates
-    the distinct counts by grouping on (key, value) first, which also spreads a hot key.
+    Sightings first collapse to one row per repository, batch and push time. Only those rows
+    are multiplied for the distinct counts, and they spread a hot repository.
     """
-    return sightings.groupBy(*REPO_KEY).agg(
-        F.min("ingest_ts").alias("first_seen"),
-        F.max("ingest_ts").alias("last_seen"),
-        F.count_distinct("seq").alias("sightings"),
+    visits = (dedup_sightings(sightings.select("seq", "ingest_ts", "batch_id", "pushed_at", *REPO_KEY))
+              .groupBy(*REPO_KEY, "batch_id", "pushed_at")
+              .agg(F.min("ingest_ts").alias("first_seen"), F.max("ingest_ts").alias("last_seen"),
+                   F.count(F.lit(1)).alias("n")))
+    return visits.groupBy(*REPO_KEY).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n").alias("sightings"),
         F.count_distinct("batch_id").alias("batches"),
         F.count_distinct("pushed_at").alias("pushes"))
 

@@ -134,18 +134,17 @@ def word_trends(sightings: DataFrame, k: int = 5) -> DataFrame:
 
     A batch's picked words count in the hour its batch starts; ``rise`` is the count in the
     hour minus the count in the hour before (0 when absent there). Ties go to the word
-    first in code point order. The previous hour is matched by a join on the shifted hour,
-    so gaps between hours need no ordered scan.
+    first in code point order. The previous hour is read off the word's own hours in order, at
+    most one row for each.
     """
     picks = batch_descriptions(sightings).withColumn(
         "hour", floor_time(batch_start(F.col("batch_id")), 3600))
     counts = (picks.select("hour", "language", F.explode(split_words("description")).alias("word"))
               .groupBy("hour", "language", "word").agg(F.count(F.lit(1)).alias("word_count")))
-    previous = counts.select(
-        (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour"), "language", "word",
-        F.col("word_count").alias("previous_count"))
-    rises = (counts.join(previous, ["hour", "language", "word"], "left")
-             .fillna(0, ["previous_count"])
+    last = F.lag(F.struct("hour", "word_count")).over(Window.partitionBy(*WORD_KEY).orderBy("hour"))
+    follows = F.col("last.hour") + F.expr("INTERVAL 1 HOUR") == F.col("hour")
+    rises = (counts.withColumn("last", last)
+             .withColumn("previous_count", F.when(follows, F.col("last.word_count")).otherwise(0))
              .withColumn("rise", F.col("word_count") - F.col("previous_count")))
     return top_per_group(rises, ["hour", "language"], [F.desc("rise"), F.asc("word")], k).select(
         "hour", "language", "rank", "word", "word_count", "previous_count", "rise")

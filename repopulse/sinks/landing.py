@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from repopulse.functions.time import batch_of
-from repopulse.session import require_unwritten
+from repopulse.session import require_unwritten, run_folder
 from repopulse.sources import feed, pages
 from repopulse.sources.feed_repair import repaired_records, repaired_sightings
 
@@ -34,30 +34,35 @@ def land_repaired_feed(lines: DataFrame, root: str) -> None:
      .write.mode("overwrite").parquet(f"{root}/{REJECTS_TABLE}"))
 
 
-def _landed_keys(spark: SparkSession, path: str) -> DataFrame | None:
+def _landed_keys(spark: SparkSession, path: str, first: int | None, last: int | None) -> DataFrame:
+    """``page_seq`` of the pages from ``first`` to ``last`` that are in a landed table."""
     try:
-        return spark.read.parquet(path).select("page_seq").distinct()
+        landed = spark.read.parquet(path).select("page_seq")
     except AnalysisException as error:
         require_unwritten(error)
-        return None
+        return spark.createDataFrame([], "page_seq bigint")
+    return landed.where(F.col("page_seq").between(first, last))
 
 
 def land_pages(pages_df: DataFrame, root: str) -> None:
     """Append the results of new pages to ``root/sightings``; errors go to ``root/quarantine``.
 
-    A page already landed (by ``page_seq``) is skipped, so a page delivered twice, or a
-    rerun of the job, adds nothing.
+    A page already landed (by ``page_seq``) is skipped before it is parsed, so a page delivered
+    twice, or a rerun of the job, adds nothing. New pages are parsed once, into a table of their
+    own that both tables are filled from. If the job stops between the two, a rerun adds the rest.
     """
     spark = pages_df.sparkSession
-    classified = pages.classify_pages(pages_df)
-    rows = pages.flatten_pages(pages_df).withColumn("batch_id", batch_of("fetched_at")).select(
-        "page_seq", "item_pos", "batch_id", "fetched_at", "language", "repository", "stars",
-        "description", "pushed_at")
-    bad = classified.where(F.col("status") != pages.OK).select(
-        "page_seq", "language", "fetched_at", "status", "message", "body")
-    for table, new in ((SIGHTINGS_TABLE, rows), (QUARANTINE_TABLE, bad)):
-        path = f"{root}/{table}"
-        landed = _landed_keys(spark, path)
-        if landed is not None:
-            new = new.join(landed, "page_seq", "left_anti")
-        new.write.mode("append").parquet(path)
+    span = pages_df.agg(F.min("page_seq"), F.max("page_seq")).first()
+    landed = (_landed_keys(spark, f"{root}/{SIGHTINGS_TABLE}", *span)
+              .union(_landed_keys(spark, f"{root}/{QUARANTINE_TABLE}", *span)).distinct())
+    parsed = run_folder(spark, "parsed_pages")
+    (pages.page_items(pages_df.join(landed, "page_seq", "left_anti").select(pages_df.columns))
+     .write.parquet(parsed))
+    rows = spark.read.parquet(parsed)
+    (rows.where("item_pos IS NOT NULL").withColumn("batch_id", batch_of("fetched_at"))
+     .select("page_seq", "item_pos", "batch_id", "fetched_at", "language", "repository", "stars",
+             "description", "pushed_at")
+     .write.mode("append").parquet(f"{root}/{SIGHTINGS_TABLE}"))
+    (rows.where(F.col("status") != pages.OK)
+     .select("page_seq", "language", "fetched_at", "status", "message", "body")
+     .write.mode("append").parquet(f"{root}/{QUARANTINE_TABLE}"))
