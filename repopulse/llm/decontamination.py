@@ -82,28 +82,44 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 10,
                     .agg(F.first("n_words").cast("bigint").alias("n_words"),
                          F.count_if("begins").alias("rows"),
                          F.sort_array(F.collect_set("at")).alias("at")), "decontamination")
-    places = marked.select("id", "text_key", "n_words", "at", F.posexplode("at").alias("k", "x"))
+    places = marked.select("id", "text_key", "n_words", F.posexplode("at").alias("k", "x"))
     seen = places.groupBy("x.size", "x.key").agg(F.count("*").alias("seen"))
     rarest = (windows.select("*", F.posexplode("keys").alias("offset", "key"))
               .join(seen, ["size", "key"])
-              .groupBy("passage").agg(F.min(F.struct("seen", "key", "offset")).alias("rarest"),
-                                      F.first("size").alias("size"), F.first("keys").alias("keys"),
-                                      F.first("items").alias("items"))
-              .select(F.col("rarest.key").alias("rare"), "rarest.offset", "size", "keys", "items",
-                      F.size("passage").alias("length")))
+              .groupBy("size", "keys").agg(F.min(F.struct("seen", "key", "offset")).alias("rarest"),
+                                           F.first(F.size("passage")).alias("length"))
+              .select(F.col("rarest.key").alias("rare"), "rarest.offset", F.col("size").alias("of"),
+                      "keys", "length"))
+    # Only numbers go through this join; a document's places are looked at once, afterwards.
     start = F.col("x.position") - F.col("offset")
-    there = F.slice("at", F.greatest(F.col("k") - F.col("offset"), F.lit(0)) + 1, F.size("keys"))
-    whole = F.transform("keys", lambda key, i: F.struct(
-        F.col("size"), (start + i).alias("position"), key.alias("key")))
-    hits = (places.join(rarest.withColumnRenamed("size", "of"),
-                        (F.col("x.key") == F.col("rare")) & (F.col("x.size") == F.col("of")))
-            .withColumnRenamed("of", "size")
-            .where((start >= 0) & (start + F.col("length") <= F.col("n_words"))
-                   & (F.col("k") >= F.col("offset")) & (there == whole))
-            .groupBy("id", "text_key")
-            .agg(F.sort_array(F.collect_set(F.struct(
-                start.alias("start"), (start + F.col("length")).alias("end")))).alias("hits"),
-                F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
+    possible = (places.join(rarest, (F.col("x.key") == F.col("rare")) & (F.col("x.size") == F.col("of")))
+                .where((start >= 0) & (start + F.col("length") <= F.col("n_words"))
+                       & (F.col("k") >= F.col("offset")))
+                .groupBy("id", "text_key").agg(F.collect_list(F.struct(
+                    start.alias("start"), (start + F.col("length")).alias("end"),
+                    (F.col("k") - F.col("offset")).alias("k"), F.col("of").alias("size"), "keys"))
+                    .alias("possible")))
+    same = (F.col("d.id").eqNullSafe(F.col("h.id"))
+            & (F.col("d.text_key") == F.col("h.text_key")))
+
+    def stands_there(p: Column) -> Column:
+        return F.slice("at", p["k"] + 1, F.size(p["keys"])) == F.transform(
+            p["keys"], lambda key, i: F.struct(p["size"].alias("size"),
+                                               (p["start"] + i).alias("position"), key.alias("key")))
+
+    found = stored(marked.alias("d").join(possible.alias("h"), same)
+                   .select("d.id", "d.text_key", F.filter("possible", stands_there).alias("found"))
+                   .where("size(found) > 0"), "decontamination")
+    passages = F.array_distinct(F.transform("found", lambda p: F.struct(
+        p["size"].alias("size"), p["keys"].alias("keys"))))
+    named = (found.select("id", "text_key", F.explode(passages).alias("p"))
+             .select("id", "text_key", "p.*").join(windows, ["size", "keys"])
+             .select("id", "text_key", F.explode("items").alias("item"))
+             .groupBy("id", "text_key").agg(F.sort_array(F.collect_set("item")).alias("items")))
+    spans = F.sort_array(F.transform("found", lambda p: F.struct(
+        p["start"].alias("start"), p["end"].alias("end"))))
+    hits = (found.select("id", "text_key", spans.alias("hits")).alias("d")
+            .join(named.alias("h"), same).select("d.*", "items"))
     covered = F.aggregate(
         "hits", F.struct(F.lit(0).alias("reach"), F.lit(0).alias("n")),
         lambda a, h: F.struct(
@@ -111,8 +127,6 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = 10,
             (a["n"] + F.greatest(h["end"] - F.greatest(h["start"], a["reach"]), F.lit(0)))
             .alias("n")))
     # Equal rows share a group; each of them is given back.
-    same = (F.col("d.id").eqNullSafe(F.col("h.id"))
-            & (F.col("d.text_key") == F.col("h.text_key")))
     return (marked.drop("at").alias("d").join(hits.alias("h"), same, "left")
             .select("d.*", "hits", F.coalesce("items", F.array().cast("array<string>"))
                     .alias("items"), F.explode(F.sequence(F.lit(1), "rows")))
