@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +19,10 @@ Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 ROWS_AT_ONCE = 1000
 #: Shingles compared in one task; larger groups are dealt to several tasks.
 SHINGLES_AT_ONCE = 1_000_000
-#: Cells in which shingles are counted together, to put the frequent ones last.
-CELLS = 1 << 18
+#: Bits by which sets of large groups are compared before their shingles are; sets with more
+#: shingles than that are compared again, by SKETCH_GROWTH times as many.
+SKETCH_BITS = 2048
+SKETCH_GROWTH = 8
 #: Documents with candidates whose ids are broadcast at most, 24 bytes each.
 BROADCAST_ROWS = 2_000_000
 
@@ -134,47 +135,86 @@ def _with_tasks(members: DataFrame) -> DataFrame:
     return stored(members.join(tasks, "root"), "similarity")
 
 
-def _rare_ties(over_sets: Callable[[Step, str], DataFrame], percent: int) -> DataFrame:
-    """Ties (a, b) between sets of a large group that share a rare shingle.
+def parity_sketches(bits: int) -> Step:
+    """A step that gives each set ``bits`` bits: is the number of its shingles in each cell odd?
 
-    ``over_sets`` runs a step over the sets' shingles where they are made, so that a task has one
-    Python worker. One more token order, by rarity: shingles are counted in CELLS cells over all these sets,
-    and the least counted come first. Similar sets share one of their first shingles, while
-    passages that many texts have in common come last and tie nothing.
+    A shingle that only one of two sets has changes one bit, so their sketches differ in at most
+    as many bits as the sets have different shingles.
     """
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CELLS, np.int64)
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts += np.bincount(batch.column("shingles").flatten().to_numpy() & (CELLS - 1),
-                                  minlength=CELLS)
-        cells = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])],
-                                         ["cell", "n"])
-
-    counted = (over_sets(tally, "cell bigint, n bigint")
-               .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    counts = np.zeros(CELLS, np.int64)
-    counts[counted["cell"].to_numpy()] = counted["n"].to_numpy()
-
-    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            tokens = batch.column("shingles").flatten().to_numpy()
-            sizes = np.diff(batch.column("shingles").offsets.to_numpy())
+            shingles = batch.column("shingles")
+            sizes = np.diff(shingles.offsets.to_numpy()).astype(np.int64)
             of = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((tokens, counts[tokens & (CELLS - 1)], of))
-            place = np.arange(len(of)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            keep = place <= (sizes * (100 - percent) // 100)[of]
-            whose = pa.array(of[keep])
-            yield pa.RecordBatch.from_arrays([
-                batch.column("root").take(whose), pa.array(tokens[order][keep]),
-                batch.column("set_id").take(whose)], ["root", "token", "set_id"])
+            odd = np.bincount(of * bits + (shingles.flatten().to_numpy() & (bits - 1)),
+                              minlength=len(sizes) * bits) & 1
+            ends = np.arange(len(sizes) + 1, dtype=np.int32) * (bits // 8)
+            sketches = pa.Array.from_buffers(pa.binary(), len(sizes), [
+                None, pa.py_buffer(ends), pa.py_buffer(np.packbits(odd.astype(bool)))])
+            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(sizes), sketches],
+                                             ["set_id", "n", "sketch"])
+    return sketch
+
+
+def _sketch_bits(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """One row of 64-bit numbers for each sketch."""
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(len(sketches), -1)
+
 
-    same = Window.partitionBy("root", "token")
-    return (over_sets(first, "root bigint, token bigint, set_id bigint")
-            .select(F.col("set_id").alias("a"), F.min("set_id").over(same).alias("b"))
-            .where("a != b"))
+def may_link(a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray, percent: int
+             ) -> np.ndarray:
+    """Whether sets with these sketches and sizes can be as similar as ``percent``."""
+    differ = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64)
+    return differ * (100 + percent) <= (n_a + n_b) * (100 - percent)
+
+
+def _near_ties(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Ties (a, b) between sets that share a key and whose sketches allow a link.
+
+    ``shared`` (key, a, b) has the sets ``a`` of each key with the least of them. Each set is first
+    compared with that one, which settles most keys of near copies. Where a key still has sets
+    that don't hang together, all of them are compared with each other.
+    """
+    def near_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                near = may_link(_sketch_bits(batch.column("sketch")), batch.column("n").to_numpy(),
+                                _sketch_bits(batch.column("other")), batch.column("m").to_numpy(),
+                                percent)
+                yield batch.select(["a", "b"]).filter(pa.array(near))
+
+    def near_any(table: pa.Table) -> pa.Table:
+        ids, sizes = table["a"].to_numpy(), table["n"].to_numpy()
+        groups, bits = table["root"].to_numpy(), _sketch_bits(table["sketch"])
+        left, ties = np.arange(len(ids)), []
+        while len(left):  # a set that has been reached is not compared with the others again
+            queue, left = [left[0]], left[1:]
+            while queue and len(left):
+                one = queue.pop()
+                near = (groups[left] == groups[one]) | may_link(
+                    bits[left], sizes[left], bits[one], sizes[one], percent)
+                ties += [(ids[one], x) for x in ids[left[near]]]
+                queue.extend(left[near])
+                left = left[~near]
+        return pa.table({"a": pa.array([a for a, _ in ties], pa.int64()),
+                         "b": pa.array([b for _, b in ties], pa.int64())})
+
+    other = sketches.select(F.col("set_id").alias("b"), F.col("n").alias("m"),
+                            F.col("sketch").alias("other"))
+    shared = stored(shared.join(sketches.select(F.col("set_id").alias("a")), "a", "left_semi")
+                    .distinct(), "similarity")
+    first = stored(shared.select("a", "b").where("a != b").distinct()
+                   .join(sketches.withColumnRenamed("set_id", "a"), "a").join(other, "b")
+                   .select("a", "b", "n", "sketch", "m", "other")
+                   .mapInArrow(near_least, "a bigint, b bigint"), "similarity")
+    grouped = shared.join(connected_components(first), F.col("a") == F.col("node"), "left").select(
+        "key", "a", F.coalesce("root", "a").alias("root"))
+    same_key = Window.partitionBy("key")
+    open_ = (grouped.select("*", F.min("root").over(same_key).alias("least"),
+                            F.max("root").over(same_key).alias("most"))
+             .where("least != most").select("key", "a", "root"))
+    return first.union(open_.join(sketches.withColumnRenamed("set_id", "a"), "a")
+                       .groupBy("key").applyInArrow(near_any, "a bigint, b bigint"))
 
 
 @contextmanager
@@ -241,10 +281,13 @@ def _similar(docs: DataFrame, shingle: int, percent: int, id_col: str, text_col:
     indexed = stored(rows.mapInArrow(index, "id bigint, n_shingles bigint, set_id bigint"),
                      "similarity")
     same_key = Window.partitionBy("key")
-    ties = (rows.mapInArrow(all_keys, "set_id bigint, key bigint")
-            .select(F.col("set_id").alias("a"), F.min("set_id").over(same_key).alias("b"))
-            .where("a != b"))
-    candidates = connected_components(ties)
+    # Most keys belong to one set alone.
+    shared = stored(rows.mapInArrow(all_keys, "set_id bigint, key bigint")
+                    .select("key", F.col("set_id").alias("a"),
+                            F.min("set_id").over(same_key).alias("b"),
+                            F.max("set_id").over(same_key).alias("most"))
+                    .where("b != most").drop("most"), "similarity")
+    candidates = connected_components(shared.select("a", "b"))
 
     members = (indexed.where("set_id != 0").groupBy("set_id")
                .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n"))
@@ -287,12 +330,20 @@ def _similar(docs: DataFrame, shingle: int, percent: int, id_col: str, text_col:
                                 .dropDuplicates(["set_id"]).select(columns))
         return found.mapInArrow(lambda batches: then(read_again(batches)), schema)
 
-    large = members.where("tasks > 1")
-    if not large.isEmpty():
-        parted = connected_components(_rare_ties(partial(shingles_of, large), percent))
-        members = _with_tasks(members.where("tasks = 1").drop("tasks").unionByName(
-            large.drop("tasks", "root").join(parted, F.col("set_id") == F.col("node"))
-            .drop("node")))
+    large, bits = members.where("tasks > 1"), SKETCH_BITS
+    while not large.isEmpty():
+        sketches = stored(shingles_of(large, parity_sketches(bits),
+                                      "set_id bigint, n bigint, sketch binary")
+                          .dropDuplicates(["set_id"]), "similarity")
+        parted = connected_components(_near_ties(shared, sketches, percent))
+        smaller = _with_tasks(large.drop("tasks", "root").join(
+            parted, F.col("set_id") == F.col("node")).drop("node"))
+        members = members.join(large.select("root").distinct(), "root", "left_anti").unionByName(
+            smaller)
+        long = smaller.where("tasks > 1").groupBy("root").agg(
+            F.sum(F.when(F.col("n") > bits, F.col("n"))).alias("long"), F.sum("n").alias("all"))
+        large = smaller.join(long.where("2 * long > all"), "root", "left_semi")
+        bits *= SKETCH_GROWTH
     texts = shingles_of(members)
     # A group over the size of a task is cut in parts, and every two parts meet in a task.
     part = F.pmod(F.xxhash64("set_id"), F.col("tasks")).cast("int")
