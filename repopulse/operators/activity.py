@@ -145,17 +145,27 @@ def sliding_active_repos(sightings: DataFrame, length_minutes: int = 10,
                          slide_minutes: int = 1) -> DataFrame:
     """Distinct repositories per language in sliding arrival windows.
 
-    Sightings first collapse to one row per repository and minute, so the expansion into
-    overlapping windows multiplies distinct presences rather than raw rows.
+    Sightings first collapse to one row per repository and minute. Each of those opens the
+    windows that the repository's minute before did not reach, and only the changes of the
+    language's count are added up, so no row is repeated for every window that holds it.
     """
     slide = slide_minutes * 60
-    present = (sightings.select("language", "repository",
-                                floor_time("ingest_ts", slide).alias("slot"))
-               .distinct())
-    window = F.window("slot", f"{length_minutes} minutes", f"{slide_minutes} minutes")
-    return (present.select(window.start.alias("window_start"), *REPO_KEY).distinct()
-            .groupBy("window_start", "language")
-            .agg(F.count(F.lit(1)).alias("repos")))
+    reach = -(-length_minutes // slide_minutes)
+    present = (sightings.select(*REPO_KEY, F.floor(F.unix_seconds("ingest_ts") / slide).alias("slot"))
+               .where("slot IS NOT NULL").distinct())
+    before = F.lag("slot").over(Window.partitionBy(*REPO_KEY).orderBy("slot"))
+    opened = present.select("language", "slot", F.greatest(
+        F.col("slot") - (reach - 1), before + 1).alias("first"))
+    changes = (opened.select("language", F.explode(F.array(
+        F.struct(F.col("first").alias("start"), F.lit(1).alias("change")),
+        F.struct((F.col("slot") + 1).alias("start"), F.lit(-1).alias("change")))).alias("c"))
+        .groupBy("language", "c.start").agg(F.sum("c.change").alias("change")))
+    by_start = Window.partitionBy("language").orderBy("start")  # one row per minute at most
+    held = changes.select("language", "start", F.lead("start").over(by_start).alias("until"),
+                          F.sum("change").over(by_start).alias("repos")).where("repos > 0")
+    return held.select("language", "repos", F.explode(F.sequence("start", F.col("until") - 1))
+                       .alias("start")).select(
+        F.timestamp_seconds(F.col("start") * slide).alias("window_start"), "language", "repos")
 
 
 def session_repo_activity(sightings: DataFrame, gap_minutes: int = 30) -> DataFrame:

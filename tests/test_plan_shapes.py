@@ -49,3 +49,7 @@ def test_global_positions_avoid_a_single_partition_window(spark, sf001):
     assert "row_number" not in plan
     assert plan.count("Exchange SinglePartition") == 1
     assert "functions=[count(1)], output=[_part" in plan
+
+
+def test_sliding_windows_repeat_no_sighting(spark, sf001):
+    assert "Expand" not in plan_of(activity.sliding_active_repos(spark, sf001))
