@@ -96,7 +96,7 @@ def stream_decode_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode the feed as a stream into sightings and rejects; run twice to show a restart."""
     root = run_folder(spark, "stream_decode_feed")
     for _ in range(2):
-        feed_stream_ops.decode_to_tables(feed_stream(spark, data_dir, FEED_FILE), root)
+        feed_stream_ops.decode_to_tables(feed_stream(spark, data_dir, FEED_FILE, None), root)
     return feed_stream_ops.read_decoded(spark, root)
 
 
@@ -108,7 +108,8 @@ def resume_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "resume_after_restart")
     for one_batch in (True, False):
         running.run_state(feed_stream_ops.decoded_repo_counts(
-            feed_stream(spark, data_dir, FEED_FILE)), root, _cores(spark), one_batch=one_batch)
+            feed_stream(spark, data_dir, FEED_FILE, 1 if one_batch else None)), root, _cores(spark),
+            one_batch=one_batch)
     return running.read_state(spark, root, running.REPO_KEY, REPO_STATE)
 
 
@@ -208,7 +209,7 @@ FROM p JOIN w USING (batch_id) WHERE wm IS NULL OR pushed_at >= wm GROUP BY ALL
 def live_results_job(spark: SparkSession, data_dir: str, send: Send | None = None) -> DataFrame:
     """Run the live dashboard job over the stored feed; returns the results of every batch."""
     root = run_folder(spark, "live_results")
-    live.live_dashboard(feed_stream(spark, data_dir, FEED_FILE), root, send=send, trigger=None)
+    live.live_dashboard(feed_stream(spark, data_dir, FEED_FILE, None), root, send=send, trigger=None)
     return live.published_results(spark, root).select("batch_id", "result", "language", "word",
                                                       "value", "time")
 
@@ -216,7 +217,7 @@ def live_results_job(spark: SparkSession, data_dir: str, send: Send | None = Non
 def live_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live dashboard job over the stored feed and return its last batch's results."""
     root = run_folder(spark, "live_dashboard")
-    live.live_dashboard(feed_stream(spark, data_dir, FEED_FILE), root, trigger=None)
+    live.live_dashboard(feed_stream(spark, data_dir, FEED_FILE, None), root, trigger=None)
     return live.latest_results(spark, root)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repopulse.functions.time import batch_end, format_utc
 from repopulse.operators.dashboard import (
-    Totals, batch_payloads, folded, result_rows, results_since,
+    Totals, batch_payloads, folded, result_rows, results_of_rows, results_since,
 )
 from repopulse.operators.repo_batch import BATCH_KEY, pick_description
 from repopulse.sinks.console import PREVIEW_ROWS, preview
@@ -82,9 +82,10 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
 
     Each micro-batch is decoded once. Unreadable records go to ``root/rejects`` with their
     reason, and what the others add to each (batch, language, repository) to ``root/batches``.
-    Then the four results of every batch from the earliest one touched on are derived from
-    that table, written to ``root/results`` and published as columnar payloads, stamped with
-    the batch's closing time (through ``send``, or to ``root/payloads`` when none is given).
+    Then that table is added up once, to ``root/merged``, and the four results of every batch from
+    the earliest one touched on are derived from it, written to ``root/results`` and published from
+    there as columnar payloads, stamped with the batch's closing time (through ``send``, or to
+    ``root/payloads`` when none is given).
     Batches may come in several files and in any order: newer results replace older ones of
     the same batches. Everything is kept by epoch, so a retried epoch rewrites its own rows.
 
@@ -115,16 +116,18 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
         known = progress._replace(upto=None, since=0) if late else progress
         totals = _read_totals(spark, root, known)
         partials = _open_batches(spark, root, known, epoch_id)
-        batches = merged_batches(partials)
-        results = results_since(batches, touched[0], totals)
+        write_epoch(merged_batches(partials), epoch_id, f"{root}/merged")
+        batches = spark.read.parquet(f"{root}/merged/epoch={epoch_id}")
+        write_epoch(result_rows(results_since(batches, touched[0], totals), ("batch_id",))
+                    .withColumn("time", format_utc(batch_end("batch_id")))
+                    .withColumn("from_batch", F.lit(touched[0])), epoch_id, f"{root}/results")
+        results = results_of_rows(spark.read.parquet(f"{root}/results/epoch={epoch_id}"),
+                                  ("batch_id",))
         if show:
             for name, table in results.items():
                 newest = table.where(F.col("batch_id") == touched[1]).drop("batch_id")
                 preview(newest.orderBy(F.desc("word_count")) if name == "wordCount" else newest,
                         PREVIEW_ROWS[name])
-        write_epoch(result_rows(results, ("batch_id",))
-                    .withColumn("time", format_utc(batch_end("batch_id")))
-                    .withColumn("from_batch", F.lit(touched[0])), epoch_id, f"{root}/results")
         payloads = batch_payloads(results)
         if send is None:
             write_epoch(payloads, epoch_id, f"{root}/payloads")

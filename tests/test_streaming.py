@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from repopulse.operators import metrics, watermark, words
 from repopulse.session import run_folder
@@ -281,3 +282,18 @@ def test_live_dashboard_reads_open_batches_and_totals(spark, workdir):
     live.live_dashboard(feed_stream(spark, landing, max_files=100), once, trigger=None)
     assert_same_rows(rows_of_spark(live.published_results(spark, root)),
                      rows_of_spark(live.published_results(spark, once)))
+
+
+def test_a_stream_that_is_behind_takes_all_files_at_once(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "live")
+    for k in range(3):
+        spark.range(k, k + 1).select(
+            F.col("id").alias("line_seq"), F.timestamp_seconds(F.col("id") * 60 + 1772409600)
+            .alias("received_at"), F.lit("Go\ta/b\t1\tone two\tNone").alias("line")
+        ).coalesce(1).write.mode("append").parquet(landing)
+    query = live.live_dashboard(feed_stream(spark, landing, "*.parquet", None), root, trigger=None)
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [3]
+    merged = spark.read.parquet(f"{root}/merged")
+    assert merged.count() == 3  # one row for each batch of the repository
+    words = live.published_results(spark, root).where("word = 'two'").orderBy("batch_id")
+    assert [r["value"] for r in words.collect()] == [1, 2, 3]
