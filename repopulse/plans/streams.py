@@ -40,7 +40,7 @@ def _repo_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sightings into running per-repository counts; return the final state."""
     root = run_folder(spark, "running_repo_counts")
     running.run_state(running.running_repo_counts(
-        sightings_stream(spark, data_dir, SIGHTINGS_FILE)), root, _cores(spark))
+        sightings_stream(spark, data_dir, SIGHTINGS_FILE, None)), root, _cores(spark))
     return running.read_state(spark, root, running.REPO_KEY, REPO_STATE)
 
 
@@ -69,7 +69,7 @@ def running_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word totals over the stream: the per (batch, repository) picks are Spark state (JVM,
     one entry per group), and the totals are summed from them when read."""
     root = run_folder(spark, "running_words")
-    running.run_state(running.running_picks(sightings_stream(spark, data_dir, SIGHTINGS_FILE)),
+    running.run_state(running.running_picks(sightings_stream(spark, data_dir, SIGHTINGS_FILE, None)),
                       root, _cores(spark))
     picks = running.read_state(spark, root, running.PICK_KEY,
                                "batch_id bigint, language string, repository string, "
@@ -83,7 +83,7 @@ RUNNING_WORDS_SQL = WORD_COUNTS_SQL
 def stream_active_repos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct repositories per batch and language, counted on the stream."""
     root = run_folder(spark, "stream_active_repos")
-    running.run_state(running.batch_repo_counts(sightings_stream(spark, data_dir, SIGHTINGS_FILE)),
+    running.run_state(running.batch_repo_counts(sightings_stream(spark, data_dir, SIGHTINGS_FILE, None)),
                       root, _cores(spark))
     return running.read_state(spark, root, ["batch_id", "language"],
                               "batch_id bigint, language string, push_count bigint")
@@ -127,7 +127,8 @@ def activity_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "activity_alerts")
     for one_batch in (True, False):
         running.run_state(running.batch_repo_counts(sightings_stream(
-            spark, data_dir, SIGHTINGS_FILE)), root, _cores(spark), one_batch=one_batch)
+            spark, data_dir, SIGHTINGS_FILE, 1 if one_batch else None)), root, _cores(spark),
+            one_batch=one_batch)
     counts = running.read_state(spark, root, ["batch_id", "language"],
                                 "batch_id bigint, language string, push_count bigint")
     return activity_alerts(counts, tracked_languages(spark, data_dir).where("tracked")
@@ -153,7 +154,8 @@ def rolling_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "rolling_dashboard")
     for one_batch in (True, False):
         running.run_state(running.running_batches(sightings_stream(
-            spark, data_dir, SIGHTINGS_FILE)), root, _cores(spark), one_batch=one_batch)
+            spark, data_dir, SIGHTINGS_FILE, 1 if one_batch else None)), root, _cores(spark),
+            one_batch=one_batch)
     state = running.read_state(
         spark, root, running.PICK_KEY, "batch_id bigint, language string, repository string, "
         "star_n bigint, star_sum bigint, n_desc bigint, latest_desc string")
@@ -189,7 +191,7 @@ SELECT n.*, coalesce(top_words, []) AS top_words FROM n LEFT JOIN l USING (perio
 def late_push_counts_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-minute push counts on the stream, dropping rows behind a ten-minute watermark."""
     root = run_folder(spark, "late_push_counts")
-    watermark.stream_push_counts(sightings_stream(spark, data_dir, SIGHTINGS_FILE), root)
+    watermark.stream_push_counts(sightings_stream(spark, data_dir, SIGHTINGS_FILE, None), root)
     return watermark.read_push_counts(spark, root)
 
 
