@@ -159,8 +159,10 @@ def rolling_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     state = running.read_state(
         spark, root, running.PICK_KEY, "batch_id bigint, language string, repository string, "
         "star_n bigint, star_sum bigint, n_desc bigint, latest_desc string")
-    return rolling_dashboard(state.withColumn("last_desc", pick_description(
-        F.col("n_desc"), F.col("latest_desc"))))
+    # Written once, so that repositories and words each read their own columns of it.
+    state.withColumn("last_desc", pick_description(F.col("n_desc"), F.col("latest_desc"))).drop(
+        "latest_desc").write.parquet(f"{root}/batches")
+    return rolling_dashboard(spark.read.parquet(f"{root}/batches"))
 
 
 ROLLING_DASHBOARD_JOB_SQL = """

@@ -1,7 +1,10 @@
 """Physical plans keep the properties the operators rely on at scale."""
 
+import re
+
 import pytest
 
+from repopulse.operators.rolling import rolling_dashboard
 from repopulse.plans import activity, metrics, words
 
 
@@ -53,3 +56,12 @@ def test_global_positions_avoid_a_single_partition_window(spark, sf001):
 
 def test_sliding_windows_repeat_no_sighting(spark, sf001):
     assert "Expand" not in plan_of(activity.sliding_active_repos(spark, sf001))
+
+
+def test_periods_of_a_repository_or_word_are_not_shuffled(spark):
+    batches = spark.sql("SELECT id AS batch_id, concat('L', id % 2) AS language, concat('a/', id % 7) "
+                        "AS repository, 1L AS star_n, 2L AS star_sum, 1L AS n_desc, 'one two' AS last_desc FROM range(180)")
+    plan = plan_of(rolling_dashboard(batches))
+    shuffled = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("period" in keys for keys in shuffled)
+    assert not [k for k in shuffled if "period" in k and ("repository" in k or "word" in k)]
