@@ -297,3 +297,15 @@ def test_a_stream_that_is_behind_takes_all_files_at_once(spark, tmp_path):
     assert merged.count() == 3  # one row for each batch of the repository
     words = live.published_results(spark, root).where("word = 'two'").orderBy("batch_id")
     assert [r["value"] for r in words.collect()] == [1, 2, 3]
+
+
+def test_running_counts_catch_up_in_one_micro_batch(spark, workdir, sf001):
+    landing, state = os.path.join(workdir, "in"), os.path.join(workdir, "state")
+    split_table(f"{sf001}/repo_sightings.parquet", landing, "repo_sightings",
+                [by_batch(0, 1000), by_batch(1000, 2000), by_batch(2000, 9999)])
+    running.run_state(running.running_repo_counts(
+        sightings_stream(spark, landing, max_files=None)), state)
+    assert spark.read.parquet(f"{state}/changes").select("epoch").distinct().count() == 1
+    counts = running.read_state(spark, state, running.REPO_KEY, "")
+    assert counts.agg(F.sum("sightings")).first()[0] == sightings(
+        spark, sf001).select("seq").distinct().count()
