@@ -37,9 +37,12 @@ def partial_batches(decoded: DataFrame) -> DataFrame:
         F.max_by("description", described).alias("latest_desc"))
 
 
-def merged_batches(partials: DataFrame) -> DataFrame:
-    """One row per (batch, language, repository), however many files its records came in."""
-    merged = partials.groupBy(*BATCH_KEY).agg(
+def merged_batches(partials: DataFrame, one_epoch: bool = False) -> DataFrame:
+    """One row per (batch, language, repository), however many files its records came in.
+
+    Those of ``one_epoch`` have one row each already.
+    """
+    merged = partials if one_epoch else partials.groupBy(*BATCH_KEY).agg(
         F.sum("star_n").alias("star_n"), F.sum("star_sum").alias("star_sum"),
         F.sum("n_desc").alias("n_desc"), F.max_by("latest_desc", "desc_seq").alias("latest_desc"))
     return merged.select(*BATCH_KEY, "star_n", "star_sum", "n_desc", pick_description(
@@ -116,7 +119,7 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
         known = progress._replace(upto=None, since=0) if late else progress
         totals = _read_totals(spark, root, known)
         partials = _open_batches(spark, root, known, epoch_id)
-        write_epoch(merged_batches(partials), epoch_id, f"{root}/merged")
+        write_epoch(merged_batches(partials, known.since == epoch_id), epoch_id, f"{root}/merged")
         batches = spark.read.parquet(f"{root}/merged/epoch={epoch_id}")
         write_epoch(result_rows(results_since(batches, touched[0], totals), ("batch_id",))
                     .withColumn("time", format_utc(batch_end("batch_id")))
@@ -140,7 +143,7 @@ def live_dashboard(lines: DataFrame, root: str, send: Send | None = None,
         due = late or upto - (first - 1 if known.upto is None else known.upto) >= open_batches
         if not due:
             return progress._replace(newest=newest)
-        new = folded(batches, upto, totals)
+        new = folded(batches, upto, totals, touched[0], results["wordCount"])
         for name in Totals._fields[1:]:
             write_epoch(getattr(new, name), epoch_id, f"{root}/totals/{name}")
         since = partials.where(F.col("batch_id") > upto).agg(F.min("epoch")).first()[0]

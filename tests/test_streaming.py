@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from repopulse.operators import metrics, watermark, words
+from repopulse.operators.dashboard import folded, results_since
 from repopulse.session import run_folder
 from repopulse.sources import feed
 from repopulse.sources.tables import feed_lines, sightings
@@ -309,3 +310,14 @@ def test_running_counts_catch_up_in_one_micro_batch(spark, workdir, sf001):
     counts = running.read_state(spark, state, running.REPO_KEY, "")
     assert counts.agg(F.sum("sightings")).first()[0] == sightings(
         spark, sf001).select("seq").distinct().count()
+
+
+def test_word_totals_go_on_from_the_published_counts(spark):
+    rows = [(b, "C", f"r{b % 3}", 1, b, 1, text) for b, text in enumerate(
+        ["red red", "blue", "red", "green blue", "red"])]
+    batches = spark.createDataFrame(rows, "batch_id bigint, language string, repository string, "
+                                    "star_n bigint, star_sum bigint, n_desc bigint, last_desc string")
+    for first in range(6):
+        counts = results_since(batches, first)["wordCount"]
+        words = folded(batches, 3, None, first, counts).words.collect()
+        assert {(r["word"], r["pieces"]) for r in words} == {("red", 3), ("blue", 2), ("green", 1)}
