@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from repopulse.operators import metrics, watermark, words
 from repopulse.operators.dashboard import folded, results_since
-from repopulse.session import run_folder
+from repopulse.session import prefer_rocksdb_state, run_folder
 from repopulse.sources import feed
 from repopulse.sources.tables import feed_lines, sightings
 from repopulse.streaming import dashboard as live
@@ -321,3 +321,15 @@ def test_word_totals_go_on_from_the_published_counts(spark):
         counts = results_since(batches, first)["wordCount"]
         words = folded(batches, 3, None, first, counts).words.collect()
         assert {(r["word"], r["pieces"]) for r in words} == {("red", 3), ("blue", 2), ("green", 1)}
+
+
+def test_state_settings_that_were_chosen_are_kept(spark):
+    key = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+    before = spark.conf.get(key)
+    try:
+        spark.conf.set(key, "true")
+        prefer_rocksdb_state(spark)
+        assert spark.conf.get(key) == "true"
+    finally:
+        spark.conf.set(key, before)
+    assert before == "false"
