@@ -3,11 +3,12 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from repopulse.llm.token_files import (
-    WORD_BPE_FILE, pack_ids, read_token_files, unpack_ids, write_token_files,
+    WORD_BPE_FILE, PieceIds, pack_ids, read_token_files, unpack_ids, write_token_files,
 )
 from repopulse.session import run_folder
 
@@ -38,6 +39,32 @@ def test_small_ids_share_words():
     assert len(words) == 10
 
 
+class Counted:
+    """A tokenizer that counts how often it is called."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.calls = tokenizer, 0
+
+    def encode(self, *args, **kwargs):
+        self.calls += 1
+        return self.tokenizer.encode(*args, **kwargs)
+
+
+def test_new_words_are_encoded_together():
+    known = PieceIds(os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE_FILE))
+    whole = known.tokenizer
+    letters = "abcdefghijklmnop\u00e9"
+    words = [a + b + c for a in letters for b in letters for c in letters]
+    # Made up for the test: words with capitals, marks and special strings in odd places.
+    texts = [" ".join(words), None, ", ".join(w.title() for w in words), "it's IT'S x_y. a\u0301.b",
+             "no<|endoftext|>more <|ENDOFTEXT|> end.<|endoftext|>", "\u00c9t\u00e9!? \u0130. \u00df#"]
+    known.tokenizer, known.words = Counted(whole), Counted(known.words)
+    ids, ends = known.of(pa.array(texts))
+    assert known.tokenizer.calls + known.words.calls < 50 < len(words)
+    assert [ids[a:b].tolist() for a, b in zip(ends, ends[1:])] == [
+        whole.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 @pytest.mark.parametrize("first", [0, -3])
 def test_files_hold_all_ids_in_order(spark, first):
     rows = [(first + i, t, 1) for i, t in enumerate(TEXTS)] + [(None, "no id", 1), (first, "b", 1)]
