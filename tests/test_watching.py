@@ -38,6 +38,20 @@ def test_even_and_idle_hours(spark):
     assert alerts(spark, [5] * 60 + [0]) == [(160, "C", 0, 5.0, 0.0)]
 
 
+def test_alerts_over_a_long_history(spark):
+    """Far apart batches are not joined by rows for all those between them."""
+    gap = 1 << 40
+    busy = [(b, "C", 5) for start in (-70, 4090, gap) for b in range(start, start + 61)]
+    counts = spark.createDataFrame(busy + [(gap + 61, "C", 9), (gap + 500, "Go", 1)],
+                                   "batch_id bigint, language string, push_count bigint")
+    found = activity_alerts(counts, spark.createDataFrame([("C",)], "language string"))
+    rows = {r["batch_id"]: r["push_count"] for r in found.collect()}
+    # The first of each run after quiet, the batch of 9, and the first quiet one after each run.
+    assert {b: rows.get(b) for b in (-9, 4090, 4151, gap, gap + 61)} == {
+        -9: 0, 4090: 5, 4151: 0, gap: 5, gap + 61: 9}
+    assert -70 not in rows and gap - 1 not in rows and gap + 400 not in rows
+
+
 def test_alerts_without_sightings(spark):
     empty = spark.createDataFrame([], "batch_id bigint, language string, push_count bigint")
     assert activity_alerts(empty, spark.createDataFrame([("C",)], "language string")).collect() == []
